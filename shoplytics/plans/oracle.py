@@ -1,0 +1,20 @@
+"""Reference SQL (DuckDB dialect) stating what several reports return.
+
+Each ``sql/<name>.sql`` file computes the report of the same name over the
+input tables registered as views (``order_item``, ``products``, ``users``,
+``sales_raw``, ``segment_score``). The test suite compares the Spark
+implementation with these statements on sample data.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_sql() -> dict[str, str]:
+    folder = resources.files("shoplytics.plans") / "sql"
+    out = {}
+    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
