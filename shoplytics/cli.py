@@ -10,7 +10,8 @@ import argparse
 import sys
 
 from shoplytics.plans import (
-    audits, churn_reports, cohort_reports, jobs, rfm_reports, sales_reports,
+    audits, churn_reports, cohort_reports, jobs, model_reports, rfm_reports, sales_reports,
+    stream_reports,
 )
 
 REPORTS = {
@@ -80,6 +81,14 @@ REPORTS = {
     "unmatched_rfm_codes": rfm_reports.unmatched_rfm_codes,
     "rfm_segmentation": jobs.rfm_segmentation,
     "shop_rfm_segments": rfm_reports.shop_rfm_segments,
+    "approx_product_frequency": churn_reports.approx_product_frequency,
+    "rfm_clusters": model_reports.rfm_clusters,
+    "churn_model": model_reports.churn_model,
+    "streaming_last_purchase": stream_reports.streaming_last_purchase,
+    "streaming_dedup_order_items": stream_reports.streaming_dedup_order_items,
+    "streaming_cohort_activity": stream_reports.streaming_cohort_activity,
+    "streaming_sales_ingest": stream_reports.streaming_sales_ingest,
+    "streaming_rfm_metrics": stream_reports.streaming_rfm_metrics,
 }
 
 

@@ -167,3 +167,10 @@ def churn_dimension_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         _item_counts(spark, data_dir), ["category", "brand", "product_name", "price_group"],
         weight="n")
     return customer_rates.unionByName(item_rates)
+
+
+def approx_product_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequently sold product names (share >= 0.1 %) with bounded-memory counts."""
+    from shoplytics.operators import sketches
+    rows = labelled_items(spark, data_dir).select("product_name")
+    return sketches.heavy_hitters(rows, "product_name", support=0.001, error=0.00025)
