@@ -50,13 +50,15 @@ def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True)
     """Import a CSV export under a declared schema.
 
     Doubled quotes inside quoted fields are unescaped and a quoted empty
-    string stays an empty string (only unquoted empty fields become NULL).
+    string stays an empty string: only unquoted empty fields become NULL (the
+    parser reports those as the NUL marker below, which is mapped to NULL).
     FAILFAST makes a value that does not fit its declared type fail the job.
     """
     return (spark.read.schema(schema)
             .option("header", header)
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("nullValue", "\u0000")
             .option("emptyValue", "")
             .csv(path))
 
