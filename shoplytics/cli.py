@@ -40,6 +40,7 @@ REPORTS = {
     "churn_threshold_sweep": churn_reports.churn_threshold_sweep,
     "monthly_churn_snapshots": churn_reports.monthly_churn_snapshots,
     "churn_analysis": jobs.churn_analysis,
+    "churn_dimension_rates": churn_reports.churn_dimension_rates,
     "null_order_item_ids": audits.null_order_item_ids,
     "duplicate_order_items": audits.duplicate_order_items,
     "duplicate_products": audits.duplicate_products,

@@ -52,13 +52,34 @@ def _score_orders(customer: str, r="r", f="f", m="m"):
     }
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the cluster's checkpoint folder and cut its lineage.
+
+    The scores read their input several times (a count, a boundary sample,
+    the numbering); reading a checkpoint avoids recomputing the cleaning
+    pipeline each time and survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)
+
+
+def _scored(base: DataFrame, customer: str, tiles: int, rows_per_bucket: int,
+            orders: dict) -> DataFrame:
+    """Join the three independently computed tiles back on the customer key."""
+    n_rows = base.count()
+    result = base
+    for out, order in orders.items():
+        cols = [c for c, _ in order]
+        tile = (ranking.exact_ntile(base.select(*cols), order, tiles, out, rows_per_bucket, n_rows)
+                .select(F.col(customer).alias("_k"), out))
+        result = result.join(tile, result[customer].eqNullSafe(tile["_k"]), "inner").drop("_k")
+    return result
+
+
 def rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "customername",
                rows_per_bucket: int = 1_000_000, keep_metrics: bool = False) -> DataFrame:
     """``customer, r_score, f_score, m_score`` as exact equal-count tiles."""
-    n_rows = metrics.count()
-    scored = metrics
-    for out, order in _score_orders(customer).items():
-        scored = ranking.exact_ntile(scored, order, tiles, out, rows_per_bucket, n_rows)
+    base = materialise(metrics)
+    scored = _scored(base, customer, tiles, rows_per_bucket, _score_orders(customer))
     cols = [customer, "r_score", "f_score", "m_score"]
     if keep_metrics:
         cols = [customer, "r", "f", "m", "r_score", "f_score", "m_score"]
@@ -73,8 +94,9 @@ def approx_rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "c
     one of the exact tile; tile sizes stay within about two percent of the
     ideal share.
     """
-    n_rows = metrics.count()
-    scored = metrics
+    base = materialise(metrics)
+    n_rows = base.count()
+    scored = base
     for out, order in _score_orders(customer).items():
         scored = ranking.approx_tile(scored, order, tiles, out, sample_rows, n_rows)
     return scored.select(customer, "r_score", "f_score", "m_score")
@@ -200,10 +222,8 @@ def shop_rfm(items: DataFrame, lookup: DataFrame, as_of=None, tiles: int = TILES
         F.datediff(_as_of(as_of), F.col("_last")).cast("int").alias("r"),
         F.col("f").cast("bigint"),
         F.coalesce(F.col("_m"), F.lit(0)).cast("decimal(28,4)").alias("m"))
-    n_rows = metrics.count()
-    scored = metrics
-    for out, order in _score_orders("user_id").items():
-        scored = ranking.exact_ntile(scored, order, tiles, out, rows_per_bucket, n_rows)
+    scored = _scored(materialise(metrics), "user_id", tiles, rows_per_bucket,
+                     _score_orders("user_id"))
     codes = scored.withColumn("rfm", F.concat(F.col("r_score").cast("string"),
                                               F.col("f_score").cast("string"),
                                               F.col("m_score").cast("string")))

@@ -48,25 +48,26 @@ def annotate(raw: DataFrame) -> DataFrame:
     """Typed columns plus ``_bad_column`` / ``_bad_value`` of the first failure.
 
     Keeps the raw ``ordernumber`` and ``customername`` texts as
-    ``_raw_ordernumber`` and ``_raw_customername`` for the quarantine.
+    ``_raw_ordernumber`` and ``_raw_customername`` for the quarantine. Each
+    value is parsed once: the parsed columns are projected first and the
+    failure flags refer to them (Catalyst keeps the two projections apart
+    rather than repeat a non-trivial parse).
     """
-    typed = []
-    for c in SALES_COLUMNS:
-        if c in PARSED_ORDER:
-            typed.append(_parse(c, F.col(c)).alias(c))
-        elif c in UNTRIMMED:
-            typed.append(F.col(c))
-        else:
-            typed.append(F.trim(F.col(c)).alias(c))
+    parsed = raw.select(
+        *[F.col(c).alias(f"_raw_{c}") for c in PARSED_ORDER + ["customername"]],
+        *[(_parse(c, F.col(c)) if c in PARSED_ORDER
+           else F.col(c) if c in UNTRIMMED else F.trim(F.col(c))).alias(c)
+          for c in SALES_COLUMNS])
     bad_column = None
     bad_value = None
     for c in PARSED_ORDER:
-        failed = F.col(c).isNotNull() & _parse(c, F.col(c)).isNull()
+        failed = F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull()
         bad_column = F.when(failed, F.lit(c)) if bad_column is None else bad_column.when(failed, F.lit(c))
-        bad_value = F.when(failed, F.col(c)) if bad_value is None else bad_value.when(failed, F.col(c))
-    return raw.select(*typed, bad_column.alias("_bad_column"), bad_value.alias("_bad_value"),
-                      F.col("ordernumber").alias("_raw_ordernumber"),
-                      F.col("customername").alias("_raw_customername"))
+        bad_value = (F.when(failed, F.col(f"_raw_{c}")) if bad_value is None
+                     else bad_value.when(failed, F.col(f"_raw_{c}")))
+    return parsed.select(*SALES_COLUMNS, bad_column.alias("_bad_column"),
+                         bad_value.alias("_bad_value"),
+                         F.col("_raw_ordernumber"), F.col("_raw_customername"))
 
 
 def typed_sales(raw: DataFrame) -> DataFrame:
