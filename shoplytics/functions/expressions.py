@@ -53,8 +53,12 @@ def valid_purchase(start, end, created_at: str = "created_at", status: str = "st
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Completed 24-hour days from ``start`` to ``end`` (90 days 23 h is 90)."""
-    return F.timestamp_diff("DAY", start, end).cast("bigint")
+    """Completed 24-hour days from ``start`` to ``end`` (90 days 23 h is 90).
+
+    The day field of the zone-less interval ``end - start``: no session time
+    zone or daylight-saving shift enters the count.
+    """
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def rate_half_up(numerator: Column, denominator: Column, scale: int = 100) -> Column:

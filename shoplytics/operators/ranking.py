@@ -159,3 +159,29 @@ def approx_tile(df: DataFrame, order: list[tuple[str, bool]], tiles: int, out: s
     for b in starts:
         score = score + F.when(key >= _literal_key(b, types), 1).otherwise(0)
     return df.withColumn(out, score.cast("int"))
+
+
+def exact_ntiles(df: DataFrame, key: str, orders: dict, tiles: int,
+                 rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
+    """Several exact tiles (``{out: order}``) of one table keyed by ``key``.
+
+    Up to ``rows_per_bucket`` rows every order is numbered inside the one
+    bucket, one sort after another on the same partition, with no join.
+    Larger tables get each tile from :func:`exact_ntile` over their own
+    sampled buckets, joined back on the (unique) key.
+    """
+    n_rows = n_rows if n_rows is not None else df.count()
+    if n_rows <= rows_per_bucket:
+        out = df.withColumn("_bucket", F.lit(0))
+        for name, order in orders.items():
+            w = Window.partitionBy("_bucket").orderBy(_key(order))
+            out = out.withColumn(name, tile_of_position(F.row_number().over(w) - 1,
+                                                        F.lit(n_rows), tiles))
+        return out.drop("_bucket")
+    result = df
+    for name, order in orders.items():
+        cols = list(dict.fromkeys([c for c, _ in order] + [key]))
+        tile = (exact_ntile(df.select(*cols), order, tiles, name, rows_per_bucket, n_rows)
+                .select(F.col(key).alias("_k"), name))
+        result = result.join(tile, result[key].eqNullSafe(tile["_k"]), "inner").drop("_k")
+    return result

@@ -64,15 +64,8 @@ def materialise(df: DataFrame) -> DataFrame:
 
 def _scored(base: DataFrame, customer: str, tiles: int, rows_per_bucket: int,
             orders: dict) -> DataFrame:
-    """Join the three independently computed tiles back on the customer key."""
-    n_rows = base.count()
-    result = base
-    for out, order in orders.items():
-        cols = [c for c, _ in order]
-        tile = (ranking.exact_ntile(base.select(*cols), order, tiles, out, rows_per_bucket, n_rows)
-                .select(F.col(customer).alias("_k"), out))
-        result = result.join(tile, result[customer].eqNullSafe(tile["_k"]), "inner").drop("_k")
-    return result
+    """The three tiles of the materialised metrics."""
+    return ranking.exact_ntiles(base, customer, orders, tiles, rows_per_bucket, base.count())
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "customername",
