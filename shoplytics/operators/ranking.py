@@ -1,12 +1,14 @@
 """Exact global tiles without a single-partition sort.
 
 ``ntile(n) OVER (ORDER BY ...)`` with no partition sorts every row in one
-task. Here rows are spread over buckets whose boundaries come from a sample
-of the ordering key, numbered within each bucket, and shifted by the sizes of
-the earlier buckets (a table with one row per bucket). Because the ordering
-key is total (the caller adds a unique tie-breaker) and each row's bucket is
-a pure function of its key, the result does not depend on partitioning or on
-the order in which rows arrive, and equals ``F.ntile`` exactly.
+task. Here the rows are range-partitioned on the ordering key (Spark's range
+partitioner samples the key and finds each row's range by binary search),
+sorted inside each range, numbered with the per-partition counter of
+``monotonically_increasing_id``, and shifted by the sizes of the earlier
+ranges (a table with one row per range, broadcast). The ordering must be
+total (end it with a unique column) and the input deterministic -- read it
+from a checkpoint or a stored table -- so that both uses of the ranged rows
+see the same ranges. The result equals ``F.ntile`` exactly.
 
 Tile of the zero-based position ``i`` among ``N`` rows for ``n`` tiles, with
 ``q = N div n`` and ``r = N mod n`` (earlier tiles take the remainder):
@@ -20,6 +22,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOCAL_BITS = 33
+
+
+def _sort_exprs(order: list[tuple[str, bool]]) -> list[Column]:
+    """Sort orders of ``[(column, descending)]``: NULL first ascending, last descending."""
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first()
+            for c, desc in order]
+
 
 def _key(order: list[tuple[str, bool]]) -> Column:
     """Struct that sorts ascending exactly like ``order`` [(column, descending)].
@@ -42,40 +52,6 @@ def _key_types(df: DataFrame, order: list[tuple[str, bool]]) -> list:
     return [f.dataType for f in df.select(_key(order).alias("_key")).schema["_key"].dataType.fields]
 
 
-def _bucket_of(key: Column, boundaries: list, types: list) -> Column:
-    """Number of boundaries strictly below the key (0 .. len(boundaries))."""
-    if not boundaries:
-        return F.lit(0)
-    parts = []
-    for b in boundaries:
-        parts.append(F.when(key > _literal_key(b, types), 1).otherwise(0))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return total
-
-
-def _sample_boundaries(keyed: DataFrame, n_rows: int, n_buckets: int,
-                       per_bucket_sample: int = 200, seed: int = 7) -> list:
-    if n_buckets <= 1 or n_rows == 0:
-        return []
-    fraction = min(1.0, per_bucket_sample * n_buckets / n_rows)
-    sample = [tuple(r["_key"]) for r in
-              keyed.select("_key").sample(fraction=fraction, seed=seed).collect()]
-    sample.sort(key=_sort_tuple)
-    if not sample:
-        return []
-    cuts = []
-    for j in range(1, n_buckets):
-        idx = min(len(sample) - 1, (j * len(sample)) // n_buckets)
-        cuts.append(sample[idx])
-    unique = []
-    for c in cuts:
-        if not unique or c != unique[-1]:
-            unique.append(c)
-    return unique
-
-
 def _sort_tuple(t):
     # NULL sorts first, as in Spark's ascending order.
     return tuple((v is not None, v if v is not None else 0) for v in t)
@@ -84,24 +60,25 @@ def _sort_tuple(t):
 def global_positions(df: DataFrame, order: list[tuple[str, bool]], position: str = "_pos",
                      rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
     """Adds the zero-based position of each row in the given total order."""
-    keyed = df.withColumn("_key", _key(order))
-    n_rows = n_rows if n_rows is not None else keyed.count()
+    n_rows = n_rows if n_rows is not None else df.count()
     n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
-    boundaries = _sample_boundaries(keyed, n_rows, n_buckets)
-    bucketed = keyed.withColumn("_bucket", _bucket_of(F.col("_key"), boundaries,
-                                                      _key_types(df, order)))
-    within = Window.partitionBy("_bucket").orderBy("_key")
-    numbered = bucketed.withColumn("_local", F.row_number().over(within) - 1)
-    # One row per bucket: the bucket count is bounded by the boundary list.
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sort = _sort_exprs(order)
+    ranged = df.repartitionByRange(n_buckets, *sort).sortWithinPartitions(*sort)
+    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumns({
+        "_bucket": F.shiftright(F.col("_mid"), _LOCAL_BITS),
+        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+    }).drop("_mid")
+    # One row per range: bounded by the number of ranges.
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
         (F.sum("_size").over(Window.orderBy("_bucket")
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_size")).alias("_offset"))
-    positioned = numbered.join(F.broadcast(offsets), "_bucket")
+    positioned = tagged.join(F.broadcast(offsets), "_bucket")
     return positioned.withColumn(position, F.col("_offset") + F.col("_local")).drop(
-        "_key", "_bucket", "_local", "_offset")
+        "_bucket", "_local", "_offset")
 
 
 def tile_of_position(pos: Column, n_rows: Column, tiles: int) -> Column:
@@ -117,7 +94,8 @@ def exact_ntile(df: DataFrame, order: list[tuple[str, bool]], tiles: int, out: s
                 rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
     """Adds ``out`` = ``ntile(tiles) OVER (ORDER BY order)`` computed in parallel.
 
-    ``order`` must be a total order: end it with a unique column.
+    ``order`` must be a total order (end it with a unique column) and ``df``
+    deterministic, such as a checkpoint or a stored table.
     """
     n_rows = n_rows if n_rows is not None else df.count()
     positioned = global_positions(df, order, "_pos", rows_per_bucket, n_rows)
@@ -174,7 +152,7 @@ def exact_ntiles(df: DataFrame, key: str, orders: dict, tiles: int,
     if n_rows <= rows_per_bucket:
         out = df.withColumn("_bucket", F.lit(0))
         for name, order in orders.items():
-            w = Window.partitionBy("_bucket").orderBy(_key(order))
+            w = Window.partitionBy("_bucket").orderBy(*_sort_exprs(order))
             out = out.withColumn(name, tile_of_position(F.row_number().over(w) - 1,
                                                         F.lit(n_rows), tiles))
         return out.drop("_bucket")

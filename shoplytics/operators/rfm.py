@@ -57,9 +57,15 @@ def materialise(df: DataFrame) -> DataFrame:
 
     The scores read their input several times (a count, a boundary sample,
     the numbering); reading a checkpoint avoids recomputing the cleaning
-    pipeline each time and survives the loss of executors.
+    pipeline each time and survives the loss of executors. The input is held
+    in memory while the checkpoint is written so it is computed only once.
     """
-    return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def _scored(base: DataFrame, customer: str, tiles: int, rows_per_bucket: int,
