@@ -75,9 +75,14 @@ def _scored(base: DataFrame, customer: str, tiles: int, rows_per_bucket: int,
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "customername",
-               rows_per_bucket: int = 1_000_000, keep_metrics: bool = False) -> DataFrame:
-    """``customer, r_score, f_score, m_score`` as exact equal-count tiles."""
-    base = materialise(metrics)
+               rows_per_bucket: int = 1_000_000, keep_metrics: bool = False,
+               stored: bool = False) -> DataFrame:
+    """``customer, r_score, f_score, m_score`` as exact equal-count tiles.
+
+    ``stored=True`` says the metrics already come from a stored table, so
+    they are not checkpointed again.
+    """
+    base = metrics if stored else materialise(metrics)
     scored = _scored(base, customer, tiles, rows_per_bucket, _score_orders(customer))
     cols = [customer, "r_score", "f_score", "m_score"]
     if keep_metrics:

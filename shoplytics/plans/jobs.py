@@ -29,6 +29,20 @@ def _save(spark: SparkSession, df: DataFrame, data_dir: str, table: str, **kwarg
     return store.read_latest(spark, root)
 
 
+def _save_all(spark: SparkSession, frames: dict[str, DataFrame], data_dir: str,
+              workers: int = 4) -> dict[str, DataFrame]:
+    """Store several independent tables, submitting their Spark jobs in parallel.
+
+    Small report tables each leave most of the cluster idle; running their
+    jobs side by side fills it. Every table is still committed on its own.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(_save, spark, df, data_dir, name)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 # ----------------------------------------------------------------- ingestion
 
 def _ingest(spark: SparkSession, data_dir: str, name: str, audits: dict) -> DataFrame:
@@ -65,8 +79,9 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales table; unparseable rows go to the quarantine table."""
     raw = tables.sales_raw(spark, data_dir)
-    _save(spark, sales.parse_errors(raw), data_dir, "sales_quarantine")
-    return _save(spark, sales.typed_sales(raw), data_dir, "sales")
+    stored = _save_all(spark, {"sales_quarantine": sales.parse_errors(raw),
+                               "sales": sales.typed_sales(raw)}, data_dir)
+    return stored["sales"]
 
 
 # ------------------------------------------------------------------ cleaning
@@ -113,23 +128,24 @@ def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     items = tables.order_items(spark, data_dir)
     products = tables.products(spark, data_dir)
     users = tables.users(spark, data_dir)
-    _save(spark, quality.key_violations({"order_item": items, "products": products,
-                                          "users": users}), data_dir, "churn_audit_keys")
-    _save(spark, quality.duplicate_rows(items, schemas.ORDER_ITEM_BUSINESS_KEY),
-          data_dir, "churn_audit_item_duplicates")
-    _save(spark, churn.active_customers(users, items), data_dir, "customers")
-    labels = _save(spark, churn.buyer_labels(items), data_dir, "churn_labels")
+    stored = _save_all(spark, {
+        "churn_audit_keys": quality.key_violations({"order_item": items, "products": products,
+                                                     "users": users}),
+        "churn_audit_item_duplicates": quality.duplicate_rows(items,
+                                                              schemas.ORDER_ITEM_BUSINESS_KEY),
+        "customers": churn.active_customers(users, items),
+        "churn_labels": churn.buyer_labels(items),
+    }, data_dir)
+    labels = stored["churn_labels"]
     customers = churn.with_age_group(churn.labelled_customers(users, labels))
     counts = _save(spark, churn.labelled_item_counts(items, products, labels),
                    data_dir, "labelled_item_counts")
-    frames = []
-    for dim in CUSTOMER_DIMENSIONS:
-        stored = _save(spark, churn.churn_rate(customers, dim), data_dir, f"churn_by_{dim}")
-        frames.append(stored)
-    for dim in ITEM_DIMENSIONS:
-        stored = _save(spark, churn.item_churn_rate(counts, dim), data_dir, f"churn_by_{dim}")
-        frames.append(stored)
+    rate_frames = {f"churn_by_{dim}": churn.churn_rate(customers, dim) for dim in CUSTOMER_DIMENSIONS}
+    rate_frames.update({f"churn_by_{dim}": churn.item_churn_rate(counts, dim)
+                        for dim in ITEM_DIMENSIONS})
+    rates = _save_all(spark, rate_frames, data_dir)
     dims = CUSTOMER_DIMENSIONS + ITEM_DIMENSIONS
+    frames = [rates[f"churn_by_{dim}"] for dim in dims]
     out = None
     for dim, frame in zip(dims, frames):
         shaped = frame.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"),
@@ -152,12 +168,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Whole RFM job: import, clean, score in quintiles, assign segments."""
     raw = tables.sales_raw(spark, data_dir)
-    _save(spark, sales.parse_errors(raw), data_dir, "sales_quarantine")
-    typed = _save(spark, sales.typed_sales(raw), data_dir, "sales")
-    clean = _save(spark, sales.clean_sales(typed), data_dir, "sales_clean")
     lookup = rfm.validate_lookup(tables.segment_score(spark, data_dir))
+    stored = _save_all(spark, {"sales_quarantine": sales.parse_errors(raw),
+                               "sales": sales.typed_sales(raw)}, data_dir)
+    clean = _save(spark, sales.clean_sales(stored["sales"]), data_dir, "sales_clean")
     metrics = _save(spark, rfm.rfm_metrics(clean, as_of), data_dir, "rfm_metrics")
-    codes = rfm.rfm_codes(rfm.rfm_scores(metrics))
+    codes = rfm.rfm_codes(rfm.rfm_scores(metrics, stored=True))
     segments = _save(spark, rfm.rfm_segments(codes, lookup), data_dir, "rfm_segments")
     _save(spark, rfm.segment_counts(segments), data_dir, "segment_counts")
     return segments
