@@ -11,6 +11,7 @@ No task ever holds more than ``capacity`` distinct values, whatever the data.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import pandas as pd
@@ -18,27 +19,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NULL = "\u0000null\u0000"
-
-
 def _summaries(column: str, capacity: int):
     def summarise(batches):
-        counters = pd.Series(dtype="int64")
+        counters: dict = {}
         total = 0
         for batch in batches:
-            values = batch[column].astype(object).where(batch[column].notna(), _NULL)
+            values = batch[column]
             total += len(values)
-            counts = values.value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
+            nulls = int(values.isna().sum())
+            if nulls:
+                counters[None] = counters.get(None, 0) + nulls
+            for value, n in values.dropna().value_counts().items():
+                counters[value] = counters.get(value, 0) + int(n)
             if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        names = [None if k == _NULL else k for k in counters.index]
-        out = pd.DataFrame({"value": names, "n": counters.values.astype("int64"),
-                            "is_total": False})
-        tail = pd.DataFrame({"value": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([out, tail], ignore_index=True)
+                cut = heapq.nlargest(capacity + 1, counters.values())[-1]
+                counters = {k: v - cut for k, v in counters.items() if v > cut}
+        out = pd.DataFrame({"value": list(counters.keys()) + [None],
+                            "n": list(counters.values()) + [total],
+                            "is_total": [False] * len(counters) + [True]})
+        yield out.astype({"n": "int64", "is_total": "bool"})
     return summarise
 
 
