@@ -2,10 +2,11 @@
 
 A batch is applied as: rows with a NULL key go to quarantine; the remaining
 rows are reduced to one row per key (the largest row by value, so the choice
-is deterministic); the target keeps its rows whose key the batch does not
-hold and takes the batch's row for every key it does hold. Applying the same
-batch twice in a row gives the same target, and batches are recorded by id so
-a replay after a stop is skipped entirely.
+is deterministic) and appended to the target's log with the batch's sequence
+number. The target is the newest logged row of every key (merge on read), so
+applying a batch costs a write of that batch only, not a rewrite of the whole
+target; :func:`upsert` gives the same result eagerly for a single step.
+Batches are recorded by id, so a replay after a stop is skipped entirely.
 """
 
 from __future__ import annotations
@@ -34,3 +35,13 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str = "id") -> DataF
     keys = incoming.select(key)
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(incoming)
+
+
+def newest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """For each key, the row with the largest ``order`` value (a log sequence).
+
+    An aggregate (``max_by``), so it combines map-side before the shuffle.
+    """
+    others = [c for c in log.columns if c not in keys and c != order]
+    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])

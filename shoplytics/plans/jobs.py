@@ -203,20 +203,38 @@ def partitioned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- upserts
 
+SEQUENCE = "_seq"
+
+
+def _log_schema():
+    from pyspark.sql import types as T
+    return T.StructType(list(schemas.ORDER_ITEM.fields) + [T.StructField(SEQUENCE, T.LongType())])
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_root: str,
                 quarantine_root: str, key: str = "id") -> bool:
-    """Upsert one batch into the keyed target; False if it was applied before."""
+    """Upsert one batch into the keyed target; False if it was applied before.
+
+    The batch's rows (one per key) are appended to the target log under the
+    next sequence number; NULL keys go to the quarantine under the batch id.
+    """
     done = store.committed(spark, target_root)
     if any(k.split("_", 1)[1] == batch_id for k in done):
         return False
     keyed, unkeyed = upsert.split_null_keys(batch, key)
     store.commit(unkeyed, quarantine_root, key=batch_id, skip_if_committed=True)
-    current = store.read_latest(spark, target_root) if done else None
-    new_target = upsert.upsert(current, keyed, key)
-    store.commit(new_target, target_root, key=f"{len(done) + 1:08d}_{batch_id}")
+    seq = len(done) + 1
+    rows = upsert.one_row_per_key(keyed, key).withColumn(SEQUENCE, F.lit(seq).cast("bigint"))
+    store.commit(rows, target_root, key=f"{seq:08d}_{batch_id}")
     return True
 
 
+def read_keyed_target(spark: SparkSession, target_root: str, key: str = "id") -> DataFrame:
+    """The current target: the newest logged row of every key."""
+    log = store.read_all(spark, target_root, _log_schema())
+    return upsert.newest_per_key(log, [key], SEQUENCE).select(*schemas.ORDER_ITEM.fieldNames())
+
+
 def merge_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order items into a keyed target, one batch per purchase year.
 
@@ -230,4 +248,4 @@ def merge_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     for year in years:
         cond = F.year("created_at").isNull() if year is None else F.year("created_at") == F.lit(year)
         apply_batch(spark, items.filter(cond), f"year-{year}", target_root, quarantine_root)
-    return store.read_latest(spark, target_root)
+    return read_keyed_target(spark, target_root)

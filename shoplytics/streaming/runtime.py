@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.operators import upsert
 from shoplytics.sources import store
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,10 +56,5 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 
 def newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row of the newest batch that wrote it.
-
-    An aggregate (``max_by`` over the batch id), so it combines map-side.
-    """
-    others = [c for c in log.columns if c not in keys and c != BATCH]
-    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+    """For each key, the row of the newest batch that wrote it."""
+    return upsert.newest_per_key(log, keys, BATCH)

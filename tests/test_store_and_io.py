@@ -60,7 +60,7 @@ def test_upsert_batches_and_replay(spark):
     changed = items.filter("id in (5, 6)").withColumn("status", F.lit("Shipped"))
     assert jobs.apply_batch(spark, changed, "b2", target, quarantine)
     assert not jobs.apply_batch(spark, first, "b1", target, quarantine)
-    result = store.read_latest(spark, target)
+    result = jobs.read_keyed_target(spark, target)
     assert result.count() == 6
     assert {r["id"]: r["status"] for r in result.collect()}[5] == "Shipped"
     assert store.read_all(spark, quarantine, schemas.ORDER_ITEM).count() == 1
@@ -92,3 +92,17 @@ def test_parquet_typed_round_trip(spark):
     back = tables.order_items(spark, folder)
     assert back.schema == schemas.ORDER_ITEM
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, items.collect()))
+
+
+def test_merge_order_items_on_sample(spark, sf001):
+    items = tables.order_items(spark, sf001)
+    target = jobs.merge_order_items(spark, sf001)
+    assert target.count() == items.filter("id is not null").select("id").distinct().count()
+    assert target.groupBy("id").count().filter("count > 1").count() == 0
+    stable = (items.filter("id is not null").dropDuplicates()
+              .groupBy("id").count().filter("count = 1").select("id"))
+    expected = items.join(stable, "id").dropDuplicates()
+    got = target.join(stable, "id")
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
+    again = jobs.merge_order_items(spark, sf001)
+    assert again.count() == target.count()
