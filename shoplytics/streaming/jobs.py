@@ -205,7 +205,8 @@ def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: floa
               .select(F.col("_raw_ordernumber").alias("ordernumber_text"),
                       F.col("_raw_customername").alias("customername"),
                       F.col("_bad_column").alias("column"), F.col("_bad_value").alias("raw_value")))
-    run(errors.writeStream.foreachBatch(batch_sink(quarantine)), quarantine_checkpoint)
+    quarantine_query = run(errors.writeStream.foreachBatch(batch_sink(quarantine)),
+                           quarantine_checkpoint, until_done=False)
     typed = annotated.filter(F.col("_bad_column").isNull())
     complete = F.lit(True)
     for c in schemas.SALES_REQUIRED:
@@ -213,7 +214,11 @@ def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: floa
     state = (typed.groupBy("customername", "quantityordered", complete.alias("complete"))
              .agg(F.count(F.lit(1)).alias("n"), F.max("orderdate").alias("last_date"),
                   F.sum("sales").cast("decimal(28,4)").alias("sales_sum")))
-    run(state.writeStream.outputMode("update").foreachBatch(batch_sink(state_sink)), checkpoint)
+    state_query = run(state.writeStream.outputMode("update").foreachBatch(batch_sink(state_sink)),
+                      checkpoint, until_done=False)
+    # both queries read the same files side by side; wait for both
+    quarantine_query.awaitTermination()
+    state_query.awaitTermination()
     current = newest_per_key(store.read_all(spark, state_sink, _rfm_state_schema()),
                              ["customername", "quantityordered", "complete"])
     return metrics_from_state(current, as_of, k)
