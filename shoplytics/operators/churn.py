@@ -179,9 +179,9 @@ def labelled_items(items: DataFrame, products: DataFrame, labels: DataFrame,
     """Order items of labelled buyers with label and product attributes.
 
     ``item_key="user_id"`` attaches each item to its buyer's label. The
-    literal variant ``item_key="id"`` matches the label's user id against the
-    item id instead, which labels at most one (usually unrelated) item per
-    user; it is kept for comparison with historical reports.
+    variant ``item_key="id"`` matches the label's user id against the item
+    id instead, which labels at most one (usually unrelated) item per user;
+    it reproduces reports that were built with that join.
     """
     lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category")
     labelled = items.join(lab, items[item_key] == lab["_label_user"], "inner")

@@ -1,7 +1,7 @@
 """Churn reports over an order-item / product / user folder.
 
-The defaults follow the original analysis: purchases of 2023 (from
-2023-01-01 00:00:00 to 2023-12-31 00:00:00 inclusive), Cancelled and Returned
+The defaults analyse the calendar year 2023: purchases from
+2023-01-01 00:00:00 to 2023-12-31 00:00:00 inclusive, Cancelled and Returned
 items excluded, idleness measured at 2023-12-31 00:00:00, churn after more
 than 90 whole idle days.
 """
@@ -84,7 +84,7 @@ def labelled_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_items_by_item_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical labelling that matched label user ids against item ids."""
+    """Items labelled by matching the label's user id against the item id."""
     return churn.labelled_items(tables.order_items(spark, data_dir),
                                 tables.products(spark, data_dir),
                                 _labels(spark, data_dir), item_key="id")

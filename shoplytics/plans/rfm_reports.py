@@ -1,7 +1,7 @@
 """RFM reports over a folder holding ``sales_raw`` and ``segment_score``.
 
 ``as_of`` (the date recency is measured to) defaults to the session's current
-date, as in the original analysis; scores and segments do not depend on it.
+date; scores and segments do not depend on it.
 """
 
 from __future__ import annotations

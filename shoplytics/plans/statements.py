@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def all_sql() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
     folder = resources.files("shoplytics.plans") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
