@@ -30,6 +30,7 @@ REPORTS = {
     "churn_by_category_lowest": churn_reports.churn_by_category_lowest,
     "churn_by_brand": churn_reports.churn_by_brand,
     "churn_by_brand_lowest": churn_reports.churn_by_brand_lowest,
+    "approx_churn_by_brand": churn_reports.approx_churn_by_brand,
     "churn_by_price_group": churn_reports.churn_by_price_group,
     "churn_by_department": churn_reports.churn_by_department,
     "churn_by_product": churn_reports.churn_by_product,

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplytics.functions.expressions import (
     EXCLUDED_STATUSES, band, fraction_half_up, ts_literal, valid_purchase,
@@ -213,6 +214,40 @@ def labelled_item_counts(items: DataFrame, products: DataFrame, labels: DataFram
                          "department", "price_group", "n")
 
 
+def single_scan_item_rate(items: DataFrame, products: DataFrame, dim: str = "brand",
+                          start=START, end=END, as_of=None, days: int = CHURN_DAYS,
+                          excluded=EXCLUDED_STATUSES, **kwargs) -> DataFrame:
+    """Item churn rate of one product attribute from a single scan of the items.
+
+    The items are counted once per (buyer, product), keeping alongside each
+    count the latest valid purchase of that pair. A window over each buyer's
+    pairs then gives the buyer's latest valid purchase, hence the label, so
+    the item table is read once instead of once for the labels and once for
+    the counts, and no join on the buyer is needed. Everything after the
+    first aggregate carries at most one row per (buyer, product), which also
+    bounds what a hot buyer contributes. Rows with a NULL attribute are never
+    reported, so the product side is filtered to non-NULL values at its scan.
+    The result equals :func:`item_churn_rate` of the same dimension.
+    """
+    as_of_ts = ts_literal(as_of if as_of is not None else end)
+    valid = valid_purchase(start, end, excluded=excluded)
+    pairs = (items.select("user_id", "product_id", "created_at", "status")
+             .filter(F.col("user_id").isNotNull())
+             .groupBy("user_id", "product_id")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.max(F.when(valid, F.col("created_at"))).alias("_latest")))
+    buyer = Window.partitionBy("user_id")
+    latest = F.max("_latest").over(buyer)
+    labelled = (pairs.withColumn("latest_date", latest)
+                .filter(F.col("latest_date").isNotNull())
+                .withColumn("days_idle", whole_days(F.col("latest_date"), as_of_ts)))
+    labelled = churn_labels(labelled, days)
+    prod = (products.select(F.col("id").alias("_product_id"), dim)
+            .filter(F.col(dim).isNotNull()))
+    joined = labelled.join(prod, labelled["product_id"] == prod["_product_id"], "inner")
+    return churn_rate(joined.select(dim, "cus_category", "n"), dim, weight="n", **kwargs)
+
+
 def item_churn_rate(counts: DataFrame, dim: str, **kwargs) -> DataFrame:
     """Item churn rate of one dimension from :func:`labelled_item_counts`."""
     return churn_rate(counts, dim, weight="n", **kwargs)

@@ -106,6 +106,17 @@ def churn_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.item_churn_rate(_item_counts(spark, data_dir), "brand")
 
 
+def approx_churn_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand churn rates for a quick check before the full churn job.
+
+    Reads the items once (labels and counts from one per-(buyer, product)
+    aggregate) instead of twice; the counts it reports are exact, so they
+    also meet any error bound a quick check would allow.
+    """
+    return churn.single_scan_item_rate(tables.order_items(spark, data_dir),
+                                       tables.products(spark, data_dir), "brand")
+
+
 def churn_by_brand_lowest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item churn rate of every brand, lowest first."""
     return churn.item_churn_rate(_item_counts(spark, data_dir), "brand", ascending=True)
