@@ -32,6 +32,7 @@ REPORTS = {
     "churn_by_brand_lowest": churn_reports.churn_by_brand_lowest,
     "approx_churn_by_brand": churn_reports.approx_churn_by_brand,
     "churn_by_price_group": churn_reports.churn_by_price_group,
+    "churn_by_distribution_center": churn_reports.churn_by_distribution_center,
     "churn_by_department": churn_reports.churn_by_department,
     "churn_by_product": churn_reports.churn_by_product,
     "brand_churn_histogram": churn_reports.brand_churn_histogram,
@@ -70,6 +71,8 @@ REPORTS = {
     "cohort_matrix": cohort_reports.cohort_matrix,
     "cohort_retention": jobs.cohort_retention,
     "cohort_revenue_matrix": cohort_reports.cohort_revenue_matrix,
+    "cohort_revenue_retention": cohort_reports.cohort_revenue_retention,
+    "customer_lifetime_value": cohort_reports.customer_lifetime_value,
     "cohort_retention_by_country": cohort_reports.cohort_retention_by_country,
     "approx_cohort_customers": cohort_reports.approx_cohort_customers,
     "load_segment_lookup": rfm_reports.load_segment_lookup,

@@ -124,6 +124,44 @@ def cohort_retention(matrix: DataFrame, periods: int = PERIODS, keys: list[str]
                                   for k in range(1, periods + 1)]).orderBy(*keys)
 
 
+def cohort_revenue_retention(revenue: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Each ``rk`` of a revenue matrix as ``100 * rk / r1``, rounded to two decimals.
+
+    Revenue is a double, so the rounding is Spark's half-up ``round`` of the
+    double quotient. A cohort whose first month earned nothing gets NULL.
+    """
+    return revenue.select(
+        "cohort_date",
+        *[F.round(F.try_divide(F.col(f"r{k}") * F.lit(100.0), F.col("r1")), 2).alias(f"r{k}")
+          for k in range(1, periods + 1)]).orderBy("cohort_date")
+
+
+def customer_value(items: DataFrame, excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """Lifetime value of every buyer over the whole purchase history.
+
+    A purchase is an item with a known buyer and time and a counted status.
+    Returns ``user_id, first_purchase, last_purchase, orders, items, revenue,
+    months_active`` where ``months_active`` counts calendar months from the
+    first purchase to the last, both included. One grouped aggregate: the
+    partial aggregation collapses a hot buyer before the shuffle, and the
+    distinct order count is aggregated per (buyer, order) first.
+    """
+    bought = (items.select("user_id", "order_id", "created_at", "status", "sale_price")
+              .filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()
+                      & not_excluded("status", excluded)))
+    agg = bought.groupBy("user_id").agg(
+        F.min("created_at").alias("first_purchase"),
+        F.max("created_at").alias("last_purchase"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("items"),
+        F.sum("sale_price").alias("revenue"))
+    months = ((F.year("last_purchase") - F.year("first_purchase")) * 12
+              + F.month("last_purchase") - F.month("first_purchase") + 1)
+    return agg.select("user_id", "first_purchase", "last_purchase",
+                      F.col("orders").cast("bigint"), F.col("items").cast("bigint"),
+                      "revenue", months.cast("int").alias("months_active"))
+
+
 def user_countries(users: DataFrame) -> DataFrame:
     """``user_id, country``; NULL when a user's stored rows disagree."""
     distinct = users.select("*").dropDuplicates()

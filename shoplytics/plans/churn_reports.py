@@ -122,6 +122,17 @@ def churn_by_brand_lowest(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.item_churn_rate(_item_counts(spark, data_dir), "brand", ascending=True)
 
 
+def churn_by_distribution_center(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item churn rate by the distribution centre that ships the product.
+
+    Shows whether buyers served from some centres churn more often; the ten
+    centres have no table of their own, so they are reported by id.
+    """
+    return churn.single_scan_item_rate(tables.order_items(spark, data_dir),
+                                       tables.products(spark, data_dir),
+                                       "distribution_center_id")
+
+
 def churn_by_price_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item churn rate by sale price band."""
     return churn.item_churn_rate(_item_counts(spark, data_dir), "price_group")

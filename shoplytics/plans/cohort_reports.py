@@ -33,6 +33,16 @@ def cohort_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_matrix(cohort_activity(spark, data_dir))
 
 
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each cohort month as a percentage of the cohort's first month."""
+    return cohorts.cohort_revenue_retention(cohort_revenue_matrix(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: first and last purchase, orders, items, revenue, months active."""
+    return cohorts.customer_value(tables.order_items(spark, data_dir))
+
+
 def cohort_retention_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention percentages per cohort (not stored)."""
     return cohorts.cohort_retention(cohort_matrix(spark, data_dir))

@@ -43,3 +43,38 @@ def test_approx_matches_exact_on_small_cells(spark):
     approx = {(r["cohort_date"], r["index"]): r["customer"]
               for r in cohorts.approx_cohort_customers(items).collect()}
     assert approx == {k: float(v) for k, v in exact.items()}
+
+
+def test_customer_value_on_built_rows(spark):
+    from datetime import datetime as ts
+    from decimal import Decimal
+    from shoplytics.operators import cohorts
+    items = spark.createDataFrame(
+        [
+            (7, 100, "Complete", ts(2022, 11, 30, 23, 0), Decimal("10.00")),
+            (7, 100, "Complete", ts(2022, 11, 30, 23, 1), Decimal("5.50")),  # same order
+            (7, 101, "Cancelled ", ts(2023, 2, 1), None),   # padded text still counts
+            (7, 102, "Cancelled", ts(2024, 6, 1), Decimal("99.00")),  # excluded
+            (7, 103, "Shipped", None, Decimal("1.00")),     # no time: not a purchase
+            (8, 200, None, ts(2023, 1, 1), Decimal("3.00")),  # NULL status excluded
+            (None, 300, "Complete", ts(2023, 1, 1), Decimal("4.00")),
+        ],
+        "user_id long, order_id long, status string, created_at timestamp_ntz, "
+        "sale_price decimal(18,4)")
+    rows = cohorts.customer_value(items).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["user_id"], r["orders"], r["items"], r["revenue"], r["months_active"]) == \
+        (7, 2, 3, Decimal("15.5000"), 4)
+    assert r["first_purchase"] == ts(2022, 11, 30, 23, 0)
+    assert r["last_purchase"] == ts(2023, 2, 1)
+
+
+def test_revenue_retention_zero_first_month(spark):
+    from shoplytics.operators import cohorts
+    matrix = spark.createDataFrame(
+        [("2023-01", 200.0, 50.0), ("2023-02", 0.0, 10.0)],
+        "cohort_date string, r1 double, r2 double")
+    got = {r["cohort_date"]: (r["r1"], r["r2"])
+           for r in cohorts.cohort_revenue_retention(matrix, periods=2).collect()}
+    assert got == {"2023-01": (100.0, 25.0), "2023-02": (None, None)}
