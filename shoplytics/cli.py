@@ -40,6 +40,7 @@ REPORTS = {
     "product_frequency": churn_reports.product_frequency,
     "frequency_histogram": churn_reports.frequency_histogram,
     "churn_threshold_sweep": churn_reports.churn_threshold_sweep,
+    "repeat_purchase_interval": churn_reports.repeat_purchase_interval,
     "monthly_churn_snapshots": churn_reports.monthly_churn_snapshots,
     "churn_analysis": jobs.churn_analysis,
     "churn_dimension_rates": churn_reports.churn_dimension_rates,

@@ -275,6 +275,43 @@ def frequency_histogram(freq: DataFrame) -> DataFrame:
             .orderBy(F.col("n_product").desc(), F.col("frequency").asc()))
 
 
+def repeat_purchase_intervals(items: DataFrame, start=START, end=END,
+                              excluded=EXCLUDED_STATUSES,
+                              rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Median whole days between consecutive valid orders of each buyer.
+
+    An order's time is its earliest valid item. Returns ``user_id, orders,
+    median_gap_days`` (the interpolated median of the gaps, NULL for a single
+    order), the input for choosing a churn threshold from the data.
+
+    Consecutive orders are found without a per-buyer window, which would put
+    a hot buyer's whole history in one task: the orders are numbered in the
+    global order (buyer, time, order) by range partitions, and each order is
+    joined with the one numbered just before it. The medians aggregate whole
+    days, so each partial aggregate holds one counter per distinct gap.
+    """
+    from shoplytics.operators import ranking
+    from shoplytics.operators.rfm import materialise
+    orders = (valid_purchases(items.select("user_id", "order_id", "created_at", "status")
+                              .filter(F.col("user_id").isNotNull()), start, end, excluded)
+              .groupBy("user_id", "order_id")
+              .agg(F.min("created_at").alias("order_time")))
+    base = materialise(orders)
+    order = [("user_id", False), ("order_time", False), ("order_id", False)]
+    numbered = ranking.global_positions(base, order, "_pos", rows_per_bucket, base.count())
+    before = numbered.select((F.col("_pos") + 1).alias("_pos"),
+                             F.col("user_id").alias("_prev_user"),
+                             F.col("order_time").alias("_prev_time"))
+    gaps = (numbered.join(before, "_pos")
+            .filter(F.col("user_id") == F.col("_prev_user"))
+            .select("user_id", whole_days(F.col("_prev_time"), F.col("order_time"))
+                    .alias("gap")))
+    medians = gaps.groupBy("user_id").agg(
+        F.percentile(F.col("gap"), F.lit(0.5)).alias("median_gap_days"))
+    counts = base.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
+    return counts.join(medians, "user_id", "left").select("user_id", "orders", "median_gap_days")
+
+
 def churn_threshold_sweep(last: DataFrame, thresholds=(30, 60, 90, 120, 180, 270)) -> DataFrame:
     """Churn share of buyers for several idle-day thresholds, in one pass."""
     aggs = [F.count(F.lit(1)).alias("number_all")]

@@ -133,6 +133,11 @@ def churn_by_distribution_center(spark: SparkSession, data_dir: str) -> DataFram
                                        "distribution_center_id")
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per 2023 buyer: valid orders and the median whole days between them."""
+    return churn.repeat_purchase_intervals(tables.order_items(spark, data_dir))
+
+
 def churn_by_price_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item churn rate by sale price band."""
     return churn.item_churn_rate(_item_counts(spark, data_dir), "price_group")

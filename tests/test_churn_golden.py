@@ -92,3 +92,38 @@ def test_threshold_sweep_and_snapshots(spark):
     assert len(snaps) == 12
     december = snaps[-1]
     assert (december["number_all"], december["number_churn"]) == (4, 2)
+
+
+def test_repeat_purchase_intervals_across_ranges(spark):
+    """Orders split over many small ranges give the same gaps as a per-buyer window."""
+    from datetime import datetime, timedelta
+    from pyspark.sql import Window
+    from shoplytics.functions.expressions import whole_days
+    from shoplytics.operators import churn
+    base = datetime(2023, 1, 1)
+    rows = []
+    for k in range(40):  # a hot buyer with many orders
+        rows.append((1, 100 + k, "Complete", base + timedelta(days=(k * 7) % 300, hours=k)))
+    rows += [
+        (2, 200, "Complete", datetime(2023, 3, 1)),
+        (2, 200, "Shipped", datetime(2023, 3, 1, 0, 1)),   # same order, later item
+        (2, 201, "Complete", datetime(2023, 3, 1)),        # tie in time, other order
+        (2, None, "Complete", datetime(2023, 5, 2)),       # NULL order id is one order
+        (2, 202, "Returned", datetime(2023, 6, 1)),        # not valid
+        (3, 300, "Complete", datetime(2023, 8, 8)),        # single order
+        (None, 400, "Complete", datetime(2023, 8, 8)),
+    ]
+    items = spark.createDataFrame(
+        rows, "user_id long, order_id long, status string, created_at timestamp_ntz")
+    got = {r["user_id"]: (r["orders"], r["median_gap_days"])
+           for r in churn.repeat_purchase_intervals(items, rows_per_bucket=3).collect()}
+    orders = (churn.valid_purchases(items).filter(F.col("user_id").isNotNull())
+              .groupBy("user_id", "order_id").agg(F.min("created_at").alias("t")))
+    w = Window.partitionBy("user_id").orderBy("t", F.col("order_id").asc_nulls_first())
+    brute = (orders.withColumn("gap", whole_days(F.lag("t").over(w), F.col("t")))
+             .groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"),
+                                     F.percentile("gap", 0.5).alias("m")))
+    want = {r["user_id"]: (r["orders"], r["m"]) for r in brute.collect()}
+    assert got == want
+    assert got[3] == (1, None)
+    assert got[2] == (3, 31.0)  # gaps of 0 and 62 days
