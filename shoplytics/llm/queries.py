@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplytics.llm.language import identify_languages, in_fold, learn_languages
+from shoplytics.llm.main_text import extract_main_text
 from shoplytics.llm.overlap_join import overlap_components
+from shoplytics.llm.pseudonyms import pseudonymise_texts
+from shoplytics.llm.quality import judge_quality
+
+#: Key of the pseudonyms in samples; a real corpus needs a secret one.
+SAMPLE_KEY = b"sample key"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of every document and whether the quality rules keep it."""
+    return judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 4, 2)
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose word trigrams overlap by 90 % or more."""
     return overlap_components(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms."""
+    return pseudonymise_texts(_table(spark, folder, "documents"), SAMPLE_KEY)

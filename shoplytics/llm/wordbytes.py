@@ -105,14 +105,14 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, start, end, text, span_hash(span_sums(data), start, end), per_text)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of one slice hold about SLICE_BYTES."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of one slice hold about SLICE_BYTES, in most_rows rows at most."""
     for batch in batches:
         sizes = np.diff(text_bytes(batch.column(column))[1])
         at = 0
         ends = np.cumsum(sizes)
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            stop = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            stop = max(at + 1, min(at + most_rows, int(np.searchsorted(ends, done + SLICE_BYTES, side="right"))))
             yield batch.slice(at, stop - at)
             at = stop
