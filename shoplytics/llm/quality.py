@@ -28,7 +28,8 @@ GAIN = 5.0
 #: Cutoffs tried for each measure; a measure over the last one counts as that one.
 STEPS = 40
 
-WHITE_SPACE = " \t\n\u000b\f\r"
+#: Character classes of patterns.
+WHITE_SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
 #: (measure, numerator, denominator, width of a step)
@@ -61,23 +62,22 @@ def _repeated_words(words: Column) -> Column:
 def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """docs without the text, with counts of its words, characters, lines and so on (all long)."""
     text = F.coalesce(F.col(text_column), F.lit(""))
-    length_without = lambda value, characters: F.length(F.translate(value, characters, ""))
-    blank = lambda value: F.translate(value, WHITE_SPACE, " " * len(WHITE_SPACE))
-    words = F.array_remove(F.split(blank(text), " ", -1), "")
-    lines = F.filter(F.split(text, "\n", -1), lambda line: F.trim(blank(line)) != "")
+    words = F.array_remove(F.split(text, f"[{WHITE_SPACE}]+", -1), "")
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     counted = {
-        "n_words": _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))),
+        "n_words": _let(words, lambda w: F.struct(
+            F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), _repeated_words(w).alias("repeated"))),
         "n_lines": _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
-        "word_chars": length_without(text, WHITE_SPACE),
-        "n_symbols": F.length(text) - length_without(text, SYMBOLS),
-        "n_marks": F.length(text) - length_without(text, "!?"),
-        "n_capitals": F.length(text) - length_without(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
+        "n_marks": F.regexp_count(text, F.lit("[!?]")),
+        "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
     }
-    kept = [c for c in docs.columns if c not in {text_column, "n_dup_lines", "n_repeat_words", *counted}]
+    kept = [c for c in docs.columns if c not in {text_column, "word_chars", "n_dup_lines", "n_repeat_words", *counted}]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], *[c.alias(name) for name, c in counted.items()])
     return rows.select(
         *[F.col(f"`{c}`") for c in kept], F.col("n_words.n").cast("long").alias("n_words"),
-        *[F.col(c).cast("long").alias(c) for c in ("word_chars", "n_symbols", "n_marks", "n_capitals")],
+        F.col("n_words.chars").cast("long").alias("word_chars"),
+        *[F.col(c).cast("long").alias(c) for c in ("n_symbols", "n_marks", "n_capitals")],
         F.col("n_lines.n").cast("long").alias("n_lines"),
         (F.col("n_lines.n") - F.col("n_lines.distinct")).cast("long").alias("n_dup_lines"),
         F.col("n_words.repeated").cast("long").alias("n_repeat_words"))
