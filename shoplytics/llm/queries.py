@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.language import identify_languages, in_fold, learn_languages
 from shoplytics.llm.main_text import extract_main_text
+from shoplytics.llm.mixing import mix_sources
 from shoplytics.llm.overlap_join import overlap_components
+from shoplytics.llm.pieces import decode_texts, encode_texts
 from shoplytics.llm.pseudonyms import pseudonymise_texts
 from shoplytics.llm.quality import judge_quality
+from shoplytics.llm.sharding import shard_documents
 
 #: Key of the pseudonyms in samples; a real corpus needs a secret one.
 SAMPLE_KEY = b"sample key"
+#: Vocabulary file in the folder TOKENIZER_DIR.
+PIECE_MODEL = "piece_bpe_32k.model"
+#: Target weights; what isn't named weighs 1.
+TARGET_WEIGHTS = {"domain": {"note": 1, "article": 5, "book": 4}, "lang": {"en": 3}}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +54,31 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by pseudonyms."""
     return pseudonymise_texts(_table(spark, folder, "documents"), SAMPLE_KEY)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        model = file.read()
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return decode_texts(encode_texts(docs, model), model).select(
+        "doc_id", F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
+        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place in it of every document, for 40 shards of near-equal size."""
+    return shard_documents(_table(spark, folder, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_length_class() -> Column:
+    """Domain of a document by its length, for tables that name none."""
+    return F.when(F.length("text") < 1_000, "note").when(F.length("text") < 10_000, "article").otherwise("book")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen for a corpus of the target weights, as large as the table."""
+    levels = {"domain": text_length_class(), "lang": F.col("lang"), "source": F.col("source")}
+    return mix_sources(_table(spark, folder, "documents"), levels, TARGET_WEIGHTS).select(
+        "doc_id", *[column.alias(name) for name, column in levels.items()], "epoch", "n_tokens")
