@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.llm.class_ngrams import score_texts
 from shoplytics.llm.language import identify_languages, in_fold, learn_languages
 from shoplytics.llm.main_text import extract_main_text
+from shoplytics.llm.metric_search import nearest_vectors
 from shoplytics.llm.mixing import mix_sources
 from shoplytics.llm.overlap_join import overlap_components
 from shoplytics.llm.pieces import decode_texts, encode_texts
@@ -56,10 +58,15 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymise_texts(_table(spark, folder, "documents"), SAMPLE_KEY)
 
 
+def piece_model() -> bytes:
+    """The vocabulary in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
-        model = file.read()
+    model = piece_model()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return decode_texts(encode_texts(docs, model), model).select(
         "doc_id", F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids",
@@ -82,3 +89,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     levels = {"domain": text_length_class(), "lang": F.col("lang"), "source": F.col("source")}
     return mix_sources(_table(spark, folder, "documents"), levels, TARGET_WEIGHTS).select(
         "doc_id", *[column.alias(name) for name, column in levels.items()], "epoch", "n_tokens")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every twentieth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    return score_texts(_table(spark, folder, "documents"), ~in_fold("doc_id", 10, 0))
