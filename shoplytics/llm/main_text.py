@@ -1,11 +1,12 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped to lines, one per block element; what stands in menus,
-forms, adverts and the like leaves an empty line. The text lengths of
-neighbouring lines are summed over a sliding window. The main text lies around
+Markup is stripped to lines, one per block element, without what stands in
+menus, forms, adverts and the like. The lengths of the text outside links are
+summed over a sliding window of neighbouring lines. The main text lies around
 the highest sum: it begins where the sums surge from zero and ends where they
-dive to zero again. If that place lies inside an <article> or <main> element,
-all other lines of the element belong to it too.
+dive to zero again, as they do over a list of links. On a page with <article> or
+<main> elements, the highest sum inside them counts, and all lines of the element
+around it are main text.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ CHROME_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar"
     " navigation breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice notices alert popup"
     " modal overlay newsletter subscribe signup login search share sharing social related recommended"
-    " comment comments reply replies respond disqus pagination pager toolbar widget complementary contentinfo".split())
+    " comment comments reply replies respond disqus pagination pager toolbar widget complementary contentinfo topbar"
+    " copyright disclaimer".split())
 #: Elements that share a line with the text around them.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span"
              " strike strong sub sup time tt u var wbr".split())
@@ -51,8 +53,9 @@ def _is_chrome(tag: str, attrs: str, in_article: bool) -> bool:
         return not (in_article and tag == "header")
     if tag in ("body", "html", "article", "main") or "=" not in attrs:
         return tag == "article" and "comment" in attrs.lower()
-    names = " ".join("".join(x) for x in _NAMED.findall(attrs)).lower()
-    return not CHROME_WORDS.isdisjoint(re.split(r"[\s_-]+", names))
+    names = re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join("".join(x) for x in _NAMED.findall(attrs))).lower()
+    words = re.split(r"[\s_-]+", names)
+    return not CHROME_WORDS.isdisjoint(words) or "header" in words and not in_article
 
 
 def _closings(tokens: list[re.Match]) -> dict[int, int]:
@@ -69,28 +72,44 @@ def _closings(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """(text, article) per line; article numbers the <article> or <main> around it, 0 for none."""
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """(text, article, own) per line with text.
+
+    article numbers the <article> or <main> around it, 0 for none; own is the
+    length of the text outside links, 0 if that has no letter or digit.
+    """
     tokens = list(_TOKEN.finditer(page))
     ends = _closings(tokens)
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
+    outside: list[str] = []
+    link_end = -1
     articles = [(0, len(tokens))]
 
     def end_line() -> None:
-        lines.append((" ".join(html.unescape("".join(parts)).split()), articles[-1][0]))
+        if text := " ".join(html.unescape("".join(parts)).split()):
+            own = text if len(outside) == len(parts) else "".join(outside).strip()
+            lines.append((text, articles[-1][0], len(own) if re.search(r"[^\W_]", own) else 0))
         parts.clear()
+        outside.clear()
+
+    def add(text: str) -> None:
+        parts.append(text)
+        if k > link_end:
+            outside.append(text)
 
     at = k = 0
     while k < len(tokens):
         token = tokens[k]
-        parts.append(page[at : token.start()])
+        add(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if tag and tag not in INLINE:
             end_line()
         if tag == "br":
-            parts.append(" ")
+            add(" ")
+        if tag == "a" and not token["close"]:
+            link_end = ends.get(k, k)
         while k >= articles[-1][1]:
             articles.pop()
         if tag and not token["close"]:
@@ -103,7 +122,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             elif tag in ("article", "main"):
                 articles.append((k + 1, ends.get(k, len(tokens))))
         k += 1
-    parts.append(page[at:])
+    add(page[at:])
     end_line()
     return lines
 
@@ -111,25 +130,25 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None) -> str:
     """Main text of a page: its blocks joined by line feeds; empty for a null page."""
     lines = page_lines(page or "")
-    length = np.array([len(text) for text, _ in lines])
-    if not length.any():
+    if not lines:
         return ""
-    sums = np.convolve(length, np.ones(WINDOW, dtype=int), "same")
-    article = np.array([a for _, a in lines])
-    if article.any():  # the article with the most text, if it has any
-        weight = np.bincount(article, weights=length)
-        weight[0] = 0
-        if weight.any():
-            sums = np.where(article == weight.argmax(), sums, 0)
+    _, article, length = (np.array(x) for x in zip(*lines))
+    if not length.any():  # nothing but links
+        length = np.array([len(text) for text, _, _ in lines])
+    sums = np.convolve(length, np.ones(WINDOW, dtype=int))[WINDOW // 2 :][: len(lines)]
+    if article.any():
+        sums = np.where(article, sums, 0)
     peak = int(sums.argmax())
-    quiet = np.flatnonzero(sums == 0)
-    surge = quiet[quiet < peak].max(initial=-1) + 1
-    dive = quiet[quiet > peak].min(initial=len(lines))
-    kept = np.zeros(len(lines), dtype=bool)
-    kept[surge:dive] = True
     if article[peak]:
         kept = article == article[peak]
-    return "\n".join(text for (text, _), keep in zip(lines, kept) if keep and text)
+    else:
+        quiet = np.flatnonzero(sums == 0)
+        surge = quiet[quiet < peak].max(initial=-1) + 1
+        dive = quiet[quiet > peak].min(initial=len(lines))
+        inside = surge + np.flatnonzero(length[surge:dive])
+        kept = np.zeros(len(lines), dtype=bool)
+        kept[inside[0] : inside[-1] + 1] = True
+    return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

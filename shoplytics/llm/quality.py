@@ -4,9 +4,11 @@ Every document gets a few measures, such as the share of its words that stand
 in repeated phrases. A rule rejects documents whose measure exceeds a cutoff.
 Cutoffs are chosen per stratum on labelled documents: one is allowed if the
 hypothesis that it rejects a share RISK or more of the stratum's good documents
-is refuted by the exact binomial distribution, at a level divided by the number
-of all cutoffs tried (Bonferroni). Hence, with the confidence asked for, every
-rule in use keeps to its share of the risk in every stratum. Among the allowed
+is refuted by the exact binomial distribution. A measure's cutoffs are tried in
+a fixed order, from the one that rejects least on, up to the first that can't be
+refuted, so they need no correction among themselves; the level is divided by
+the number of measures and strata (Bonferroni). Hence, with the confidence asked
+for, every rule in use keeps to its share of the risk in every stratum. Among the allowed
 cutoffs, the one that best parts bad from good documents is used, and none
 where no cutoff parts them.
 """
@@ -128,7 +130,8 @@ def choose_cutoffs(labelled: DataFrame, stratum: str, good: str, risk: float = R
                           F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_out"),
                           F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_out"),
                           F.sum("good").over(group).alias("goods"), F.sum("bad").over(group).alias("bads"))
-    tries = F.greatest(strata.scalar(), F.lit(1)) * len(MEASURES) * STEPS
+    # a stricter cutoff rejects no fewer good documents, so all before an allowed one are allowed too
+    tries = F.greatest(strata.scalar(), F.lit(1)) * len(MEASURES)
     # more wrong rejections than the share allows on average can't refute the hypothesis
     possible = (F.col("good_out") <= share * F.col("goods")) & (F.col("bad_out") > 0)
     gain = F.col("bad_out") / F.col("bads") - GAIN * F.col("good_out") / F.col("goods")

@@ -17,6 +17,14 @@ def test_page_without_article_keeps_the_dense_lines():
     assert main_text(PAGE % body) == ("Long text. " * 20).strip() + "\nLast."
 
 
+def test_page_without_article_goes_on_after_an_advert():
+    links = "".join(f"<div><a href='/{i}'>Link {i}</a> |</div>" for i in range(5))
+    body = links + "<div><p>First part.</p><div class='ad'>Buy</div><div class='cookieNotice'>Yes?</div>" \
+                   "<p>See <a href='/x'>the second</a> part.</p></div>" + links
+    assert main_text(PAGE % body) == "First part.\nSee the second part."
+    assert main_text("<p><a href='/x'>Nothing but a link</a></p>") == "Nothing but a link"
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("a < b & c") == "a < b & c"
