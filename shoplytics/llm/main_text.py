@@ -54,7 +54,7 @@ def _is_chrome(tag: str, attrs: str, in_article: bool) -> bool:
     if tag in ("body", "html", "article", "main") or "=" not in attrs:
         return tag == "article" and "comment" in attrs.lower()
     names = re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join("".join(x) for x in _NAMED.findall(attrs))).lower()
-    words = re.split(r"[\s_-]+", names)
+    words = re.split(r"[\s_-]+", names) + re.sub("[_-]", "", names).split()
     return not CHROME_WORDS.isdisjoint(words) or "header" in words and not in_article
 
 
