@@ -9,7 +9,7 @@ the work and it scales out with the cluster.
 
 Layout:
 
-* ``sources``   -- declared schemas, readers and the versioned table store.
+* ``sources``   -- declared schemas, readers and stored tables.
 * ``functions`` -- reusable column expressions (purchase validity, whole days,
   half-up rounding, banding, text parsing).
 * ``operators`` -- the analytical building blocks (quality audits, sales

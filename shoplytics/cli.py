@@ -1,7 +1,7 @@
-"""Command line runner: ``python -m shoplytics REPORT DATA_DIR [--rows N]``.
+"""Command line runner: ``python -m shoplytics REPORT DATA_DIR [--rows N] [--end DATE] ...``.
 
-Runs one report or job of the catalog below over a folder of Parquet input
-tables and prints the first rows. ``python -m shoplytics --list`` lists them.
+Runs one report or job of the catalog below over a folder of Parquet or CSV
+input tables and prints the first rows. ``python -m shoplytics --list`` lists them.
 """
 
 from __future__ import annotations
@@ -104,13 +104,21 @@ def main(argv=None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    given = parser.add_argument_group("settings of churn, cohort and RFM reports")
+    given.add_argument("--start", help="first time of the period analysed")
+    given.add_argument("--end", help="last time of the period analysed")
+    given.add_argument("--as-of", help="time or date that idleness and recency are measured at")
+    given.add_argument("--days", type=int, help="idle days above which a buyer has churned")
+    given.add_argument("--thresholds", type=int, nargs="+", help="idle days to compare")
     args = parser.parse_args(argv)
     if args.list or not args.report:
         print("\n".join(sorted(REPORTS)))
         return 0
     from shoplytics.session import build_session
     spark = build_session()
-    df = REPORTS[args.report](spark, args.data_dir)
+    settings = {k: v for k in ("start", "end", "as_of", "days", "thresholds")
+                if (v := getattr(args, k)) is not None}
+    df = REPORTS[args.report](spark, args.data_dir, **settings)
     df.show(args.rows, truncate=False)
     return 0
 

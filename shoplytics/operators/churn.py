@@ -24,16 +24,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shoplytics.functions.expressions import (
     EXCLUDED_STATUSES, band, fraction_half_up, ts_literal, valid_purchase,
     whole_days,
 )
+from shoplytics.operators import ranking
+from shoplytics.sources.store import materialise
 
 START = "2023-01-01 00:00:00"
 END = "2023-12-31 00:00:00"
 CHURN_DAYS = 90
+THRESHOLDS = (30, 60, 90, 120, 180, 270)
 
 AGE_EDGES = (15, 24, 64)
 AGE_LABELS = ("children", "youth", "adult")
@@ -197,7 +199,7 @@ def labelled_item_counts(items: DataFrame, products: DataFrame, labels: DataFram
     """Labelled items pre-counted per (buyer, product, price band).
 
     Returns ``cus_category, category, product_name, brand, department,
-    price_group, n`` where ``n`` is the number of labelled item rows of that
+    distribution_center_id, price_group, n`` where ``n`` is the number of labelled item rows of that
     combination (an item matching k product rows counts k times, as in the
     row-level join). All item reports aggregate ``n`` instead of rows.
     """
@@ -207,45 +209,11 @@ def labelled_item_counts(items: DataFrame, products: DataFrame, labels: DataFram
                .agg(F.count(F.lit(1)).alias("n")))
     lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category")
     labelled = counted.join(lab, counted["_key"] == lab["_label_user"], "inner")
-    prod = products.select(F.col("id").alias("_product_id"), "category",
-                           F.col("name").alias("product_name"), "brand", "department")
+    prod = products.select(F.col("id").alias("_product_id"), "category", F.col("name").alias("product_name"),
+                           "brand", "department", "distribution_center_id")
     joined = labelled.join(prod, labelled["product_id"] == prod["_product_id"], "left")
     return joined.select("cus_category", "category", "product_name", "brand",
-                         "department", "price_group", "n")
-
-
-def single_scan_item_rate(items: DataFrame, products: DataFrame, dim: str = "brand",
-                          start=START, end=END, as_of=None, days: int = CHURN_DAYS,
-                          excluded=EXCLUDED_STATUSES, **kwargs) -> DataFrame:
-    """Item churn rate of one product attribute from a single scan of the items.
-
-    The items are counted once per (buyer, product), keeping alongside each
-    count the latest valid purchase of that pair. A window over each buyer's
-    pairs then gives the buyer's latest valid purchase, hence the label, so
-    the item table is read once instead of once for the labels and once for
-    the counts, and no join on the buyer is needed. Everything after the
-    first aggregate carries at most one row per (buyer, product), which also
-    bounds what a hot buyer contributes. Rows with a NULL attribute are never
-    reported, so the product side is filtered to non-NULL values at its scan.
-    The result equals :func:`item_churn_rate` of the same dimension.
-    """
-    as_of_ts = ts_literal(as_of if as_of is not None else end)
-    valid = valid_purchase(start, end, excluded=excluded)
-    pairs = (items.select("user_id", "product_id", "created_at", "status")
-             .filter(F.col("user_id").isNotNull())
-             .groupBy("user_id", "product_id")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.max(F.when(valid, F.col("created_at"))).alias("_latest")))
-    buyer = Window.partitionBy("user_id")
-    latest = F.max("_latest").over(buyer)
-    labelled = (pairs.withColumn("latest_date", latest)
-                .filter(F.col("latest_date").isNotNull())
-                .withColumn("days_idle", whole_days(F.col("latest_date"), as_of_ts)))
-    labelled = churn_labels(labelled, days)
-    prod = (products.select(F.col("id").alias("_product_id"), dim)
-            .filter(F.col(dim).isNotNull()))
-    joined = labelled.join(prod, labelled["product_id"] == prod["_product_id"], "inner")
-    return churn_rate(joined.select(dim, "cus_category", "n"), dim, weight="n", **kwargs)
+                         "department", "distribution_center_id", "price_group", "n")
 
 
 def item_churn_rate(counts: DataFrame, dim: str, **kwargs) -> DataFrame:
@@ -276,8 +244,7 @@ def frequency_histogram(freq: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_intervals(items: DataFrame, start=START, end=END,
-                              excluded=EXCLUDED_STATUSES,
-                              rows_per_bucket: int = 1_000_000) -> DataFrame:
+                              excluded=EXCLUDED_STATUSES) -> DataFrame:
     """Median whole days between consecutive valid orders of each buyer.
 
     An order's time is its earliest valid item. Returns ``user_id, orders,
@@ -290,15 +257,13 @@ def repeat_purchase_intervals(items: DataFrame, start=START, end=END,
     joined with the one numbered just before it. The medians aggregate whole
     days, so each partial aggregate holds one counter per distinct gap.
     """
-    from shoplytics.operators import ranking
-    from shoplytics.operators.rfm import materialise
     orders = (valid_purchases(items.select("user_id", "order_id", "created_at", "status")
                               .filter(F.col("user_id").isNotNull()), start, end, excluded)
               .groupBy("user_id", "order_id")
               .agg(F.min("created_at").alias("order_time")))
     base = materialise(orders)
     order = [("user_id", False), ("order_time", False), ("order_id", False)]
-    numbered = ranking.global_positions(base, order, "_pos", rows_per_bucket, base.count())
+    numbered = ranking.global_positions(base, order, "_pos")
     before = numbered.select((F.col("_pos") + 1).alias("_pos"),
                              F.col("user_id").alias("_prev_user"),
                              F.col("order_time").alias("_prev_time"))
@@ -312,7 +277,7 @@ def repeat_purchase_intervals(items: DataFrame, start=START, end=END,
     return counts.join(medians, "user_id", "left").select("user_id", "orders", "median_gap_days")
 
 
-def churn_threshold_sweep(last: DataFrame, thresholds=(30, 60, 90, 120, 180, 270)) -> DataFrame:
+def churn_threshold_sweep(last: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """Churn share of buyers for several idle-day thresholds, in one pass."""
     aggs = [F.count(F.lit(1)).alias("number_all")]
     aggs += [F.count_if(F.col("days_idle") > F.lit(t)).alias(f"c{i}")

@@ -184,26 +184,12 @@ def cohort_retention_by_country(items: DataFrame, users: DataFrame, start=START,
                          *rates).orderBy(F.col("country").asc_nulls_first(), "cohort_date")
 
 
-def approx_cohort_customers(items: DataFrame, start=START, end=END, periods: int = PERIODS,
-                            rsd: float = 0.01, exact_below: int = 1000,
-                            excluded=EXCLUDED_STATUSES) -> DataFrame:
-    """Cells with HyperLogLog++ buyer counts and exact revenue.
-
-    Distinct buyers are estimated per cell (relative standard deviation
-    ``rsd``); cells whose estimate is at most ``exact_below`` are recounted
-    exactly, which is cheap because those cells are small. The set of cells
-    is bounded by the window (at most ``12 * periods`` for one year), so the
-    list of small cells is broadcast.
+def dashboard_cells(items: DataFrame, start=START, end=END, periods: int = PERIODS,
+                    excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """The cells of :func:`cohort_activity` with ``customer`` as a double.
+
+    Items are reduced to one row per (user, month) first, after which counting
+    the buyers of a cell exactly costs no more than estimating them.
     """
-    rows = cohort_index(first_purchases(items, start, end, excluded), start, end)
-    rows = rows.filter(F.col("index") <= F.lit(periods))
-    approx = rows.groupBy("cohort_date", "index").agg(
-        F.sum("sale_price").cast("double").alias("revenue"),
-        F.approx_count_distinct("user_id", rsd).alias("_estimate"))
-    small = approx.filter(F.col("_estimate") <= F.lit(exact_below)).select("cohort_date", "index")
-    exact = (rows.join(F.broadcast(small), ["cohort_date", "index"], "left_semi")
-             .select("cohort_date", "index", "user_id").distinct()
-             .groupBy("cohort_date", "index").agg(F.count("user_id").alias("_exact")))
-    out = approx.join(exact, ["cohort_date", "index"], "left")
-    return out.select("cohort_date", "index", "revenue",
-                      F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("customer"))
+    return cohort_activity(items, start, end, periods, excluded).select(
+        "cohort_date", "index", "revenue", F.col("customer").cast("double"))

@@ -27,9 +27,12 @@ from shoplytics.operators import churn
 
 def rfm_clusters(metrics: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 50,
                  customer: str = "customername") -> DataFrame:
-    """``customer, r, f, m, cluster`` with k-means over standardised r, f, m."""
+    """``customer, r, f, m, cluster`` with k-means over standardised r, f, m.
+
+    A customer without one of them fails the job.
+    """
     assembler = VectorAssembler(inputCols=["r", "f", "m"], outputCol="_raw",
-                                handleInvalid="skip")
+                                handleInvalid="error")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                     predictionCol="cluster")
@@ -43,15 +46,21 @@ def rfm_clusters(metrics: DataFrame, k: int = 4, seed: int = 42, max_iter: int =
 
 
 def buyer_features(items: DataFrame, users: DataFrame, labels: DataFrame,
-                   start=churn.START, end=churn.END,
+                   start=churn.START, end=churn.END, days: int = churn.CHURN_DAYS,
                    excluded=EXCLUDED_STATUSES) -> DataFrame:
     """One row per labelled buyer with model features and the label.
 
-    History features use purchases up to ``end``; the latest purchase time
-    itself is left out because it defines the label.
+    The label says whether a buyer bought in the last ``days`` days before
+    ``end``, so all features stop where those days begin: they use what was
+    bought and returned up to then. An item returned later counts as bought.
+    ``known`` is false for buyers who had bought nothing by then.
     """
-    start_ts, end_ts = ts_literal(start), ts_literal(end)
-    bought = items.filter(not_excluded("status", excluded) & (F.col("created_at") <= end_ts))
+    start_ts = ts_literal(start)
+    cutoff = ts_literal(end) - F.make_dt_interval(F.lit(days))
+    is_returned = F.col("status") == "Returned"
+    back = F.coalesce(F.col("returned_at") <= cutoff, F.lit(False))
+    early = items.filter(F.col("created_at") <= cutoff)
+    bought = early.filter(not_excluded("status", excluded) | is_returned & ~back)
     in_year = F.col("created_at") >= start_ts
     history = bought.groupBy("user_id").agg(
         F.count_if(in_year).alias("items_in_year"),
@@ -60,7 +69,7 @@ def buyer_features(items: DataFrame, users: DataFrame, labels: DataFrame,
         .alias("spend_in_year"),
         F.count_if(~in_year).alias("items_before"),
         F.min("created_at").alias("_first"))
-    returned = (items.filter(F.col("status") == "Returned")
+    returned = (early.filter(is_returned & back)
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("returns")))
     one_user = (users.groupBy("id").agg(
         F.first("age", ignorenulls=True).alias("age"),
@@ -73,7 +82,7 @@ def buyer_features(items: DataFrame, users: DataFrame, labels: DataFrame,
               .join(returned, "user_id", "left")
               .join(one_user, base["user_id"] == one_user["id"], "left"))
     return joined.select(
-        "user_id", "cus_category",
+        "user_id", "cus_category", F.col("_first").isNotNull().alias("known"),
         F.when(F.col("cus_category") == "churn", 1.0).otherwise(0.0).alias("label"),
         F.coalesce(F.col("age"), F.lit(-1)).cast("double").alias("age"),
         F.col("age").isNull().cast("double").alias("age_missing"),
@@ -105,9 +114,11 @@ def churn_model(features: DataFrame, holdout_percent: int = 20, reg_param: float
                 max_iter: int = 100) -> tuple[DataFrame, float]:
     """Fit on the training buyers, score all; returns (scores, held-out AUC).
 
+    Only known buyers are trained on or count for the AUC.
+
     Scores: ``user_id, cus_category, churn_probability, prediction, training``.
     """
-    data = features.withColumn("training", is_training(F.col("user_id"), holdout_percent))
+    data = features.withColumn("training", F.col("known") & is_training(F.col("user_id"), holdout_percent))
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
@@ -120,7 +131,7 @@ def churn_model(features: DataFrame, holdout_percent: int = 20, reg_param: float
     pipeline = Pipeline(stages=indexers + [encoder, assembler, scaler, lr])
     model = pipeline.fit(data.filter(F.col("training")))
     scored = model.transform(data)
-    held_out = scored.filter(~F.col("training"))
+    held_out = scored.filter(F.col("known") & ~F.col("training"))
     auc = float("nan")
     if held_out.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",

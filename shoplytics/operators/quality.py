@@ -4,17 +4,22 @@ Audits report; they never delete. The duplicate audit numbers the rows of each
 key group in a fixed order (the remaining columns ascending, NULL first) and
 reports every row after the first with its ordinal ``stt``.
 
-Scale notes: exact copies are counted with a grouped aggregate before any
-window runs, so a group made of many identical rows (a re-sent batch, a hot
-key) shrinks to one row with a multiplicity before it is shuffled; the window
-then works on distinct rows and the ordinals are expanded afterwards.
+Scale notes: the keys that repeat are found first, from the key columns alone,
+and only their rows go on. Exact copies among them are counted with a grouped
+aggregate, so a group made of many identical rows (a re-sent batch, a hot key)
+shrinks to one row with a multiplicity before it is shuffled; the window then
+works on distinct rows and the ordinals are expanded afterwards.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.sources.store import materialise
+
 
 def null_keys(df: DataFrame, key: str = "id") -> DataFrame:
     """Rows whose key is NULL, every occurrence, columns unchanged."""
@@ -31,7 +36,10 @@ def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str] | None =
     """
     columns = df.columns
     rest = order_by if order_by is not None else [c for c in columns if c not in keys]
-    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
+                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_key_{k}"]) for k in keys])
+    counted = df.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = (Window.partitionBy(*keys)
          .orderBy(*[F.col(c).asc_nulls_first() for c in rest])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -64,11 +72,11 @@ def key_violations(tables: dict[str, DataFrame], key: str = "id") -> DataFrame:
 def orphan_order_items(items: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Items whose product or user is missing (a NULL reference counts as missing).
 
-    The reference tables are reduced to their distinct ids first, so each
-    lookup join sees at most one row per id.
+    The reference tables are reduced to their distinct ids first and stored, so
+    each join sees at most one row per id and can split a hot buyer's items.
     """
-    pids = products.select(F.col("id").alias("_pid")).distinct().withColumn("_has_p", F.lit(True))
-    uids = users.select(F.col("id").alias("_uid")).distinct().withColumn("_has_u", F.lit(True))
+    pids = materialise(products.select(F.col("id").alias("_pid")).distinct()).withColumn("_has_p", F.lit(True))
+    uids = materialise(users.select(F.col("id").alias("_uid")).distinct()).withColumn("_has_u", F.lit(True))
     base = items.select("id", "order_id", "user_id", "product_id")
     joined = (base.join(pids, base["product_id"] == pids["_pid"], "left")
               .join(uids, base["user_id"] == uids["_uid"], "left"))

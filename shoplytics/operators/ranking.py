@@ -2,13 +2,12 @@
 
 ``ntile(n) OVER (ORDER BY ...)`` with no partition sorts every row in one
 task. Here the rows are range-partitioned on the ordering key (Spark's range
-partitioner samples the key and finds each row's range by binary search),
-sorted inside each range, numbered with the per-partition counter of
-``monotonically_increasing_id``, and shifted by the sizes of the earlier
-ranges (a table with one row per range, broadcast). The ordering must be
-total (end it with a unique column) and the input deterministic -- read it
-from a checkpoint or a stored table -- so that both uses of the ranged rows
-see the same ranges. The result equals ``F.ntile`` exactly.
+partitioner samples the key), sorted inside each range, numbered with the
+per-partition counter of ``monotonically_increasing_id``, and shifted by the
+sizes of the earlier ranges. The numbered rows are checkpointed first: the
+sizes and the rows must come from the same ranges, which Spark would sample
+anew for each use. The ordering must be total (end it with a unique column).
+The result equals ``F.ntile`` exactly.
 
 Tile of the zero-based position ``i`` among ``N`` rows for ``n`` tiles, with
 ``q = N div n`` and ``r = N mod n`` (earlier tiles take the remainder):
@@ -17,11 +16,11 @@ Tile of the zero-based position ``i`` among ``N`` rows for ``n`` tiles, with
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.sources.store import materialise
+
 _LOCAL_BITS = 33
 
 
@@ -58,27 +57,23 @@ def _sort_tuple(t):
 
 
 def global_positions(df: DataFrame, order: list[tuple[str, bool]], position: str = "_pos",
-                     rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
-    """Adds the zero-based position of each row in the given total order."""
-    n_rows = n_rows if n_rows is not None else df.count()
-    n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
+                     total: str | None = None) -> DataFrame:
+    """Adds the zero-based position of each row in the given total order.
+
+    ``total`` names a column for the number of rows.
+    """
     sort = _sort_exprs(order)
-    ranged = df.repartitionByRange(n_buckets, *sort).sortWithinPartitions(*sort)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumns({
-        "_bucket": F.shiftright(F.col("_mid"), _LOCAL_BITS),
-        "_local": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    }).drop("_mid")
-    # One row per range: bounded by the number of ranges.
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")
-                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         - F.col("_size")).alias("_offset"))
-    positioned = tagged.join(F.broadcast(offsets), "_bucket")
-    return positioned.withColumn(position, F.col("_offset") + F.col("_local")).drop(
-        "_bucket", "_local", "_offset")
+    numbered = materialise(df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+                           .withColumn("_number", F.monotonically_increasing_id()))
+    tagged = numbered.withColumn("_range", F.shiftright("_number", _LOCAL_BITS))
+    # One row per range: bounded by the number of partitions.
+    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    up_to = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_range", (F.sum("_size").over(up_to) - F.col("_size")).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy()).alias("_total"))
+    place = F.col("_offset") + F.col("_number").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    added = [place.alias(position)] + ([F.col("_total").alias(total)] if total else [])
+    return tagged.join(F.broadcast(offsets), "_range").select(*df.columns, *added)
 
 
 def tile_of_position(pos: Column, n_rows: Column, tiles: int) -> Column:
@@ -90,16 +85,14 @@ def tile_of_position(pos: Column, n_rows: Column, tiles: int) -> Column:
         r + F.floor((pos - big) / q) + 1).cast("int")
 
 
-def exact_ntile(df: DataFrame, order: list[tuple[str, bool]], tiles: int, out: str,
-                rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
+def exact_ntile(df: DataFrame, order: list[tuple[str, bool]], tiles: int, out: str) -> DataFrame:
     """Adds ``out`` = ``ntile(tiles) OVER (ORDER BY order)`` computed in parallel.
 
-    ``order`` must be a total order (end it with a unique column) and ``df``
-    deterministic, such as a checkpoint or a stored table.
+    ``order`` must be a total order (end it with a unique column).
     """
-    n_rows = n_rows if n_rows is not None else df.count()
-    positioned = global_positions(df, order, "_pos", rows_per_bucket, n_rows)
-    return positioned.withColumn(out, tile_of_position(F.col("_pos"), F.lit(n_rows), tiles)).drop("_pos")
+    positioned = global_positions(df, order, "_pos", "_rows")
+    return positioned.select(*df.columns,
+                             tile_of_position(F.col("_pos"), F.col("_rows"), tiles).alias(out))
 
 
 def approx_tile_boundaries(df: DataFrame, order: list[tuple[str, bool]], tiles: int,
@@ -139,27 +132,8 @@ def approx_tile(df: DataFrame, order: list[tuple[str, bool]], tiles: int, out: s
     return df.withColumn(out, score.cast("int"))
 
 
-def exact_ntiles(df: DataFrame, key: str, orders: dict, tiles: int,
-                 rows_per_bucket: int = 1_000_000, n_rows: int | None = None) -> DataFrame:
-    """Several exact tiles (``{out: order}``) of one table keyed by ``key``.
-
-    Up to ``rows_per_bucket`` rows every order is numbered inside the one
-    bucket, one sort after another on the same partition, with no join.
-    Larger tables get each tile from :func:`exact_ntile` over their own
-    sampled buckets, joined back on the (unique) key.
-    """
-    n_rows = n_rows if n_rows is not None else df.count()
-    if n_rows <= rows_per_bucket:
-        out = df.withColumn("_bucket", F.lit(0))
-        for name, order in orders.items():
-            w = Window.partitionBy("_bucket").orderBy(*_sort_exprs(order))
-            out = out.withColumn(name, tile_of_position(F.row_number().over(w) - 1,
-                                                        F.lit(n_rows), tiles))
-        return out.drop("_bucket")
-    result = df
+def exact_ntiles(df: DataFrame, orders: dict, tiles: int) -> DataFrame:
+    """Several exact tiles (``{out: order}``) of one table, one after another."""
     for name, order in orders.items():
-        cols = list(dict.fromkeys([c for c, _ in order] + [key]))
-        tile = (exact_ntile(df.select(*cols), order, tiles, name, rows_per_bucket, n_rows)
-                .select(F.col(key).alias("_k"), name))
-        result = result.join(tile, result[key].eqNullSafe(tile["_k"]), "inner").drop("_k")
-    return result
+        df = exact_ntile(df, order, tiles, name)
+    return df

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.expressions import date_literal, not_excluded
 from shoplytics.operators import ranking
+from shoplytics.sources.store import materialise
 
 log = logging.getLogger(__name__)
 
 TILES = 5
-CODE_PATTERN = r"^[1-5]{3}$"
+CODE_PATTERN = r"^[1-5]{3}\z"
 
 
 def _as_of(as_of):
@@ -52,42 +53,12 @@ def _score_orders(customer: str, r="r", f="f", m="m"):
     }
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the cluster's checkpoint folder and cut its lineage.
-
-    The scores read their input several times (a count, a boundary sample,
-    the numbering); reading a checkpoint avoids recomputing the cleaning
-    pipeline each time and survives the loss of executors. The input is held
-    in memory while the checkpoint is written so it is computed only once.
-    """
-    from pyspark import StorageLevel
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
-def _scored(base: DataFrame, customer: str, tiles: int, rows_per_bucket: int,
-            orders: dict) -> DataFrame:
-    """The three tiles of the materialised metrics."""
-    return ranking.exact_ntiles(base, customer, orders, tiles, rows_per_bucket, base.count())
-
-
 def rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "customername",
-               rows_per_bucket: int = 1_000_000, keep_metrics: bool = False,
-               stored: bool = False) -> DataFrame:
-    """``customer, r_score, f_score, m_score`` as exact equal-count tiles.
-
-    ``stored=True`` says the metrics already come from a stored table, so
-    they are not checkpointed again.
-    """
-    base = metrics if stored else materialise(metrics)
-    scored = _scored(base, customer, tiles, rows_per_bucket, _score_orders(customer))
-    cols = [customer, "r_score", "f_score", "m_score"]
-    if keep_metrics:
-        cols = [customer, "r", "f", "m", "r_score", "f_score", "m_score"]
-    return scored.select(*cols)
+               keep_metrics: bool = False) -> DataFrame:
+    """``customer, r_score, f_score, m_score`` as exact equal-count tiles."""
+    base = metrics.select(customer, "r", "f", "m")
+    scored = ranking.exact_ntiles(base, _score_orders(customer), tiles)
+    return scored if keep_metrics else scored.drop("r", "f", "m")
 
 
 def approx_rfm_scores(metrics: DataFrame, tiles: int = TILES, customer: str = "customername",
@@ -132,10 +103,11 @@ def segment_counts(segments: DataFrame) -> DataFrame:
             .orderBy(F.col("count").asc(), F.col("segment").asc_nulls_first()))
 
 
-def segment_profile(metrics: DataFrame, segments: DataFrame, customer: str = "customername") -> DataFrame:
-    """Size and mean r, f, m of each segment."""
-    seg = segments.select(F.col(customer).alias("_cust"), "segment")
-    joined = metrics.join(seg, metrics[customer] == seg["_cust"], "inner")
+def segment_profile(scored: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Size and mean r, f, m of each segment, from scores that kept their metrics."""
+    code = F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")])
+    lk = lookup.select(F.col("scores").alias("_code"), "segment")
+    joined = scored.withColumn("_rfm", code).join(lk, F.col("_rfm") == F.col("_code"))
     return (joined.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("r").cast("double").alias("avg_r"),
@@ -192,12 +164,12 @@ def missing_codes(lookup: DataFrame) -> DataFrame:
     return all_codes(lookup.sparkSession).join(lookup.select("scores"), "scores", "left_anti")
 
 
-def validate_lookup(lookup: DataFrame, max_named: int = 20) -> DataFrame:
-    """Fail on malformed or repeated codes, warn about missing ones.
+def validate_lookup(lookup: DataFrame) -> DataFrame:
+    """Fail on malformed or repeated codes, naming them all; warn about missing ones.
 
     Returns the lookup unchanged when it is valid.
     """
-    bad = lookup_problems(lookup).limit(max_named).collect()
+    bad = lookup_problems(lookup).orderBy("scores").collect()
     if bad:
         named = ", ".join(f"{r['scores']!r} ({r['problem']})" for r in bad)
         raise ValueError(f"invalid RFM segment lookup codes: {named}")
@@ -208,8 +180,7 @@ def validate_lookup(lookup: DataFrame, max_named: int = 20) -> DataFrame:
     return lookup
 
 
-def shop_rfm(items: DataFrame, lookup: DataFrame, as_of=None, tiles: int = TILES,
-             rows_per_bucket: int = 1_000_000) -> DataFrame:
+def shop_rfm(items: DataFrame, lookup: DataFrame, as_of=None, tiles: int = TILES) -> DataFrame:
     """RFM of the shop's buyers from order items, with a (possibly NULL) segment.
 
     Purchases are items with a creation time and a counted status, of any
@@ -226,8 +197,7 @@ def shop_rfm(items: DataFrame, lookup: DataFrame, as_of=None, tiles: int = TILES
         F.datediff(_as_of(as_of), F.col("_last")).cast("int").alias("r"),
         F.col("f").cast("bigint"),
         F.coalesce(F.col("_m"), F.lit(0)).cast("decimal(28,4)").alias("m"))
-    scored = _scored(materialise(metrics), "user_id", tiles, rows_per_bucket,
-                     _score_orders("user_id"))
+    scored = rfm_scores(metrics, tiles, "user_id", keep_metrics=True)
     codes = scored.withColumn("rfm", F.concat(F.col("r_score").cast("string"),
                                               F.col("f_score").cast("string"),
                                               F.col("m_score").cast("string")))

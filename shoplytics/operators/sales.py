@@ -26,8 +26,8 @@ from shoplytics.sources.schemas import SALES_COLUMNS, SALES_REQUIRED
 
 DATE_FORMAT = "M/d/yyyy H:mm"
 DECIMAL_TYPE = "decimal(18,4)"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})\z"
 
 # Parsed columns, in the order a failure is reported.
 PARSED_ORDER = ["ordernumber", "quantityordered", "priceeach", "orderlinenumber",
@@ -70,20 +70,30 @@ def annotate(raw: DataFrame) -> DataFrame:
                          F.col("_raw_ordernumber"), F.col("_raw_customername"))
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
-    """The rows that parse, retyped, in export column order."""
-    return annotate(raw).filter(F.col("_bad_column").isNull()).select(*SALES_COLUMNS)
+def typed_rows(annotated: DataFrame) -> DataFrame:
+    """The rows of :func:`annotate` that parse, in export column order."""
+    return annotated.filter(F.col("_bad_column").isNull()).select(*SALES_COLUMNS)
 
 
-def parse_errors(raw: DataFrame) -> DataFrame:
-    """Quarantine: ``ordernumber_text, customername, column, raw_value`` per bad row."""
-    return (annotate(raw).filter(F.col("_bad_column").isNotNull())
+def error_rows(annotated: DataFrame) -> DataFrame:
+    """``ordernumber_text, customername, column, raw_value`` per row that doesn't parse."""
+    return (annotated.filter(F.col("_bad_column").isNotNull())
             .select(F.col("_raw_ordernumber").alias("ordernumber_text"),
                     F.col("_raw_customername").alias("customername"),
                     F.col("_bad_column").alias("column"),
                     F.col("_bad_value").alias("raw_value")))
 
 
+def typed_sales(raw: DataFrame) -> DataFrame:
+    """The rows that parse, retyped, in export column order."""
+    return typed_rows(annotate(raw))
+
+
+def parse_errors(raw: DataFrame) -> DataFrame:
+    """Quarantine: ``ordernumber_text, customername, column, raw_value`` per bad row."""
+    return error_rows(annotate(raw))
+
+
 def incomplete_rows(sales: DataFrame, required=SALES_REQUIRED) -> DataFrame:
     """Rows missing any required field."""
     return sales.filter(any_null(required))

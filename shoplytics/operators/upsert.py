@@ -1,12 +1,7 @@
 """Keyed upserts of order item batches.
 
-A batch is applied as: rows with a NULL key go to quarantine; the remaining
-rows are reduced to one row per key (the largest row by value, so the choice
-is deterministic) and appended to the target's log with the batch's sequence
-number. The target is the newest logged row of every key (merge on read), so
-applying a batch costs a write of that batch only, not a rewrite of the whole
-target; :func:`upsert` gives the same result eagerly for a single step.
-Batches are recorded by id, so a replay after a stop is skipped entirely.
+Rows with a NULL key go to quarantine; the remaining rows are reduced to one row
+per key (the largest row by value, so the choice is deterministic).
 """
 
 from __future__ import annotations
@@ -27,16 +22,6 @@ def one_row_per_key(rows: DataFrame, key: str = "id") -> DataFrame:
     return reduced.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, key: str = "id") -> DataFrame:
-    """New target after upserting a batch (NULL keys must be removed first)."""
-    incoming = one_row_per_key(batch, key)
-    if target is None:
-        return incoming
-    keys = incoming.select(key)
-    kept = target.join(keys, key, "left_anti")
-    return kept.unionByName(incoming)
-
-
 def newest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
     """For each key, the row with the largest ``order`` value (a log sequence).
 

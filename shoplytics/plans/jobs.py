@@ -1,32 +1,31 @@
 """Jobs that store tables: ingestion, cleaning and the whole analyses.
 
-Each job writes its tables through the versioned store under the shared
-folder and returns the newest committed version of its main table. A job
-stopped part-way leaves nothing visible; rerunning it commits a complete new
-version. Intermediate tables that feed several reports (labels, item counts,
+Each job writes its tables under the shared folder, each run to folders of its
+own, and returns its main table. What a job stopped part-way has left is read by
+no other run. Intermediate tables that feed several reports (labels, item counts,
 clean sales) are stored once and read back, which also cuts the lineage that
 a lost executor would otherwise have to recompute.
 """
 
 from __future__ import annotations
 
-import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplytics.functions.expressions import month_label
 from shoplytics.operators import churn, cohorts, quality, rfm, sales, upsert
 from shoplytics.plans.storage import table_root
 from shoplytics.sources import schemas, store, tables
 
-log = logging.getLogger(__name__)
+_BY_MONTH = T.StructType(list(schemas.ORDER_ITEM.fields)).add("purchase_month", "string").add("version", "long")
 
 
-def _save(spark: SparkSession, df: DataFrame, data_dir: str, table: str, **kwargs) -> DataFrame:
-    root = table_root(spark, data_dir, table)
-    store.commit(df, root, **kwargs)
-    return store.read_latest(spark, root)
+def _save(spark: SparkSession, df: DataFrame, data_dir: str, table: str,
+          partition_by: list[str] | None = None) -> DataFrame:
+    return store.save(df, table_root(spark, data_dir, table), partition_by)
 
 
 def _save_all(spark: SparkSession, frames: dict[str, DataFrame], data_dir: str,
@@ -34,7 +33,7 @@ def _save_all(spark: SparkSession, frames: dict[str, DataFrame], data_dir: str,
     """Store several independent tables, submitting their Spark jobs in parallel.
 
     Small report tables each leave most of the cluster idle; running their
-    jobs side by side fills it. Every table is still committed on its own.
+    jobs side by side fills it.
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
@@ -77,11 +76,14 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed sales table; unparseable rows go to the quarantine table."""
-    raw = tables.sales_raw(spark, data_dir)
-    stored = _save_all(spark, {"sales_quarantine": sales.parse_errors(raw),
-                               "sales": sales.typed_sales(raw)}, data_dir)
-    return stored["sales"]
+    """Typed sales table; unparseable rows go to the quarantine.
+
+    The export is parsed once, into a table with a partition for either kind.
+    """
+    rejected = F.col("_bad_column").isNotNull()
+    parsed = _save(spark, sales.annotate(tables.sales_raw(spark, data_dir)).withColumn("rejected", rejected),
+                   data_dir, "sales", partition_by=["rejected"])
+    return sales.typed_rows(parsed.filter(~F.col("rejected")))
 
 
 # ------------------------------------------------------------------ cleaning
@@ -106,10 +108,10 @@ def dedupe_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- churn
 
-def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored customers table: users with a valid 2023 purchase."""
+def active_customers(spark: SparkSession, data_dir: str, start=churn.START, end=churn.END) -> DataFrame:
+    """Stored customers table: users with a valid purchase in the period."""
     customers = churn.active_customers(tables.users(spark, data_dir),
-                                       tables.order_items(spark, data_dir))
+                                       tables.order_items(spark, data_dir), start, end)
     return _save(spark, customers, data_dir, "customers")
 
 
@@ -117,12 +119,13 @@ CUSTOMER_DIMENSIONS = ["gender", "age_group", "traffic_source"]
 ITEM_DIMENSIONS = ["category", "brand", "product_name", "price_group"]
 
 
-def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_analysis(spark: SparkSession, data_dir: str, start=churn.START, end=churn.END,
+                   as_of=None, days: int = churn.CHURN_DAYS) -> DataFrame:
     """Whole churn job.
 
-    Audits the three inputs, stores the 2023 customers, the buyer labels and
-    the pre-counted labelled items, stores one churn-rate table per dimension
-    and returns them together as ``dimension, value, number_all,
+    Audits the three inputs, stores the customers of the period, the buyer labels and
+    the pre-counted labelled items, stores the churn rates in one partition per
+    dimension and returns them as ``dimension, value, number_all,
     number_churn, churn_perc``.
     """
     items = tables.order_items(spark, data_dir)
@@ -133,32 +136,23 @@ def churn_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      "users": users}),
         "churn_audit_item_duplicates": quality.duplicate_rows(items,
                                                               schemas.ORDER_ITEM_BUSINESS_KEY),
-        "customers": churn.active_customers(users, items),
-        "churn_labels": churn.buyer_labels(items),
+        "customers": churn.active_customers(users, items, start, end),
+        "churn_labels": churn.buyer_labels(items, start, end, as_of, days),
     }, data_dir)
     labels = stored["churn_labels"]
     customers = churn.with_age_group(churn.labelled_customers(users, labels))
     counts = _save(spark, churn.labelled_item_counts(items, products, labels),
                    data_dir, "labelled_item_counts")
-    rate_frames = {f"churn_by_{dim}": churn.churn_rate(customers, dim) for dim in CUSTOMER_DIMENSIONS}
-    rate_frames.update({f"churn_by_{dim}": churn.item_churn_rate(counts, dim)
-                        for dim in ITEM_DIMENSIONS})
-    rates = _save_all(spark, rate_frames, data_dir)
-    dims = CUSTOMER_DIMENSIONS + ITEM_DIMENSIONS
-    frames = [rates[f"churn_by_{dim}"] for dim in dims]
-    out = None
-    for dim, frame in zip(dims, frames):
-        shaped = frame.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"),
-                              "number_all", "number_churn", "churn_perc")
-        out = shaped if out is None else out.unionByName(shaped)
-    return out
+    rates = churn.multi_dimension_rates(customers, CUSTOMER_DIMENSIONS).unionByName(
+        churn.multi_dimension_rates(counts, ITEM_DIMENSIONS, weight="n"))
+    return _save(spark, rates, data_dir, "churn_rates", partition_by=["dimension"])
 
 
 # ------------------------------------------------------------------- cohorts
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, start=cohorts.START, end=cohorts.END) -> DataFrame:
     """Whole cohort job: stores the buyer matrix and the retention table."""
-    activity = cohorts.cohort_activity(tables.order_items(spark, data_dir))
+    activity = cohorts.cohort_activity(tables.order_items(spark, data_dir), start, end)
     matrix = _save(spark, cohorts.cohort_matrix(activity), data_dir, "cohort_matrix")
     return _save(spark, cohorts.cohort_retention(matrix), data_dir, "cohort_retention").orderBy("cohort_date")
 
@@ -167,13 +161,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Whole RFM job: import, clean, score in quintiles, assign segments."""
-    raw = tables.sales_raw(spark, data_dir)
     lookup = rfm.validate_lookup(tables.segment_score(spark, data_dir))
-    stored = _save_all(spark, {"sales_quarantine": sales.parse_errors(raw),
-                               "sales": sales.typed_sales(raw)}, data_dir)
-    clean = _save(spark, sales.clean_sales(stored["sales"]), data_dir, "sales_clean")
+    typed = ingest_sales(spark, data_dir)
+    clean = _save(spark, sales.clean_sales(typed), data_dir, "sales_clean")
     metrics = _save(spark, rfm.rfm_metrics(clean, as_of), data_dir, "rfm_metrics")
-    codes = rfm.rfm_codes(rfm.rfm_scores(metrics, stored=True))
+    codes = rfm.rfm_codes(rfm.rfm_scores(metrics))
     segments = _save(spark, rfm.rfm_segments(codes, lookup), data_dir, "rfm_segments")
     _save(spark, rfm.segment_counts(segments), data_dir, "segment_counts")
     return segments
@@ -181,21 +173,26 @@ def rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 # ------------------------------------------------------- partitioned storage
 
-def write_items_by_month(spark: SparkSession, items: DataFrame, root: str) -> str:
-    """Store items partitioned by purchase month; only the months present are
-    replaced, every other month keeps its newest earlier version."""
-    shaped = items.withColumn("purchase_month", month_label(F.col("created_at")))
-    return store.commit(shaped, root, partition_by=["purchase_month"])
+def write_items_by_month(items: DataFrame, root: str) -> None:
+    """Store items by purchase month; only the months present get a new version."""
+    shaped = items.withColumns({"purchase_month": month_label(F.col("created_at")),
+                                "version": F.lit(time.time_ns())})
+    # a few files per month, however many tasks have read the items
+    store.append(shaped.hint("rebalance", F.col("purchase_month")), root, ["purchase_month", "version"])
 
 
 def read_items_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return store.read_latest_partitions(spark, root, "purchase_month")
+    """The newest version of every month."""
+    stored = spark.read.schema(_BY_MONTH).parquet(root)
+    newest = stored.groupBy(F.col("purchase_month").alias("_month")).agg(F.max("version").alias("_newest"))
+    return stored.join(newest, F.col("purchase_month").eqNullSafe(F.col("_month"))
+                       & (F.col("version") == F.col("_newest")), "left_semi").drop("version")
 
 
 def partitioned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items stored by purchase month; returns ``purchase_month, n_items``."""
     root = table_root(spark, data_dir, "order_item_by_month")
-    write_items_by_month(spark, tables.order_items(spark, data_dir), root)
+    write_items_by_month(tables.order_items(spark, data_dir), root)
     stored = read_items_by_month(spark, root)
     return (stored.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("n_items"))
             .orderBy(F.col("purchase_month").asc_nulls_first()))
@@ -203,49 +200,45 @@ def partitioned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- upserts
 
-SEQUENCE = "_seq"
-
-
-def _log_schema():
-    from pyspark.sql import types as T
-    return T.StructType(list(schemas.ORDER_ITEM.fields) + [T.StructField(SEQUENCE, T.LongType())])
+_FILES = "_file string, _delivered timestamp"
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target_root: str,
-                quarantine_root: str, key: str = "id") -> bool:
-    """Upsert one batch into the keyed target; False if it was applied before.
+def merge_deliveries(items: DataFrame, root: str, key: str = "id") -> DataFrame:
+    """Upsert the files behind ``items`` that were not merged before; returns the target.
 
-    The batch's rows (one per key) are appended to the target log under the
-    next sequence number; NULL keys go to the quarantine under the batch id.
+    A file is known by its path and time of writing. Of rows that share a key,
+    the one delivered last stays, of one delivery the largest. The target is a
+    log that gets one row per key and run and is read as one row per key, so a
+    run repeated after a stop changes nothing.
     """
-    done = store.committed(spark, target_root)
-    if any(k.split("_", 1)[1] == batch_id for k in done):
-        return False
-    keyed, unkeyed = upsert.split_null_keys(batch, key)
-    store.commit(unkeyed, quarantine_root, key=batch_id, skip_if_committed=True)
-    seq = len(done) + 1
-    rows = upsert.one_row_per_key(keyed, key).withColumn(SEQUENCE, F.lit(seq).cast("bigint"))
-    store.commit(rows, target_root, key=f"{seq:08d}_{batch_id}")
-    return True
-
-
-def read_keyed_target(spark: SparkSession, target_root: str, key: str = "id") -> DataFrame:
-    """The current target: the newest logged row of every key."""
-    log = store.read_all(spark, target_root, _log_schema())
-    return upsert.newest_per_key(log, [key], SEQUENCE).select(*schemas.ORDER_ITEM.fieldNames())
+    spark = items.sparkSession
+    delivered = items.select(F.col("_metadata.file_path").alias("_file"),
+                             F.col("_metadata.file_modification_time").alias("_delivered"),
+                             *items.columns)
+    merged = store.read(spark, f"{root}/files", _FILES)
+    new = delivered.join(merged, ["_file", "_delivered"], "left_anti")
+    if not new.isEmpty():
+        keyed, unkeyed = upsert.split_null_keys(new, key)
+        copies = unkeyed.groupBy(*unkeyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        store.append(copies, f"{root}/without_key")
+        store.append(upsert.one_row_per_key(keyed.drop("_file"), key), f"{root}/rows")
+        store.append(new.select("_file", "_delivered").distinct(), f"{root}/files")
+    log = store.read(spark, f"{root}/rows", _with(items.schema, "_delivered timestamp"))
+    return upsert.one_row_per_key(log, key).select(*items.columns)
+
+
+def rows_without_key(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The quarantine of :func:`merge_deliveries`: every row without a key, repeats kept."""
+    stored = store.read(spark, f"{root}/without_key", _with(schema, _FILES).add("_copies", "long"))
+    return stored.distinct().select(
+        *schema.fieldNames(), F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")).drop("_copy")
+
+
+def _with(schema: T.StructType, more: str) -> T.StructType:
+    """The schema after further columns, which one_row_per_key compares first."""
+    return T.StructType(T.StructType.fromDDL(more).fields + schema.fields)
 
 
 def merge_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the order items into a keyed target, one batch per purchase year.
-
-    Rows without a purchase time form the last batch. Returns the target.
-    """
-    items = tables.order_items(spark, data_dir)
-    target_root = table_root(spark, data_dir, "order_item_keyed")
-    quarantine_root = table_root(spark, data_dir, "order_item_null_id")
-    years = [r["y"] for r in items.select(F.year("created_at").alias("y")).distinct()
-             .orderBy(F.col("y").asc_nulls_last()).collect()]
-    for year in years:
-        cond = F.year("created_at").isNull() if year is None else F.year("created_at") == F.lit(year)
-        apply_batch(spark, items.filter(cond), f"year-{year}", target_root, quarantine_root)
-    return read_keyed_target(spark, target_root)
+    """Upsert newly delivered order item files into a target keyed by item id."""
+    return merge_deliveries(tables.order_items(spark, data_dir), table_root(spark, data_dir, "order_item_keyed"))

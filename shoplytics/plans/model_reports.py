@@ -25,7 +25,7 @@ def rfm_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn probability of every 2023 buyer from a logistic regression.
+    """Churn probability of every 2023 buyer from a logistic regression over what was known 90 days before.
 
     The feature table is stored first so training iterations read it instead
     of recomputing the joins.

@@ -54,10 +54,8 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean recency, frequency, monetary value per segment."""
-    metrics = _metrics(spark, data_dir)
-    codes = rfm.rfm_codes(rfm.rfm_scores(metrics))
-    segments = rfm.rfm_segments(codes, tables.segment_score(spark, data_dir))
-    return rfm.segment_profile(metrics, segments)
+    scored = rfm.rfm_scores(_metrics(spark, data_dir), keep_metrics=True)
+    return rfm.segment_profile(scored, tables.segment_score(spark, data_dir))
 
 
 def unmatched_rfm_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,4 +17,6 @@ def all_statements() -> dict[str, str]:
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    # the job that stores the rates and the report that doesn't return the same rows
+    out["churn_dimension_rates"] = out["churn_analysis"]
     return out

@@ -4,8 +4,7 @@ Stored tables live under ``<spark.checkpoint.dir>/shoplytics/<layout>/<dataset>/
 where ``<dataset>`` is derived from the input folder, so jobs over different
 inputs never share a table, and ``<layout>`` names the version of the
 on-disk layout (table logs, streaming state), so a release that changes a
-layout never resumes from state written in the old one. Writes go through the versioned store: a rerun
-commits a newer version and readers always see the newest committed one.
+layout never resumes from state written in the old one.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import SparkSession
 from shoplytics.session import shared_dir
 
 
-LAYOUT = "layout-2"
+LAYOUT = "layout-3"
 
 
 def dataset_tag(data_dir: str) -> str:

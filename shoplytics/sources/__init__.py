@@ -1 +1 @@
-"""Schemas, readers and the versioned table store."""
+"""Schemas, readers and stored tables."""

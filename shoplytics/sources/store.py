@@ -1,22 +1,9 @@
-"""Versioned tables on a shared file system.
+"""Tables that jobs store, written and read by Spark's own Parquet source.
 
-Stored tables are never rewritten in place and nothing is deleted. Each write
-goes to a fresh attempt folder under ``<root>/data/`` and becomes visible only
-when a small commit marker ``<root>/_commits/<key>`` naming that folder is
-created after Spark's job commit succeeded. Readers see committed writes only,
-so a job stopped half-way leaves nothing visible and a rerun simply commits a
-newer version: "rerun after a stop replaces partial output" without deletes.
-
-Keys sort in commit order. Three reading modes cover the jobs:
-
-* :func:`read_latest` -- the newest committed version (whole-table rewrites);
-* :func:`read_all` -- the union of every committed write (append logs, such as
-  per-batch streaming output; a batch key is committed at most once);
-* :func:`read_latest_partitions` -- for partitioned tables, each partition
-  value from the newest write that contained it.
-
-The folder layout and markers go through the Hadoop FileSystem API of the
-session, so the same code works on HDFS, object stores and local disks.
+Nothing is overwritten or deleted. A whole table gets a folder of its own for
+each run, named by the time, so the newest folder with a `_SUCCESS` file holds
+the current table; how long older ones are kept is up to the cluster. Tables
+that grow are appended to, and read so that rows written twice count once.
 """
 
 from __future__ import annotations
@@ -24,128 +11,36 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath, jvm
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _jvm_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath, _ = _jvm_fs(spark, path)
-    out = fs.create(jpath, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath, jvm = _jvm_fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line or ""
-    finally:
-        stream.close()
+def save(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """The rows of ``df``, written to a new folder below ``root`` and read back."""
+    path = f"{root}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath, _ = _jvm_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
+def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    df.write.mode("append").parquet(path, partitionBy=partition_by)
 
 
-def new_version_key() -> str:
-    """A key that sorts after every key made earlier (UTC time, then a nonce)."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}"
+def read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows appended to ``path`` so far; the table is created if it isn't there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
-def committed(spark: SparkSession, root: str) -> dict[str, str]:
-    """Map of committed key to its data folder, in key order."""
-    root = root.rstrip("/")
-    out = {}
-    for name in _list_names(spark, f"{root}/_commits"):
-        if name.startswith(".") or name.startswith("_"):
-            continue
-        out[name] = f"{root}/data/{_read_text(spark, f'{root}/_commits/{name}')}"
-    return out
+def materialise(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the cluster's checkpoint folder.
 
-
-def is_committed(spark: SparkSession, root: str, key: str) -> bool:
-    return _exists(spark, f"{root.rstrip('/')}/_commits/{key}")
-
-
-def commit(df: DataFrame, root: str, key: str | None = None,
-           partition_by: list[str] | None = None, skip_if_committed: bool = False) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``.
-
-    With ``skip_if_committed`` a key that is already committed is left as it
-    is, which makes replays of the same batch idempotent.
+    Plans that use them several times, or that must see the same rows each time,
+    start from there, also after an executor is lost. A join with them can be
+    split where a key is hot, which an aggregate below the join would prevent.
     """
-    spark = df.sparkSession
-    root = root.rstrip("/")
-    key = key or new_version_key()
-    if skip_if_committed and is_committed(spark, root, key):
-        return key
-    folder = f"{key}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/data/{folder}")
-    _write_text(spark, f"{root}/_commits/{key}", folder)
-    return key
-
-
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """The newest committed version of a table."""
-    versions = committed(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(versions[max(versions)])
-
-
-def read_all(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The union of every committed write (an append log); empty if none."""
-    folders = list(committed(spark, root).values())
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def read_latest_partitions(spark: SparkSession, root: str, partition_column: str,
-                           schema=None) -> DataFrame:
-    """Each partition value taken from the newest committed write holding it."""
-    newest: dict[str, tuple[str, str]] = {}
-    for key, folder in committed(spark, root).items():
-        for name in _list_names(spark, folder):
-            if name.startswith(f"{partition_column}="):
-                newest[name] = (key, folder)
-    if not newest:
-        raise FileNotFoundError(f"no committed partition under {root}")
-    by_folder: dict[str, list[str]] = {}
-    for name, (_, folder) in newest.items():
-        by_folder.setdefault(folder, []).append(f"{folder}/{name}")
-    frames = []
-    for folder, paths in sorted(by_folder.items()):
-        reader = spark.read.option("basePath", folder)
-        if schema is not None:
-            reader = reader.schema(schema)
-        frames.append(reader.parquet(*sorted(paths)))
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

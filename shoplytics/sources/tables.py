@@ -1,12 +1,13 @@
 """Readers for the input tables.
 
 Every reader applies the declared schema instead of inferring one, so a file
-whose columns cannot be read as the declared types fails the job instead of
-silently producing NULLs or different types.
+with missing columns or other types fails the job instead of silently producing
+NULLs. A table is a Parquet file or folder, or else a CSV export of that name.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.sources import schemas
@@ -17,13 +18,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a Parquet table under a declared schema (no inference)."""
+    """Read a Parquet table that has the declared columns and types; others are ignored."""
+    found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema}
+    wrong = [f"{f.name} is {found.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+             for f in schema if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"{path}: {'; '.join(wrong)}")
     return spark.read.schema(schema).parquet(path)
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables (order_item, products, users, ...) of a folder."""
-    return read_table(spark, table_path(data_dir, name), schemas.TABLE_SCHEMAS[name])
+    schema = schemas.TABLE_SCHEMAS[name]
+    try:
+        return read_table(spark, table_path(data_dir, name), schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return read_csv_typed(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema)
 
 
 def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +64,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True)
     Doubled quotes inside quoted fields are unescaped and a quoted empty
     string stays an empty string: only unquoted empty fields become NULL (the
     parser reports those as the NUL marker below, which is mapped to NULL).
-    FAILFAST makes a value that does not fit its declared type fail the job.
+    FAILFAST makes a value that does not fit its declared type fail the job, and
+    so does a header that names other columns.
     """
     return (spark.read.schema(schema)
             .option("header", header)
+            .option("enforceSchema", False)
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("nullValue", "\u0000")

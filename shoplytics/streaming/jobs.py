@@ -4,13 +4,13 @@ Each ``run_*`` function takes the input path (a Parquet file or a folder of
 files that keeps receiving new files), a shared output root, and optional
 ``max_files_per_trigger``; it processes everything available (trigger
 ``availableNow``) and returns the result view. Restarting with the same root
-resumes from the checkpoint: files already processed are not read again and
-batches already committed are not written again.
+resumes from the checkpoint: files already processed are not read again, and a
+batch that was being written is written again without its rows counting twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.expressions import (
@@ -19,7 +19,7 @@ from shoplytics.functions.expressions import (
 from shoplytics.operators import churn, cohorts, sales
 from shoplytics.sources import schemas, store
 from shoplytics.streaming.runtime import (
-    BATCH, batch_sink, file_stream, newest_per_key, run, use_rocksdb,
+    BATCH, append_to, file_stream, newest_per_key, run, update_state, use_rocksdb,
 )
 
 
@@ -40,15 +40,8 @@ def dedup_order_items(spark: SparkSession, source: str, root: str,
     use_rocksdb(spark)
     checkpoint, sink = _roots(root, "dedup_order_items")
     stream = file_stream(spark, source, schemas.ORDER_ITEM, max_files_per_trigger)
-    writer = (stream.dropDuplicates().writeStream.outputMode("append")
-              .foreachBatch(batch_sink(sink)))
-    run(writer, checkpoint)
-    return store.read_all(spark, sink, _with_batch(schemas.ORDER_ITEM)).drop(BATCH)
-
-
-def _with_batch(schema):
-    from pyspark.sql import types as T
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    run(append_to(stream.dropDuplicates(), sink), checkpoint)
+    return spark.read.schema(schemas.ORDER_ITEM).parquet(sink)
 
 
 # ------------------------------------------------------------ last purchase
@@ -61,29 +54,17 @@ def last_purchase(spark: SparkSession, source: str, root: str, start=churn.START
     stream = file_stream(spark, source, schemas.ORDER_ITEM, max_files_per_trigger)
     latest = (stream.filter(valid_purchase(start, end))
               .groupBy("user_id").agg(F.max("created_at").alias("latest_date")))
-    writer = latest.writeStream.outputMode("update").foreachBatch(batch_sink(sink))
-    run(writer, checkpoint)
-    from pyspark.sql import types as T
-    schema = T.StructType([T.StructField("user_id", T.LongType()),
-                           T.StructField("latest_date", T.TimestampNTZType()),
-                           T.StructField(BATCH, T.LongType())])
-    current = newest_per_key(store.read_all(spark, sink, schema), ["user_id"])
+    run(update_state(latest, sink), checkpoint)
+    schema = f"user_id long, latest_date timestamp_ntz, {BATCH} long"
+    current = newest_per_key(store.read(spark, sink, schema), ["user_id"])
     as_of_ts = ts_literal(as_of if as_of is not None else end)
     return current.withColumn("days_idle", whole_days(F.col("latest_date"), as_of_ts))
 
 
 # ---------------------------------------------------------- cohort activity
 
-def _month_state_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("user_id", T.LongType()),
-        T.StructField("month", T.TimestampNTZType()),
-        T.StructField("first_in_month", T.TimestampNTZType()),
-        T.StructField("revenue", T.DecimalType(28, 4)),
-        T.StructField("n_in_window", T.LongType()),
-        T.StructField(BATCH, T.LongType()),
-    ])
+_MONTHS = ("user_id long, month timestamp_ntz, first_in_month timestamp_ntz, revenue decimal(28,4), "
+           f"n_in_window long, {BATCH} long")
 
 
 def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.START,
@@ -92,13 +73,12 @@ def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.S
     """Cohort cells kept current as items (late ones included) arrive.
 
     The state is one row per (user, calendar month): first purchase time,
-    in-window revenue and item count. After each batch the changed state rows
-    are committed and the cells are recomputed from the merged state, so a
-    late row that moves a user's first purchase revises every affected cell.
+    in-window revenue and item count. Each batch adds the state rows it has
+    changed. The cells are computed from the newest ones when all input is
+    read, so a late row that moves a first purchase revises all its cells.
     """
     use_rocksdb(spark)
     checkpoint, state_sink = _roots(root, "cohort_user_months")
-    cells_root = f"{root.rstrip('/')}/cohort_activity/cells"
     stream = file_stream(spark, source, schemas.ORDER_ITEM, max_files_per_trigger)
     in_window = F.col("created_at").between(ts_literal(start), ts_literal(end))
     months = (stream.filter(not_excluded("status"))
@@ -107,82 +87,47 @@ def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.S
                    F.sum(F.when(in_window, F.col("sale_price"))).cast("decimal(28,4)").alias("revenue"),
                    F.count_if(in_window).alias("n_in_window")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch_sink(state_sink)(batch, batch_id)
-        cells = _cells_from_state(spark, state_sink, start, end, periods)
-        store.commit(cells, cells_root, key=f"{batch_id:012d}", skip_if_committed=True)
-
-    writer = months.writeStream.outputMode("update").foreachBatch(write)
-    run(writer, checkpoint)
-    if not store.committed(spark, cells_root):
-        return _cells_from_state(spark, state_sink, start, end, periods)
-    return store.read_latest(spark, cells_root)
-
-
-def _cells_from_state(spark, state_sink, start, end, periods) -> DataFrame:
-    from pyspark.sql import Window
-    state = newest_per_key(store.read_all(spark, state_sink, _month_state_schema()),
-                           ["user_id", "month"])
+    run(update_state(months, state_sink), checkpoint)
+    state = newest_per_key(store.read(spark, state_sink, _MONTHS), ["user_id", "month"])
     state = state.withColumn("first_date", F.min("first_in_month").over(Window.partitionBy("user_id")))
     return cohorts.cohort_cells(state, start, end, periods)
 
 
 # ------------------------------------------------------------- sales ingest
 
-def _typed_schema():
-    return schemas.SALES
+_ERRORS = "ordernumber_text string, customername string, column string, raw_value string"
 
 
-def _errors_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(c, T.StringType()) for c in
-                         ["ordernumber_text", "customername", "column", "raw_value"]])
+def _start_quarantine(stream: DataFrame, root: str, name: str):
+    checkpoint, quarantine = _roots(root, name)
+    return run(append_to(sales.parse_errors(stream), quarantine), checkpoint, until_done=False)
 
 
 def sales_ingest(spark: SparkSession, source: str, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Retype the sales export as files arrive; bad rows go to quarantine.
 
-    Both outputs of a batch are committed under the batch id, so a batch
-    replayed after a failure adds nothing twice.
+    The two outputs are streams of their own that run side by side, so each
+    keeps its place in the input.
     """
     checkpoint, typed_sink = _roots(root, "sales_ingest")
-    quarantine = f"{root.rstrip('/')}/sales_ingest/quarantine"
     stream = file_stream(spark, source, schemas.SALES_RAW, max_files_per_trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.commit(sales.parse_errors(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                         quarantine, key=f"{batch_id:012d}", skip_if_committed=True)
-            store.commit(sales.typed_sales(batch).withColumn(BATCH, F.lit(batch_id).cast("bigint")),
-                         typed_sink, key=f"{batch_id:012d}", skip_if_committed=True)
-        finally:
-            batch.unpersist()
-
-    run(stream.writeStream.foreachBatch(write), checkpoint)
-    return store.read_all(spark, typed_sink, _with_batch(_typed_schema())).drop(BATCH)
+    quarantine_query = _start_quarantine(stream, root, "sales_quarantine")
+    run(append_to(sales.typed_sales(stream), typed_sink), checkpoint)
+    quarantine_query.awaitTermination()
+    return spark.read.schema(schemas.SALES).parquet(typed_sink)
 
 
 def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined rows written by :func:`sales_ingest`."""
-    quarantine = f"{root.rstrip('/')}/sales_ingest/quarantine"
-    return store.read_all(spark, quarantine, _with_batch(_errors_schema())).drop(BATCH)
+    return spark.read.schema(_ERRORS).parquet(_roots(root, "sales_quarantine")[1])
 
 
 # -------------------------------------------------------------- RFM metrics
 
-def _rfm_state_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("customername", T.StringType()),
-        T.StructField("quantityordered", schemas.MONEY),
-        T.StructField("complete", T.BooleanType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("last_date", T.DateType()),
-        T.StructField("sales_sum", T.DecimalType(28, 4)),
-        T.StructField(BATCH, T.LongType()),
-    ])
+_TOTALS = ("customername string, quantityordered decimal(18,4), complete boolean, n long, last_date date, "
+           f"sales_sum decimal(28,4), {BATCH} long")
 
 
 def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: float = 1.5,
@@ -198,28 +143,18 @@ def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: floa
     """
     use_rocksdb(spark)
     checkpoint, state_sink = _roots(root, "rfm_state")
-    quarantine_checkpoint, quarantine = _roots(root, "rfm_quarantine")
     stream = file_stream(spark, source, schemas.SALES_RAW, max_files_per_trigger)
-    annotated = sales.annotate(stream)
-    errors = (annotated.filter(F.col("_bad_column").isNotNull())
-              .select(F.col("_raw_ordernumber").alias("ordernumber_text"),
-                      F.col("_raw_customername").alias("customername"),
-                      F.col("_bad_column").alias("column"), F.col("_bad_value").alias("raw_value")))
-    quarantine_query = run(errors.writeStream.foreachBatch(batch_sink(quarantine)),
-                           quarantine_checkpoint, until_done=False)
-    typed = annotated.filter(F.col("_bad_column").isNull())
+    quarantine_query = _start_quarantine(stream, root, "rfm_quarantine")
+    typed = sales.typed_sales(stream)
     complete = F.lit(True)
     for c in schemas.SALES_REQUIRED:
         complete = complete & F.col(c).isNotNull()
     state = (typed.groupBy("customername", "quantityordered", complete.alias("complete"))
              .agg(F.count(F.lit(1)).alias("n"), F.max("orderdate").alias("last_date"),
                   F.sum("sales").cast("decimal(28,4)").alias("sales_sum")))
-    state_query = run(state.writeStream.outputMode("update").foreachBatch(batch_sink(state_sink)),
-                      checkpoint, until_done=False)
-    # both queries read the same files side by side; wait for both
+    run(update_state(state, state_sink), checkpoint)
     quarantine_query.awaitTermination()
-    state_query.awaitTermination()
-    current = newest_per_key(store.read_all(spark, state_sink, _rfm_state_schema()),
+    current = newest_per_key(store.read(spark, state_sink, _TOTALS),
                              ["customername", "quantityordered", "complete"])
     return metrics_from_state(current, as_of, k)
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import upsert
-from shoplytics.sources import store
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "_batch"
@@ -18,7 +17,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
     The source watches folders; a single file is given as a one-name glob
     (``folder/{name}``), which also keeps matching only that file.
     """
-    fs, jpath, _ = store._jvm_fs(spark, path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         parent = path.rstrip("/").rsplit("/", 1)
         return f"{parent[0]}/{{{parent[1]}}}"
@@ -33,13 +33,21 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(stream_path(spark, path))
 
 
-def batch_sink(root: str, transform=None):
-    """A ``foreachBatch`` function committing each batch once under ``root``."""
+def append_to(stream: DataFrame, sink: str):
+    """A writer to Spark's file sink, whose log makes every row appear once."""
+    return stream.writeStream.outputMode("append").format("parquet").option("path", sink)
+
+
+def update_state(stream: DataFrame, sink: str):
+    """A writer that appends each batch's changed aggregates with the batch number.
+
+    A batch repeated after a stop adds the same rows again; :func:`newest_per_key`
+    reads them as one.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch, batch_id) if transform else batch
-        store.commit(rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")), root,
-                     key=f"{batch_id:012d}", skip_if_committed=True)
-    return write
+        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+
+    return stream.writeStream.outputMode("update").foreachBatch(write)
 
 
 def run(writer, checkpoint: str, until_done: bool = True):

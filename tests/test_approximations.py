@@ -75,38 +75,3 @@ def test_approx_churn_by_brand_bounds(spark, sf001, odd_dir):
                 assert abs(a_all - n_all) <= 0.02 * n_all
                 assert abs(a_churn - n_churn) <= 0.02 * n_churn
                 assert abs(a_perc - perc) <= 0.02
-
-
-def test_single_scan_rate_on_built_rows(spark):
-    from datetime import datetime
-    from shoplytics.operators import churn
-    ts = datetime
-    items = spark.createDataFrame(
-        [  # user 1: last valid purchase in March -> churn
-            (1, 10, "Complete", ts(2023, 3, 1)),
-            (1, 10, "Complete", ts(2023, 3, 1)),      # repeated row counts twice
-            (1, 11, "Cancelled", ts(2023, 12, 30)),   # not a valid purchase
-            (1, 99, "Complete", ts(2023, 2, 1)),      # product without a row
-            # user 2: its latest valid purchase is on a NULL-brand product
-            (2, 10, "Complete", ts(2023, 1, 5)),
-            (2, 12, "Shipped", ts(2023, 12, 1)),
-            # user 3: no valid purchase, so no label and no counted items
-            (3, 10, None, ts(2023, 6, 1)),
-            (3, 11, "Complete", ts(2024, 1, 2)),
-            # NULL user never matches a label
-            (None, 10, "Complete", ts(2023, 5, 5)),
-        ],
-        "user_id long, product_id long, status string, created_at timestamp_ntz")
-    products = spark.createDataFrame(
-        [(10, "A"), (11, "B"), (11, "B"), (12, None)],  # product 11 listed twice
-        "id long, brand string")
-    got = {r["brand"]: (r["number_all"], r["number_churn"], r["churn_perc"])
-           for r in churn.single_scan_item_rate(items, products, "brand").collect()}
-    labels = churn.buyer_labels(items)
-    counts = churn.labelled_item_counts(
-        items.withColumn("id", F.lit(0)).withColumn("sale_price", F.lit(1.0)),
-        products.withColumn("category", F.lit("c")).withColumn("name", F.lit("p"))
-        .withColumn("department", F.lit("d")), labels)
-    want = {r["brand"]: (r["number_all"], r["number_churn"], r["churn_perc"])
-            for r in churn.item_churn_rate(counts, "brand").collect()}
-    assert got == want == {"A": (3, 2, 0.67), "B": (2, 2, 1.0)}

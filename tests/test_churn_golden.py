@@ -116,7 +116,7 @@ def test_repeat_purchase_intervals_across_ranges(spark):
     items = spark.createDataFrame(
         rows, "user_id long, order_id long, status string, created_at timestamp_ntz")
     got = {r["user_id"]: (r["orders"], r["median_gap_days"])
-           for r in churn.repeat_purchase_intervals(items, rows_per_bucket=3).collect()}
+           for r in churn.repeat_purchase_intervals(items).collect()}
     orders = (churn.valid_purchases(items).filter(F.col("user_id").isNotNull())
               .groupBy("user_id", "order_id").agg(F.min("created_at").alias("t")))
     w = Window.partitionBy("user_id").orderBy("t", F.col("order_id").asc_nulls_first())

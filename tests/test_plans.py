@@ -1,6 +1,9 @@
-"""Plan shape: built-in expressions only, scans pruned, no shuffles that skew."""
+"""Plan shape: built-in expressions only, scans pruned, hot keys split."""
+
+import pytest
 
 from shoplytics.cli import REPORTS
+from shoplytics.sources import tables
 
 
 def plan_of(df) -> str:
@@ -17,11 +20,31 @@ def test_no_python_udfs_in_relational_reports(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_item_reports_never_join_item_rows(spark, sf001):
-    plan = plan_of(REPORTS["churn_by_brand"](spark, sf001))
-    # items are aggregated before the joins with labels and products
-    first_join = min(i for i in (plan.find("SortMergeJoin"), plan.find("BroadcastHashJoin")) if i >= 0)
-    assert "HashAggregate" in plan[first_join:]
+#: Settings under which a join splits even the small partitions of a test.
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("name", ["labelled_items", "churn_by_brand", "churn_by_distribution_center", "orphan_order_items"])
+def test_items_of_a_hot_buyer_are_split(spark, sf001, tmp_path, name):
+    for table in ("order_item", "products", "users"):
+        tables.read_named(spark, sf001, table).repartition(8).write.parquet(f"{tmp_path}/{table}.parquet")
+    before = {k: spark.conf.get(k, None) for k in EAGER_TO_SPLIT}
+    for k, v in (EAGER_TO_SPLIT | {"spark.sql.files.openCostInBytes": "1g"}).items():
+        spark.conf.set(k, v)
+    try:
+        df = REPORTS[name](spark, str(tmp_path))
+        df.collect()
+        assert "skew=true" in plan_of(df)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):

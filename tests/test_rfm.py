@@ -27,7 +27,7 @@ def test_distributed_tiles_equal_ntile(spark, n):
     rng = random.Random(n)
     rows = [(f"c{i:04d}", rng.randint(0, 5)) for i in range(n)]
     df = spark.createDataFrame(rows, "name string, v int").repartition(5)
-    ours = ranking.exact_ntile(df, [("v", True), ("name", False)], 5, "tile", rows_per_bucket=10)
+    ours = ranking.exact_ntile(df, [("v", True), ("name", False)], 5, "tile")
     ref = df.withColumn("ref", F.ntile(5).over(Window.orderBy(F.col("v").desc(), "name")))
     joined = ours.join(ref, ["name", "v"])
     assert joined.count() == n
@@ -36,16 +36,24 @@ def test_distributed_tiles_equal_ntile(spark, n):
 
 def test_tile_sizes_differ_by_at_most_one(spark):
     df = spark.createDataFrame([(f"c{i}", i % 3) for i in range(23)], "name string, v int")
-    sizes = [r["count"] for r in ranking.exact_ntile(df, [("v", False), ("name", False)], 5, "t",
-                                                     rows_per_bucket=4).groupBy("t").count().collect()]
+    tiles = ranking.exact_ntile(df, [("v", False), ("name", False)], 5, "t")
+    sizes = [r["count"] for r in tiles.groupBy("t").count().collect()]
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == 23
 
 
-def test_no_single_partition_window_over_customers(spark):
-    df = spark.createDataFrame([(f"c{i}", i) for i in range(50)], "name string, v int")
-    plan = ranking.exact_ntile(df, [("v", False), ("name", False)], 5, "t",
-                               rows_per_bucket=10)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+def test_positions_of_a_million_rows_with_other_columns(spark):
+    """Every position once, also where Spark does not share a shuffle between its uses."""
+    rows = spark.range(1_000_000).select("id", (F.xxhash64("id") % 1000).alias("v"), F.rand(1).alias("other"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = ranking.global_positions(rows, [("v", False), ("id", False)], "at", "all")
+        assert got.columns == ["id", "v", "other", "at", "all"]
+        one = got.agg(F.count_distinct("at"), F.min("at"), F.max("at"), F.max("all")).first()
+        assert tuple(one) == (1_000_000, 0, 999_999, 1_000_000)
+        step = got.select("v", (F.col("at") + 1).alias("at")).alias("a").join(got.select("v", "at").alias("b"), "at")
+        assert step.filter("a.v > b.v").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_segments_lookup_and_counts(spark):
@@ -67,6 +75,10 @@ def test_lookup_validation(spark):
     bad = spark.createDataFrame([("a", "111"), ("b", "111"), ("c", "61x")], "segment string, scores string")
     with pytest.raises(ValueError, match="111"):
         rfm.validate_lookup(bad)
+    many = spark.createDataFrame([("a", f"{i}") for i in range(600, 630)] + [("a", "111\n")], "segment string, scores string")
+    with pytest.raises(ValueError) as error:
+        rfm.validate_lookup(many)
+    assert all(str(i) in str(error.value) for i in range(600, 630)) and "111" in str(error.value)
     assert rfm.missing_codes(bad).count() == 124
 
 
@@ -75,7 +87,7 @@ def test_approx_scores_properties(spark):
     rows = [(f"c{i:05d}", rng.randint(0, 400), rng.randint(1, 30), round(rng.uniform(10, 9000), 2))
             for i in range(3000)]
     metrics = spark.createDataFrame(rows, "customername string, r int, f long, m double")
-    exact = rfm.rfm_scores(metrics, rows_per_bucket=500)
+    exact = rfm.rfm_scores(metrics)
     approx = rfm.approx_rfm_scores(metrics, sample_rows=1500)
     joined = exact.alias("e").join(approx.alias("a"), "customername")
     for s in ["r_score", "f_score", "m_score"]:

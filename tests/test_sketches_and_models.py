@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.operators import churn, models, rfm, sales, sketches
@@ -39,6 +40,24 @@ def test_churn_model_beats_chance_on_held_out_buyers(spark, sf001):
     assert scores.filter(~F.col("churn_probability").between(0, 1)).count() == 0
 
 
+def test_features_do_not_see_the_last_90_days(spark, sf001):
+    items, users = tables.order_items(spark, sf001), tables.users(spark, sf001)
+    labels = churn.buyer_labels(items).cache()
+    cutoff = F.lit("2023-10-02 00:00:00").cast("timestamp_ntz")
+    late = F.col("created_at") > cutoff
+    changed = (items.filter(~late | (F.col("id") % 2 == 0) | F.col("created_at").isNull())
+               .withColumn("sale_price", F.when(late, F.col("sale_price") * 0).otherwise(F.col("sale_price")).cast("decimal(18,4)"))
+               .withColumn("status", F.when(F.col("returned_at") > cutoff, "Complete").otherwise(F.col("status"))))
+    first, second = (models.buyer_features(i, users, labels) for i in (items, changed))
+    assert first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+
+
+def test_clusters_need_every_metric(spark):
+    rows = [("a", 1, 2, 3.0), ("b", 2, 3, None), ("c", 5, 1, 2.0)]
+    with pytest.raises(Exception):
+        models.rfm_clusters(spark.createDataFrame(rows, "customername string, r int, f long, m double"), k=2).collect()
+
+
 def test_rfm_clusters_cover_every_customer(spark, sf001):
     clean = sales.clean_sales(sales.typed_sales(tables.sales_raw(spark, sf001)))
     metrics = rfm.rfm_metrics(clean, as_of="2025-01-01").cache()

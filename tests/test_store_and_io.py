@@ -1,11 +1,12 @@
-"""Versioned store, CSV import and the stored jobs' round trips."""
+"""Stored tables, CSV import and the stored jobs' round trips."""
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators import upsert
+from shoplytics.operators import sales, upsert
 from shoplytics.plans import jobs
 from shoplytics.sources import schemas, store, tables
 from tests.fixtures import items_g1
@@ -15,55 +16,67 @@ def scratch():
     return tempfile.mkdtemp(prefix="shoplytics-store-")
 
 
-def test_commit_and_read_latest(spark):
+def test_each_run_has_its_own_folder(spark):
     root = scratch() + "/t"
-    store.commit(spark.range(3), root)
-    store.commit(spark.range(5), root)
-    assert store.read_latest(spark, root).count() == 5
-    assert len(store.committed(spark, root)) == 2
+    first = store.save(spark.range(3), root)
+    second = store.save(spark.range(5).withColumn("kind", F.col("id") % 2), root, ["kind"])
+    assert (first.count(), second.count()) == (3, 5)
+    assert second.columns == ["id", "kind"]
 
 
-def test_uncommitted_write_is_invisible(spark):
-    root = scratch() + "/t"
-    store.commit(spark.range(2), root)
-    # a stopped run leaves a data folder without a commit marker
-    spark.range(100).write.parquet(f"{root}/data/99999999T999999999999999-abandoned")
-    assert store.read_latest(spark, root).count() == 2
-
-
-def test_batches_commit_once(spark):
-    root = scratch() + "/log"
-    store.commit(spark.range(2), root, key="000001", skip_if_committed=True)
-    store.commit(spark.range(7), root, key="000001", skip_if_committed=True)
-    store.commit(spark.range(3), root, key="000002", skip_if_committed=True)
-    assert store.read_all(spark, root, "id long").count() == 5
-
-
-def test_partitions_replace_only_their_months(spark):
+def test_months_replace_only_themselves(spark):
     root = scratch() + "/items"
-    items = items_g1(spark)
-    jobs.write_items_by_month(spark, items, root)
+    items = items_g1(spark).union(items_g1(spark).limit(1).withColumn("created_at", F.lit(None).cast("timestamp_ntz")))
+    jobs.write_items_by_month(items, root)
     october = items.filter(F.month("created_at") == 10).limit(1)
-    jobs.write_items_by_month(spark, october, root)
+    jobs.write_items_by_month(october, root)
     stored = jobs.read_items_by_month(spark, root)
     months = {r["purchase_month"]: r["count"] for r in stored.groupBy("purchase_month").count().collect()}
-    assert months["2023-10"] == 1
+    assert months["2023-10"] == 1 and months[None] == 1
     assert months["2023-01"] == 1 and months["2023-12"] == 2
     assert sum(months.values()) == items.count() - 1
 
 
-def test_upsert_batches_and_replay(spark):
-    target, quarantine = scratch() + "/target", scratch() + "/quarantine"
+def test_deliveries_are_merged_once(spark):
+    base = scratch()
+    folder, root = f"{base}/order_item.parquet", f"{base}/target"
     items = items_g1(spark)
-    first = items.filter("id <= 5").union(items.filter("id = 1").withColumn("id", F.lit(None).cast("long")))
-    assert jobs.apply_batch(spark, first, "b1", target, quarantine)
+    unkeyed = items.filter("id = 1").withColumn("id", F.lit(None).cast("long"))
+    items.filter("id <= 5").union(unkeyed).union(unkeyed).coalesce(1).write.parquet(folder)
+    assert jobs.merge_deliveries(tables.order_items(spark, base), root).count() == 5
+    # another delivery of the same year, with a changed row
     changed = items.filter("id in (5, 6)").withColumn("status", F.lit("Shipped"))
-    assert jobs.apply_batch(spark, changed, "b2", target, quarantine)
-    assert not jobs.apply_batch(spark, first, "b1", target, quarantine)
-    result = jobs.read_keyed_target(spark, target)
-    assert result.count() == 6
-    assert {r["id"]: r["status"] for r in result.collect()}[5] == "Shipped"
-    assert store.read_all(spark, quarantine, schemas.ORDER_ITEM).count() == 1
+    changed.coalesce(1).write.mode("append").parquet(folder)
+    for _ in range(2):
+        rows = {r["id"]: r["status"] for r in jobs.merge_deliveries(tables.order_items(spark, base), root).collect()}
+        assert set(rows) == {1, 2, 3, 4, 5, 6} and rows[5] == "Shipped"
+    # a run that stopped before it noted its files: all are merged again, from an empty list
+    os.rename(f"{root}/files", f"{root}/lost")
+    assert {r["id"]: r["status"] for r in jobs.merge_deliveries(tables.order_items(spark, base), root).collect()} == rows
+    assert jobs.rows_without_key(spark, root, schemas.ORDER_ITEM).count() == 2
+
+
+@pytest.mark.parametrize("change", [lambda df: df.withColumnRenamed("user_id", "buyer"),
+                                    lambda df: df.withColumn("user_id", F.col("user_id").cast("string"))])
+def test_wrong_columns_fail(spark, change):
+    folder = scratch()
+    change(items_g1(spark)).write.parquet(f"{folder}/order_item.parquet")
+    with pytest.raises(ValueError, match="user_id"):
+        jobs.ingest_order_items(spark, folder)
+
+
+def test_jobs_read_csv_exports(spark, sf001):
+    folder = scratch()
+    raw = tables.sales_raw(spark, sf001).limit(500).cache()
+    raw.write.csv(f"{folder}/sales_raw.csv", header=True, escape='"', emptyValue='""',
+                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    expected = sales.typed_sales(raw)
+    got = jobs.ingest_sales(spark, folder)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    other = scratch()
+    raw.withColumnRenamed("status", "state_of_order").write.csv(f"{other}/sales_raw.csv", header=True)
+    with pytest.raises(Exception, match="(?i)header"):
+        jobs.ingest_sales(spark, other)
 
 
 def test_one_row_per_key_is_deterministic(spark):

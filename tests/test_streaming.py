@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.operators import churn, cohorts, quality, rfm, sales
@@ -45,6 +46,28 @@ def test_last_purchase_over_batches_and_restart(spark, sf001):
     assert normalise(spark_rows(partial)) == expected
 
 
+@pytest.mark.parametrize("run,table", [(jobs.last_purchase, "order_item"), (jobs.cohort_activity, "order_item"),
+                                       (jobs.dedup_order_items, "order_item"), (jobs.sales_ingest, "sales_raw")])
+def test_files_that_come_later_and_a_stop_before_the_commit(spark, sf001, run, table):
+    df, src, out = staged(spark, sf001, table, parts=3)
+    later = os.path.join(os.path.dirname(src), "later")
+    os.makedirs(later)
+    files = sorted(os.listdir(src))
+    os.rename(os.path.join(src, files[-1]), os.path.join(later, files[-1]))
+    run(spark, src, out, max_files_per_trigger=1)
+    # the last batch was written, but Spark stopped before it noted that
+    for folder, _, names in list(os.walk(out)):
+        if os.path.basename(folder) == "commits":
+            last = max(int(n) for n in names if n.isdigit())
+            for name in (f"{last}", f".{last}.crc"):
+                os.rename(os.path.join(folder, name), os.path.join(later, f"commit-{len(os.listdir(later))}"))
+    os.rename(os.path.join(later, files[-1]), os.path.join(src, files[-1]))
+    got = run(spark, src, out, max_files_per_trigger=1)
+    batch = {jobs.last_purchase: churn.last_purchase, jobs.cohort_activity: cohorts.cohort_activity,
+             jobs.dedup_order_items: quality.distinct_rows, jobs.sales_ingest: sales.typed_sales}[run]
+    assert normalise(spark_rows(got)) == normalise(spark_rows(batch(df)))
+
+
 def test_dedup_equals_distinct(spark, sf001):
     df, src, out = staged(spark, sf001, "order_item")
     got = jobs.dedup_order_items(spark, src, out, max_files_per_trigger=1)
