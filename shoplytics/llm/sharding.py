@@ -16,7 +16,7 @@ import heapq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.llm.storing import stored
+from shoplytics.llm.storing import stored, written
 
 RANGES_PER_SHARD = 64
 #: Rows that a range may hold on average; larger tables get more ranges.
@@ -67,7 +67,8 @@ def shard_documents(docs: DataFrame, shards: int = 40, id_column: str = "doc_id"
     draw = F.pmod(F.xxhash64("id", "key", F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
     sample = sorted(r.key for r in rows.where(draw * usual < F.col("size") * SAMPLES_PER_RANGE).select("key").collect())
     splitters = sorted(set(sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]))
-    placed = rows.withColumn("range", _place(F.col("key"), splitters))
+    # a table of its own: the optimizer would carry the search over splitters into filters that lack the key
+    placed = written(rows.withColumn("range", _place(F.col("key"), splitters)))
 
     # at most `ranges` keys are larger than a usual range
     overfull = placed.groupBy("range").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * usual)

@@ -35,6 +35,12 @@ def test_a_large_group_of_copies_is_subdivided(spark):
     assert max(sizes) < 1.05 * min(sizes)
 
 
+def test_texts_of_very_uneven_length(spark):
+    rng = random.Random(5)
+    rows = [(i, f"{i} " + "word " * int(rng.paretovariate(0.9))) for i in range(3000)] + [(-1, "long " * 20_000)]
+    check(rows, shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect(), 40)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (1, "a"), (2, ""), (None, "b"), (7, "long " * 100_000)]
     docs = spark.createDataFrame([(*r, 0, "k") for r in rows], "doc_id long, text string, shard int, key string")
