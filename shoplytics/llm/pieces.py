@@ -33,6 +33,9 @@ LONGEST_WORD = 64
 #: Words that a worker process remembers, from one task to the next.
 MOST_KNOWN = 1 << 21
 
+#: First bits of a key that tell most substrings that are no pieces.
+KEY_BITS = 20
+
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _NEVER = 1 << 40
@@ -61,8 +64,7 @@ class PieceVocabulary:
                 value = int(names[i][3:-1], 16)
                 self.byte_ids[value], texts[i] = i, bytes([value])
                 special[i] = True
-        self.text_at = np.cumsum([0, *map(len, texts)])
-        self.text = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        self.pieces = pa.array(texts, pa.binary())
         ids = {names[i]: i for i in range(count) if not special[i]}
         self.longest = max(map(len, ids))
         if any(c not in ids for c in set("".join(ids))) or any(SPACE in p.lstrip(SPACE) for p in ids):
@@ -87,6 +89,9 @@ class PieceVocabulary:
         keys = np.array([self._keys(np.array([list(map(ord, p))], dtype=np.uint64))[0, -1, 0] for p in reached])
         by_key = np.argsort(keys)
         self.keys, self.key_ids = keys[by_key], np.array([ids[p] for p in reached])[by_key]
+        # whether any key begins with these bits, which spares most substrings the search
+        self.begun = np.zeros(1 << KEY_BITS, dtype=bool)
+        self.begun[self.keys >> _U(64 - KEY_BITS)] = True
         self.unknown = count
 
     def _merged(self, piece: str, ids: dict[str, int]) -> tuple[str, str] | None:
@@ -144,9 +149,14 @@ class PieceVocabulary:
             left = np.arange(count)
             for n in range(min(end, self.longest), 0, -1):
                 key = keys[left, end - 1, end - n]
-                found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                fits = self.keys[found] == key
-                some, piece = left[fits], self.key_ids[found[fits]]
+                likely = np.flatnonzero(self.begun[key >> _U(64 - KEY_BITS)])
+                if not len(likely):
+                    continue
+                found = np.minimum(np.searchsorted(self.keys, key[likely]), len(self.keys) - 1)
+                same = self.keys[found] == key[likely]
+                fits = np.zeros(len(left), dtype=bool)
+                fits[likely[same]] = True
+                some, piece = left[fits], self.key_ids[found[same]]
                 if n < end and len(some):
                     good = self._stay_apart(last[end - n, some], piece)
                     fits[np.flatnonzero(fits)[~good]] = False
@@ -188,11 +198,11 @@ class PieceVocabulary:
                 text = "".join(words[i] for i in some).replace(" ", SPACE)
                 codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).reshape(-1, length).astype(np.uint64)
                 pieces, counts = self._search(codes)
-                for i, row, n in zip(some, pieces, counts):
-                    row = row[length - n :]
-                    if row.min() < 0:
+                for i, row, first, new in zip(some, pieces.astype(np.int32), length - counts, pieces.min(axis=1) < 0):
+                    row = row[first:]
+                    if new:
                         row = np.concatenate([[p] if p >= 0 else self.byte_ids[list(chr(-1 - p).encode())] for p in row])
-                    result[i] = row.astype(np.int32)
+                    result[i] = row.astype(np.int32, copy=False)
         return result
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -235,12 +245,9 @@ class PieceVocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """Texts of lists of ids; bytes that are no UTF-8 become U+FFFD."""
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy().astype(np.int64)
-        flat = ids.flatten().to_numpy().astype(np.int64)
-        lengths = self.text_at[flat + 1] - self.text_at[flat]
-        data = self.text[_ragged(self.text_at[flat], lengths)].tobytes()
-        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]]
-        texts = [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+        ends = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())]
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.pieces.take(ids.flatten())), b"")
+        texts = [text.decode("utf-8", "replace").removeprefix(" ") for text in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
@@ -263,9 +270,7 @@ def _mapped(docs: DataFrame, model: bytes, source: str, target: str, kind, chang
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = (b.rename_columns([str(i) for i in range(b.num_columns)]) for b in batches)
-        if kind != "string":
-            numbered = slices(numbered, str(place))
-        for batch in numbered:
+        for batch in slices(numbered, str(place)):
             made = change(shared.value, batch.column(place))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*names, target])
 

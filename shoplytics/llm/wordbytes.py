@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes (one text at least).
 SLICE_BYTES = 1 << 21
@@ -106,9 +107,16 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of one slice hold about SLICE_BYTES, in most_rows rows at most."""
+    """The batches cut so that the texts of one slice hold about SLICE_BYTES, in most_rows rows at most.
+
+    The column may also hold lists of 32-bit numbers.
+    """
     for batch in batches:
-        sizes = np.diff(text_bytes(batch.column(column))[1])
+        values = batch.column(column)
+        if pa.types.is_list(values.type):
+            sizes = 4 * pc.fill_null(pc.list_value_length(values), 0).to_numpy().astype(np.int64)
+        else:
+            sizes = np.diff(text_bytes(values)[1])
         at = 0
         ends = np.cumsum(sizes)
         while at < batch.num_rows:
