@@ -3,11 +3,12 @@
 A word's probability is that of its class after the class before it, times its
 share of its class. Classes are found by exchange clustering: words move to the
 class that makes the training text likeliest, one after the other, until few
-moves are left. The most frequent words are clustered themselves, all others by
-their endings, so the table of neighbours that is clustered has a fixed size.
+moves are left. This is done for the most frequent words, with groups of endings
+in place of all others. Then each other training word moves to the class that
+makes its own occurrences likeliest, by the classes counted before and after it.
 
-Word counts cover every training text. Those of the frequent words go to all
-executors; the other words of a text are joined with their counts by a shuffle.
+Counts and classes cover every training word. Those of the frequent words go to
+all executors; the other words of a text are joined with theirs by a shuffle.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from shoplytics.llm.storing import stored
-from shoplytics.llm.wordbytes import Words, find_words, mixed, slices
+from shoplytics.llm.wordbytes import Words, find_words, mixed, slices, text_bytes
 
 CLASSES = 48
-#: Words that are clustered themselves, groups of endings for the others.
+#: Words that are clustered first, groups of endings that stand for the others meanwhile.
 OWN_WORDS, ENDINGS = 1000, 250
-#: Words whose counts are sent to all executors (2 MB).
+#: Words whose counts and classes are sent to all executors (3 MB).
 FREQUENT = 1 << 17
 SWEEPS = 10
 #: Added to every count, of a word and of a transition.
@@ -36,46 +38,44 @@ WORD_PRIOR, STEP_PRIOR = 0.1, 0.5
 COUNTS_AT_ONCE = 1 << 21
 
 END = OWN_WORDS + ENDINGS  # the unit of the end of a text
+RARE = 64  # above all classes
 
 
 class ClassModel(NamedTuple):
     words: np.ndarray    # hashes of the frequent words, in order
     counts: np.ndarray   # their training counts
-    own: np.ndarray      # their units; -1: the ending's
-    classes: np.ndarray  # class by unit
-    steps: np.ndarray    # log10 probability of a class after another
-    sizes: np.ndarray    # what a count is divided by, by class
-    total: int
-    distinct: int
+    classes: np.ndarray  # their classes
+    endings: np.ndarray  # class by group of endings, for words that were not learned
+    uses: np.ndarray     # training tokens by class
+    kinds: np.ndarray    # different training words by class
     texts: int
 
 
 def _endings(words: Words) -> np.ndarray:
-    """Unit of each word by its last three bytes."""
+    """Group of each word by its last three bytes."""
     code = np.zeros(len(words.end), dtype=np.uint64)
     for k in (1, 2, 3):
         at = words.end - k
         code = code * np.uint64(257) + np.where(at >= words.start, words.data[np.maximum(at, 0)], 0).astype(np.uint64) + np.uint64(k)
-    return (OWN_WORDS + mixed(code) % np.uint64(ENDINGS)).astype(np.int64)
+    return (mixed(code) % np.uint64(ENDINGS)).astype(np.int64)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, ending, n) for every distinct word of texts(text); words are 64-bit hashes."""
+    """(word, n) for every distinct word of texts(text); words are 64-bit hashes."""
 
     def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        word, ending, n = map(np.concatenate, zip(*parts))
-        word, at, which = np.unique(word, return_index=True, return_inverse=True)
-        return word, ending[at], np.bincount(which, weights=n, minlength=len(word)).astype(np.int64)
+        word, n = map(np.concatenate, zip(*parts))
+        word, which = np.unique(word, return_inverse=True)
+        return word, np.bincount(which, weights=n, minlength=len(word)).astype(np.int64)
 
-    def batch_of(word: np.ndarray, ending: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)],
-                                          names=["word", "ending", "n"])
+    def batch_of(word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), lower=True)
-            parts.append(merged([(words.hash, _endings(words), np.ones(len(words.hash)))]))
+            parts.append(merged([(words.hash, np.ones(len(words.hash)))]))
             held += len(parts[-1][0])
             if held > COUNTS_AT_ONCE:
                 parts = [merged(parts)]
@@ -86,19 +86,23 @@ def count_words(texts: DataFrame) -> DataFrame:
         if parts:
             yield batch_of(*merged(parts))
 
-    rows = texts.mapInArrow(count, "word long, ending long, n long")
-    return rows.groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _units(words: Words, known: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(unit, place among the known words or -1) of every word."""
-    unit, place = _endings(words), np.full(len(words.hash), -1)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
-        place = np.where(known[at] == words.hash, at, -1)
-        held = (place >= 0) & (own[at] >= 0)
-        unit[held] = own[at][held]
-    return unit, place
+def _places(words: Words, known: np.ndarray) -> np.ndarray:
+    """Place of every word among the known ones, or -1."""
+    if not len(known):
+        return np.full(len(words.hash), -1)
+    at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+    return np.where(known[at] == words.hash, at, -1)
+
+
+def _units(words: Words, place: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Unit of every word: its own one, or that of its ending."""
+    unit, held = OWN_WORDS + _endings(words), place >= 0
+    held[held] = own[place[held]] >= 0
+    unit[held] = own[place[held]]
+    return unit
 
 
 def _with_ends(unit: np.ndarray, per_text: np.ndarray) -> np.ndarray:
@@ -106,6 +110,19 @@ def _with_ends(unit: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return np.insert(unit, np.r_[0, np.cumsum(per_text)], END)
 
 
+def _pair_table(rows: DataFrame, side: int) -> np.ndarray:
+    """The sums of rows(pair, n) as a square table."""
+    pairs = rows.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(side * side)
+    table[pairs.pair.to_numpy(np.int64)] = pairs.n.to_numpy(float)
+    return table.reshape(side, side)
+
+
+def _pairs(table: np.ndarray) -> pa.RecordBatch:
+    pair = np.flatnonzero(table)
+    return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair])], names=["pair", "n"])
+
+
 def count_neighbours(texts: DataFrame, known: np.ndarray, own: np.ndarray) -> np.ndarray:
     """How often each unit follows each other one in texts(text)."""
     side = END + 1
@@ -114,15 +131,11 @@ def count_neighbours(texts: DataFrame, known: np.ndarray, own: np.ndarray) -> np
         table = np.zeros(side * side, dtype=np.int64)
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), lower=True)
-            row = _with_ends(_units(words, known, own)[0], words.per_text)
+            row = _with_ends(_units(words, _places(words, known), own), words.per_text)
             table += np.bincount(row[:-1] * side + row[1:], minlength=side * side)
-        pair = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(table[pair])], names=["pair", "n"])
+        yield _pairs(table)
 
-    pairs = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(side * side)
-    table[pairs.pair.to_numpy(np.int64)] = pairs.n.to_numpy(float)
-    return table.reshape(side, side)
+    return _pair_table(texts.mapInArrow(count, "pair long, n long"), side)
 
 
 def exchange_classes(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray:
@@ -171,80 +184,211 @@ def exchange_classes(follows: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return label
 
 
-def fit_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """A model of texts(text), whose words are counted in counts(word, ending, n)."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    words = top.word.to_numpy(np.int64).view(np.uint64)
-    own = np.where(np.arange(len(top)) < OWN_WORDS, np.arange(len(top)), -1)
-    order = np.argsort(words)
-    words, own, frequency = words[order], own[order], top.n.to_numpy(np.int64)[order]
-    follows = count_neighbours(texts, words[own >= 0], own[own >= 0])
+def _log_steps(steps: np.ndarray) -> np.ndarray:
+    """log10 probability of a class after another, from how often it follows."""
+    return np.log10((steps + STEP_PRIOR) / (steps.sum(1, keepdims=True) + STEP_PRIOR * CLASSES))
+
+
+def likeliest_classes(texts: DataFrame, known: np.ndarray, own: np.ndarray, label: np.ndarray, follows: np.ndarray) -> DataFrame:
+    """(word, class, n) for every word of texts(text) that has no unit of its own.
+
+    A word's class is the one that makes its occurrences likeliest between the
+    classes before and after them, which are those of the units in label.
+    """
+    member = np.eye(CLASSES)[label]
+    steps = _log_steps(member.T @ follows @ member)
+    share = np.log10(np.maximum(follows.sum(0) @ member, 1))
+    # the class before a word is its context d, the class after it CLASSES + d
+    likelihood = np.concatenate([steps - share, steps.T])[:, :-1]
+    contexts = 2 * CLASSES
+    shared = texts.sparkSession.sparkContext.broadcast((known, own))
+
+    def batch_of(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(context.astype(np.int32)), pa.array(n.astype(np.int64))],
+                                          names=["word", "context", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own = shared.value
+        table = np.zeros(len(known) * contexts, dtype=np.int32)
+        for batch in slices(batches, "text"):
+            words = find_words(batch.column("text"), lower=True)
+            place = _places(words, known)
+            kind = label[_with_ends(_units(words, place, own), words.per_text)]
+            at = np.arange(len(place)) + words.text + 1  # an end stands before each text
+            for context in (kind[at - 1], CLASSES + kind[at + 1]):
+                np.add.at(table, (place * contexts + context)[place >= 0], 1)
+                rare = place < 0
+                yield batch_of(words.hash[rare], context[rare], np.ones(rare.sum()))
+        for start in range(0, len(known), 1 << 14):
+            part = table[start * contexts : (start + (1 << 14)) * contexts].reshape(-1, contexts)
+            word, context = np.nonzero(part * (own[start : start + len(part), None] < 0))
+            yield batch_of(known[start + word], context, part[word, context])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column("held")
+            n, context = np.divmod(held.flatten().to_numpy(), contexts)
+            word = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+            table = np.bincount(word * contexts + context, weights=n, minlength=len(held) * contexts).reshape(-1, contexts)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), pa.array((table @ likelihood).argmax(1).astype(np.int32)),
+                 pa.array(table[:, :CLASSES].sum(1).astype(np.int64))], names=["word", "class", "n"])
+
+    rows = texts.mapInArrow(count, "word long, context int, n long").repartition("word")
+    return (rows.groupBy("word", "context").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list(F.col("n") * contexts + F.col("context")).alias("held"))
+            .mapInArrow(choose, "word long, class int, n long"))
+
+
+def is_frequent(counts: DataFrame, limit: int) -> Column:
+    """Whether a row of counts(word, n) is among the limit most frequent ones, or about as many if ties are cut by hash."""
+    sizes = counts.groupBy("n").count().toArrow()
+    n, size = (sizes.column(c).to_numpy() for c in ("n", "count"))
+    order = np.argsort(-n)
+    n, above = n[order], np.cumsum(size[order])
+    k = int(np.searchsorted(above, limit, side="right"))  # the first count whose words don't all fit
+    if k == len(n):
+        return F.lit(True)
+    room = limit - (int(above[k - 1]) if k else 0)
+    share = room * (1 << 30) // int(size[order][k])
+    return (F.col("n") > int(n[k])) | ((F.col("n") == int(n[k])) & (F.pmod("word", F.lit(1 << 30)) < share))
+
+
+def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """A model of texts(text), and (word, class, n) for all words but the OWN_WORDS most frequent ones."""
+    every = stored(count_words(texts))
+    frequent = is_frequent(every, FREQUENT)
+    top = every.where(frequent).toArrow()
+    known, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(known)
+    known, counts = known[order], counts[order]
+    own = np.full(len(known), -1)
+    most = np.argsort(-counts, kind="stable")[:OWN_WORDS]
+    own[most] = np.arange(len(most))
+    first = own >= 0
+    follows = count_neighbours(texts, known[first], own[first])
     label = exchange_classes(follows)
+    others = stored(likeliest_classes(texts, known, own, label, follows))
 
-    # distinct words per unit: each frequent word that has a unit of its own is none of its ending's
-    kinds = np.zeros(END + 1)
-    for r in counts.groupBy("ending").count().collect():
-        kinds[r.ending] = r["count"]
-    head = top.head(OWN_WORDS)
-    np.subtract.at(kinds, head.ending.to_numpy(np.int64), 1)
-    kinds[: len(head)] = 1
-    # a text's end comes before and after it: the last one of each task has no follower
+    classes = label[own]
+    found = others.where(frequent).toArrow()
+    classes[np.searchsorted(known, found.column("word").to_numpy().view(np.uint64))] = found.column("class").to_numpy()
     number = texts.count()
-    kinds[END] = number > 0
-    uses = follows.sum(0)
-    uses[END] = number
-    member = np.eye(CLASSES)[label]
-    sizes = uses @ member + WORD_PRIOR * (kinds @ member + 1)
-    steps = member.T @ follows @ member
-    steps[-1, -1] = max(0, number - (steps[:-1, -1].sum()))  # texts without words
-    steps = np.log10((steps + STEP_PRIOR) / (steps.sum(1, keepdims=True) + STEP_PRIOR * CLASSES))
-    return ClassModel(words, frequency, own, label, steps, sizes, int(uses.sum()), int(kinds.sum()), number)
+    uses = np.bincount(classes[first], weights=counts[first], minlength=CLASSES)
+    kinds = np.bincount(classes[first], minlength=CLASSES)
+    for r in others.groupBy("class").agg(F.count("*").alias("kinds"), F.sum("n").alias("uses")).collect():
+        uses[r["class"]] += r.uses
+        kinds[r["class"]] += r.kinds
+    uses[-1], kinds[-1] = number, number > 0  # the end of a text
+    return ClassModel(known, counts, classes, label[OWN_WORDS:END], uses, kinds, number), others
 
 
-def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of docs.
+def _coded(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """rows with their texts replaced by the classes of their tokens, a byte each.
 
-    Rows where the column training holds are learned from; all are scored. A
-    text's tokens are its words, A-Z in lower case, and its end. n_known counts
-    those that the training texts hold. base_score is the log10 probability of
-    the tokens by their counts alone, score that by the class model. A null text
-    is an empty one. Rows that repeat an id are scored one by one.
+    RARE is added to the class of a word that is none of the frequent ones; rare
+    lists these words. log_count is the sum over the other tokens.
     """
-    learned = docs.where(training).select(F.col(text_column).alias("text"))
-    counts = stored(count_words(learned))
-    model = fit_classes(learned, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        divisor = np.log10(m.total + WORD_PRIOR * (m.distinct + 1))
-        log_count, log_size = np.log10(m.counts + WORD_PRIOR), np.log10(m.sizes)
+        log_count, log_texts = np.log10(m.counts + WORD_PRIOR), np.log10(m.texts + WORD_PRIOR)
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), lower=True)
-            unit, place = _units(words, m.words, m.own)
-            kind = m.classes[_with_ends(unit, words.per_text)]
-            token = np.r_[0, np.cumsum(words.per_text + 1)]  # a text's first token; its last one is its end
-            known = np.insert(np.where(place >= 0, log_count[place] if len(log_count) else 0.0, 0.0), np.cumsum(words.per_text),
-                              np.log10(m.texts + WORD_PRIOR))
-            model_part = m.steps[kind[:-1], kind[1:]] - log_size[kind[1:]] + known
+            place = _places(words, m.words)
             rare = place < 0
-            text_sum = lambda x: np.add.reduceat(x, token[:-1])
+            kind = np.empty(len(place), dtype=np.uint8)
+            kind[~rare] = m.classes[place[~rare]]
+            kind[rare] = m.endings[_endings(words)[rare]] + RARE
+            ends = np.cumsum(words.per_text)
             n_rare = np.bincount(words.text[rare], minlength=batch.num_rows)
+            sums = np.bincount(words.text[~rare], weights=log_count[place[~rare]], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays([
-                batch.column("row"), batch.column("id"), batch.column("held_out"), pa.array(words.per_text + 1),
-                pa.array(words.per_text - n_rare + (m.texts > 0)), pa.array(text_sum(known - divisor)), pa.array(text_sum(model_part)),
+                *(batch.column(c) for c in ("row", "id", "held_out")), pa.array(words.per_text - n_rare + (m.texts > 0)), pa.array(sums + log_texts),
+                _binary(np.insert(kind, ends, CLASSES - 1), np.r_[0, np.cumsum(words.per_text + 1)]),
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_rare)].astype(np.int32)), pa.array(words.hash[rare].view(np.int64))),
-            ], names=["row", "id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+            ], names=["row", "id", "held_out", "n_known", "log_count", "classes", "rare"])
+
+    return rows.mapInArrow(code, rows.drop("text").schema.add("n_known", "long").add("log_count", "double")
+                           .add("classes", "binary").add("rare", ArrayType(LongType())))
+
 
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _filled(coded: DataFrame, others: DataFrame) -> DataFrame:
+    """coded with the classes and counts of its rare words looked up in others(word, class, n).
+
+    Words that were not learned keep the class of their ending.
+    """
+    found = (coded.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word")
+             .groupBy("row").agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "classes"):
+            data, offsets = text_bytes(batch.column("classes"))
+            rare = np.flatnonzero(data >= RARE)
+            data = data % RARE
+            first, found = np.searchsorted(rare, offsets[:-1]), batch.column("found")
+            text = np.repeat(np.arange(len(found)), pc.fill_null(found.value_lengths(), 0).to_numpy())
+            at, kind, n = (x.to_numpy() for x in found.flatten().flatten())
+            at = first[text] + at
+            data[rare[at]] = kind
+            count = np.zeros(len(rare))
+            count[at] = n
+            sums = np.bincount(np.searchsorted(offsets, rare, side="right") - 1, weights=np.log10(count + WORD_PRIOR), minlength=len(found))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), batch.column("held_out"), pa.array(batch.column("n_known").to_numpy() + np.bincount(text, minlength=len(found))),
+                pa.array(batch.column("log_count").to_numpy() + sums), _binary(data, offsets),
+            ], names=["id", "held_out", "n_known", "log_count", "classes"])
+
+    rows = coded.drop("rare").join(found, "row", "left")
+    return rows.mapInArrow(fill, rows.drop("row", "found").schema)
+
+
+def _steps_of(data: np.ndarray) -> np.ndarray:
+    """Number of each step from one class to the next; texts begin after an end."""
+    return np.r_[CLASSES - 1, data[:-1]].astype(np.int64) * CLASSES + data
+
+
+def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every row of docs.
+
+    Rows where the column training holds are learned from; all are scored. A
+    text's tokens are its words, A-Z in lower case, and its end. n_known counts
+    those that the training texts hold. base_score is the log10 probability of
+    the tokens by their counts alone, score that by the class model. A null text
+    is an empty one. Rows that repeat an id are scored one by one.
+    """
+    model, others = fit_classes(docs.where(training).select(F.col(text_column).alias("text")))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
                        (~training).alias("held_out"), F.col(text_column).alias("text"))
-    scored = stored(rows.mapInArrow(score, rows.drop("text").schema.add("n_tokens", "long").add("n_known", "long")
-                                    .add("base_score", "double").add("score", "double").add("rare", ArrayType(LongType()))))
-    count = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10(count + WORD_PRIOR)).alias("more"), F.count_if(count > 0).alias("found")))
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+    filled = stored(_filled(stored(_coded(rows, model)), others))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, dtype=np.int64)
+        for batch in slices(batches, "classes"):
+            table += np.bincount(_steps_of(text_bytes(batch.column("classes"))[0]), minlength=len(table))
+        yield _pairs(table)
+
+    learned = filled.where(~F.col("held_out")).select("classes")
+    steps = _log_steps(_pair_table(learned.mapInArrow(count, "pair long, n long"), CLASSES))
+    # a word's share of its class is its count divided by the size of the class
+    gain = (steps - np.log10(model.uses + WORD_PRIOR * (model.kinds + 1))).ravel()
+    total = int(model.uses.sum())
+    divisor = float(np.log10(total + WORD_PRIOR * (model.kinds.sum() + 1)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "classes"):
+            data, offsets = text_bytes(batch.column("classes"))
+            n, log_count = np.diff(offsets), batch.column("log_count").to_numpy()
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id"), batch.column("held_out"), pa.array(n), batch.column("n_known"), pa.array(np.full(len(n), total)),
+                pa.array(log_count - n * divisor), pa.array(log_count + np.add.reduceat(gain[_steps_of(data)], offsets[:-1])),
+            ], names=[id_column, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    schema = (filled.select(F.col("id").alias(id_column), "held_out").schema.add("n_tokens", "long").add("n_known", "long")
+              .add("train_tokens", "long").add("base_score", "double").add("score", "double"))
+    return filled.mapInArrow(score, schema)

@@ -36,6 +36,20 @@ def test_counts_are_exact_and_classes_help(spark, monkeypatch, frequent):
     assert all(r.score < 0 for r in got)
 
 
+@pytest.mark.parametrize("frequent", [1 << 17, 1010])
+def test_words_below_the_most_frequent_have_classes_of_their_own(spark, monkeypatch, frequent):
+    monkeypatch.setattr(class_ngrams, "FREQUENT", frequent)
+    rng = random.Random(5)
+    # made-up nouns and verbs take turns; 600 rare ones, all with the same ending, occur three times each
+    rare = [(f"n{k}end", f"v{k}end") for k in range(300)] * 3
+    texts = [" ".join(f"n{rng.randrange(500)} v{rng.randrange(500)}" for _ in range(20)) for _ in range(1000)]
+    texts += [f"n{rng.randrange(500)} v{rng.randrange(500)} {n} v{rng.randrange(500)} n{rng.randrange(500)} {v}" for n, v in rare]
+    held = ["n1 v1 n7end v2 n3 v8end", "n1 v1 v7end v2 n3 n8end"]  # in turn, and with the rare words exchanged
+    docs = spark.createDataFrame([*enumerate(held), *enumerate(texts, 2)], "doc_id long, text string")
+    good, bad = score_texts(docs, F.col("doc_id") > 1).where("held_out").orderBy("doc_id").collect()
+    assert good.base_score == pytest.approx(bad.base_score) and good.score > bad.score + 2
+
+
 def test_exchange_finds_groups_that_take_turns():
     follows = np.zeros((9, 9))
     follows[:4, 4:8] = 5 + np.arange(16).reshape(4, 4) % 3
