@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped to lines, one per block element, without what stands in
-menus, forms, adverts and the like. The lengths of the text outside links are
+menus, forms, adverts and the like; one of these that holds the page's heading,
+article or most of its text is gone into instead. The lengths of the text outside links are
 summed over a sliding window of neighbouring lines. The main text lies around
 the highest sum: it begins where the sums surge from zero and ends where they
 dive to zero again, as they do over a list of links. On a page with <article> or
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +42,10 @@ CHROME_WORDS = set(
     " modal overlay newsletter subscribe signup login search share sharing social related recommended"
     " comment comments reply replies respond disqus pagination pager toolbar widget complementary contentinfo topbar"
     " copyright disclaimer".split())
+#: Those of them that name what readers wrote.
+READERS_WORDS = set("comment comments reply replies respond disqus".split())
+#: First parts of names that say what a page has, not what the element is, as in with-sidebar.
+_LAYOUT = re.compile(r"(?<![^\s])(?:with|without|has|no)[_-]\S*|(?<![^\s])[^\s_-]+[_-](?:\S*[_-])?widget(?![^\s_-])\S*")
 #: Elements that share a line with the text around them.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span"
              " strike strong sub sup time tt u var wbr".split())
@@ -48,14 +54,46 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
-def _is_chrome(tag: str, attrs: str, in_article: bool) -> bool:
+def _chrome_words(tag: str, attrs: str, in_article: bool) -> set[str] | None:
+    """The words that name an element as other than main text; None if it may be main text."""
     if tag in CHROME_TAGS:
-        return not (in_article and tag == "header")
+        return None if in_article and tag == "header" else {tag}
     if tag in ("body", "html", "article", "main") or "=" not in attrs:
-        return tag == "article" and "comment" in attrs.lower()
-    names = re.sub("(?<=[a-z])(?=[A-Z])", " ", " ".join("".join(x) for x in _NAMED.findall(attrs))).lower()
-    words = re.split(r"[\s_-]+", names) + re.sub("[_-]", "", names).split()
-    return not CHROME_WORDS.isdisjoint(words) or "header" in words and not in_article
+        return {"comment"} if tag == "article" and "comment" in attrs.lower() else None
+    names = re.sub("(?<=[a-z])(?=[A-Z])", " ", _LAYOUT.sub("", " ".join("".join(x) for x in _NAMED.findall(attrs)))).lower()
+    words = {*re.split(r"[\s_-]+", names), *re.sub("[_-]", "", names).split()}
+    found = words & CHROME_WORDS
+    return found or ({"header"} if "header" in words and not in_article else None)
+
+
+class _Content:
+    """Where a page's headings, first article and text outside links stand among its tokens."""
+
+    def __init__(self, page: str, tokens: list[re.Match], ends: dict[int, int]) -> None:
+        self.marks: list[int] = []
+        self.before = [0]  # length of the text before each token
+        seen: set[str] = set()
+        at, link_end = 0, -1
+        for k, token in enumerate(tokens):
+            self.before.append(self.before[-1] + (len(page[at : token.start()].strip()) if k > link_end else 0))
+            at = token.end()
+            tag = (token["tag"] or "").lower()
+            if token["close"] or tag not in ("a", "h1", "article", "main"):
+                continue
+            if tag == "a":
+                link_end = ends.get(k, k)
+            elif tag == "h1" or tag not in seen and not _chrome_words(tag, token["attrs"], False):
+                seen.add(tag)
+                self.marks.append(k)
+        self.length = self.before[-1] + len(page[at:].strip())
+
+    def within(self, start: int, end: int, words: set[str]) -> bool:
+        """Whether the element between two tokens holds main text, though words name it otherwise."""
+        if bisect_right(self.marks, start) < bisect_right(self.marks, end):
+            return True
+        if self.marks and words & READERS_WORDS:  # a discussion may be longer than what it is about
+            return False
+        return 2 * (self.before[end + 1] - self.before[start + 1]) > self.length
 
 
 def _closings(tokens: list[re.Match]) -> dict[int, int]:
@@ -80,6 +118,7 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     """
     tokens = list(_TOKEN.finditer(page))
     ends = _closings(tokens)
+    content = _Content(page, tokens, ends)
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     outside: list[str] = []
@@ -113,7 +152,8 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
         while k >= articles[-1][1]:
             articles.pop()
         if tag and not token["close"]:
-            if k in ends and _is_chrome(tag, token["attrs"], len(articles) > 1):
+            words = _chrome_words(tag, token["attrs"], len(articles) > 1) if k in ends else None
+            if words and (tag == "article" or not content.within(k, ends[k], words)):
                 end_line()
                 k = ends[k]
                 at = tokens[k].end() if tokens[k]["close"] else tokens[k].start()

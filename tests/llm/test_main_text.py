@@ -25,6 +25,19 @@ def test_page_without_article_goes_on_after_an_advert():
     assert main_text("<p><a href='/x'>Nothing but a link</a></p>") == "Nothing but a link"
 
 
+def test_main_text_in_elements_named_otherwise():
+    text = "<h1>Title</h1><p>" + "Long text. " * 20 + "</p>"
+    plain = "Title\n" + ("Long text. " * 20).strip()
+    for wrapped in (f"<form id='aspnetForm'>{text}</form>", f"<div class='content with-sidebar'>{text}</div>",
+                    f"<form><nav>Menu</nav><article>{text}</article><div class='ad'>Buy</div></form>",
+                    f"<article><h1>Title</h1><div class='elementor-widget'>{text[14:]}</div></article>"):
+        assert main_text(PAGE % wrapped) == plain
+    parts = "".join(f"<div class='elementor-widget elementor-widget-text'><p>Part {i}.</p></div>" for i in range(4))
+    assert main_text(PAGE % f"<article>{parts}</article>") == "Part 0.\nPart 1.\nPart 2.\nPart 3."
+    comments = "<section class='comments'>" + "<article class='comment-body'><p>I think so too.</p></article>" * 50 + "</section>"
+    assert main_text(PAGE % f"<article>{text}{comments}</article>") == plain
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("a < b & c") == "a < b & c"
