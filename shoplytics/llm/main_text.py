@@ -5,7 +5,8 @@ menus, forms, adverts and the like; one of these that holds the page's heading,
 article or most of its text is gone into instead. The lengths of the text outside links are
 summed over a sliding window of neighbouring lines. The main text lies around
 the highest sum: it begins where the sums surge from zero and ends where they
-dive to zero again, as they do over a list of links. On a page with <article> or
+dive to zero again, as they do over a list of links. Other such regions with enough
+text belong to it, and so do the lines between them. On a page with <article> or
 <main> elements, the highest sum inside them counts, and all lines of the element
 around it are main text.
 """
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Lines whose text lengths are summed.
 WINDOW = 3
+#: Length of the text that makes a region main text beside the one of the highest sum.
+ENOUGH = 200
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -167,6 +170,18 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     return lines
 
 
+def _text_span(length: np.ndarray, sums: np.ndarray) -> slice:
+    """The lines from the first to the last region between a surge and a dive that holds enough text."""
+    edges = np.diff(np.r_[0, sums > 0, 0])
+    surges, dives = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
+    before = np.r_[0, np.cumsum(length)]
+    enough = before[dives] - before[surges] >= ENOUGH
+    enough[np.searchsorted(surges, sums.argmax(), side="right") - 1] = True
+    start = surges[enough][0]
+    inside = start + np.flatnonzero(length[start : dives[enough][-1]])
+    return slice(inside[0], inside[-1] + 1)
+
+
 def main_text(page: str | None) -> str:
     """Main text of a page: its blocks joined by line feeds; empty for a null page."""
     lines = page_lines(page or "")
@@ -182,12 +197,8 @@ def main_text(page: str | None) -> str:
     if article[peak]:
         kept = article == article[peak]
     else:
-        quiet = np.flatnonzero(sums == 0)
-        surge = quiet[quiet < peak].max(initial=-1) + 1
-        dive = quiet[quiet > peak].min(initial=len(lines))
-        inside = surge + np.flatnonzero(length[surge:dive])
         kept = np.zeros(len(lines), dtype=bool)
-        kept[inside[0] : inside[-1] + 1] = True
+        kept[_text_span(length, sums)] = True
     return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 

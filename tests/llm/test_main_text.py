@@ -38,6 +38,13 @@ def test_main_text_in_elements_named_otherwise():
     assert main_text(PAGE % f"<article>{text}{comments}</article>") == plain
 
 
+def test_text_on_both_sides_of_a_list_of_links():
+    part = lambda name: f"<p>{name} {'words ' * 50}</p>"
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(5))
+    got = main_text(PAGE % f"<div><ul>{links}</ul>{part('First')}<ul>{links}</ul>{part('Second')}<ul>{links}</ul></div>").split("\n")
+    assert [line.split()[0] for line in got] == ["First", *["Link"] * 5, "Second"]
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("a < b & c") == "a < b & c"
