@@ -6,9 +6,9 @@ article or most of its text is gone into instead. The lengths of the text outsid
 summed over a sliding window of neighbouring lines. The main text lies around
 the highest sum: it begins where the sums surge from zero and ends where they
 dive to zero again, as they do over a list of links. Other such regions with enough
-text belong to it, and so do the lines between them. On a page with <article> or
-<main> elements, the highest sum inside them counts, and all lines of the element
-around it are main text.
+text belong to it, and so do the lines between them. On a page with
+<article> or <main> elements, the lines of all of them together are searched, and
+each element with a line of main text is kept whole.
 """
 
 from __future__ import annotations
@@ -170,8 +170,9 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     return lines
 
 
-def _text_span(length: np.ndarray, sums: np.ndarray) -> slice:
+def _text_span(length: np.ndarray) -> slice:
     """The lines from the first to the last region between a surge and a dive that holds enough text."""
+    sums = np.convolve(length, np.ones(WINDOW, dtype=int))[WINDOW // 2 :][: len(length)]
     edges = np.diff(np.r_[0, sums > 0, 0])
     surges, dives = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
     before = np.r_[0, np.cumsum(length)]
@@ -190,15 +191,12 @@ def main_text(page: str | None) -> str:
     _, article, length = (np.array(x) for x in zip(*lines))
     if not length.any():  # nothing but links
         length = np.array([len(text) for text, _, _ in lines])
-    sums = np.convolve(length, np.ones(WINDOW, dtype=int))[WINDOW // 2 :][: len(lines)]
-    if article.any():
-        sums = np.where(article, sums, 0)
-    peak = int(sums.argmax())
-    if article[peak]:
-        kept = article == article[peak]
-    else:
-        kept = np.zeros(len(lines), dtype=bool)
-        kept[_text_span(length, sums)] = True
+    inside = np.flatnonzero(article)
+    if not length[inside].any():
+        inside = np.arange(len(lines))
+    kept = np.zeros(len(lines), dtype=bool)
+    kept[inside[_text_span(length[inside])]] = True
+    kept |= (article > 0) & np.isin(article, article[kept])
     return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 

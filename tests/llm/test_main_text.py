@@ -45,6 +45,14 @@ def test_text_on_both_sides_of_a_list_of_links():
     assert [line.split()[0] for line in got] == ["First", *["Link"] * 5, "Second"]
 
 
+def test_text_that_spans_articles():
+    text = "Long text. " * 20
+    assert main_text(PAGE % f"<main><h1>Title</h1><p>Introduction.</p><article><p>{text}</p></article></main>") == \
+        f"Title\nIntroduction.\n{text.strip()}"
+    assert main_text(PAGE % f"<article><p>One. {text}</p></article><p>Between</p><article><p>Two.</p></article>") == \
+        f"One. {text.strip()}\nTwo."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("a < b & c") == "a < b & c"
