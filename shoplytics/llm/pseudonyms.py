@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -72,14 +73,24 @@ def _card(value: str, change: Change) -> str | None:
     return _refilled(value, payload + str(_luhn_digit(payload)))
 
 
+#: Country codes: no code begins with another one, so separators aren't needed to find it.
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}")
+
+
 def _phone(value: str, change: Change) -> str | None:
     digits = re.sub("[^0-9]", "", value)
     if not 7 <= len(digits) <= 15:
         return None
-    country = re.match(r"\+([0-9]{1,3})[^0-9]", value)  # stays, as does the layout
-    fixed = country[1] if country else ""
+    if value[0] == "+":  # the country stays, as does the layout
+        fixed = _COUNTRY.match(digits)[0]
+        low, high = 0, 10 ** (len(digits) - len(fixed))
+    else:  # national layouts differ in how they begin: 00, 0, 1 to 5 or 6 to 9
+        fixed, unit = "", 10 ** (len(digits) - 1)
+        bounds = [0, unit // 10, unit, 6 * unit, 10 * unit]
+        k = bisect_right(bounds, int(digits))
+        low, high = bounds[k - 1 : k + 1]
     rest = digits[len(fixed):]
-    return _refilled(value, fixed + str(change(int(rest), 10 ** len(rest), "phone" + fixed)).zfill(len(rest)))
+    return _refilled(value, fixed + str(low + change(int(rest) - low, high - low, "phone" + fixed)).zfill(len(rest)))
 
 
 def _ip(value: str, change: Change) -> str | None:
@@ -142,33 +153,52 @@ def _secret(value: str, change: Change) -> str:
     return new.upper() if value.upper() == value else new
 
 
+def _date_shape(day: date) -> tuple[bool, int]:
+    """What tells how a date is written and read: digits of the month, and whether the day has one or may be a month."""
+    return day.month > 9, (day.day > 9) + (day.day > 12)
+
+
+@lru_cache(maxsize=None)
+def _days_like(shape: tuple[bool, int]) -> list[int]:
+    return [n for n in range(FIRST_DAY, LAST_DAY + 1) if _date_shape(date.fromordinal(n)) == shape]
+
+
 def _date(value: str, change: Change) -> str | None:
+    """Another date of the same shape, so that it fits the layout and is read in the same order."""
     parts = re.split("([^0-9])", value)
-    order = (0, 2, 4) if len(parts[0]) == 4 else (4, 0, 2) if parts[1] == "/" else (4, 2, 0)
-    try:
-        day = date(*(int(parts[i]) for i in order)).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = date.fromordinal(FIRST_DAY + change(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    for i, n in zip(order, (new.year, new.month, new.day)):
-        parts[i] = str(n).zfill(4 if n == new.year else 2)
-    return "".join(parts)
+    orders = [(0, 2, 4)] if len(parts[0]) == 4 else [(4, 0, 2), (4, 2, 0)] if parts[1] == "/" else [(4, 2, 0)]
+    for order in orders:
+        try:
+            day = date(*(int(parts[i]) for i in order))
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
+            return None
+        shape = _date_shape(day)
+        days = _days_like(shape)
+        new = date.fromordinal(days[change(bisect_left(days, day.toordinal()), len(days), f"date{shape}")])
+        for i, n in zip(order, (new.year, new.month, new.day)):
+            parts[i] = str(n).zfill(len(parts[i]))
+        return "".join(parts)
+    return None
 
 
 #: (kind, pattern, replacement), the first that matches and is valid counts.
-#: Dates are y-m-d, m/d/y or d.m.y. Secrets are long values assigned to names such as api_key.
+#: Dates are y-m-d, d.m.y, or m/d/y and, where that is no date, d/m/y. Secrets are long values assigned to names such as api_key.
 FORMATS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("email", r"[A-Za-z0-9._%+À-ɏ-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("secret", r"(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password))\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{16,}", None),
     ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban),
     ("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])", _card),
     ("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _ssn),
-    ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9])", _date),
+    ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})(?![0-9])", _date),
     ("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _ip),
-    ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
+    ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
               r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _phone),
+    # 01 23 45 67 89, 044 668 18 00, 020 7946 0958, 030 1234567; 612 345 678, 612 34 56 78, 91 234 56 78
+    ("phone", r"(?<![0-9.,/+-])(?:0[1-9]([ .-]?)[0-9]{2}(?:\1[0-9]{2}){3}|0[1-9][0-9]([ .-])[0-9]{3}\2[0-9]{2}\2[0-9]{2}"
+              r"|(?:0[1-9][0-9]{0,3}|\(0[1-9][0-9]{0,3}\))(?:[ -][0-9]{3,4}[ -][0-9]{3,4}|(?: ?[/-] ?| )[0-9]{6,8})"
+              r"|[6-9][0-9]{2}([ -])[0-9]{3}\3[0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[6-9][0-9] [0-9]{3} [0-9]{2} [0-9]{2})(?![0-9])", _phone),
 )
 _PATTERNS = [(kind, re.compile(pattern), new) for kind, pattern, new in FORMATS]
 

@@ -32,6 +32,28 @@ def test_values_keep_their_format_and_can_be_restored():
     assert pseudonymise(new, KEY, undo=True)[0] == TEXT
 
 
+def test_dates_and_phones_of_other_countries():
+    dates = ["25/12/1985", "3/4/1985", "12/25/1985", "1985-12-25", "5.11.1985", "03/04/1985", "1/31/2001", "31/1/2001"]
+    phones = ["01 23 45 67 89", "0612345678", "06.12.34.56.78", "030 1234567", "(030) 1234567", "030/1234567", "020 7946 0958",
+              "07700 900123", "044 668 18 00", "612 345 678", "612 34 56 78", "91 234 56 78", "+33 1 23 45 67 89", "+4930 1234567"]
+    for kind, values in (("date", dates), ("phone", phones)):
+        for value in values:
+            new, counts = pseudonymise(f"on {value}, yes", KEY)
+            assert counts == {kind: 1} and value not in new and len(new) == len(value) + 8, value
+            assert pseudonymise(new, KEY, undo=True)[0] == f"on {value}, yes"
+    for clean in ("32/13/1985", "13/13/2001", "0.25 123456", "version 3.4.19", "2024-01 12345"):
+        assert pseudonymise(clean, KEY) == (clean, {})
+
+
+def test_equal_values_are_linked_across_layouts():
+    digits = lambda value: re.sub("[^0-9]", "", pseudonymise(value, KEY)[0])
+    assert digits("+15551234567") == digits("+1 555 123 4567") == digits("+1 (555) 123-4567")
+    assert digits("+33123456789") == digits("+33 1 23 45 67 89")
+    assert digits("030 1234567") == digits("(030) 123-4567")
+    day, month, year = pseudonymise("25/12/1985", KEY)[0].split("/")
+    assert pseudonymise("1985-12-25", KEY)[0] == f"{year}-{month}-{day}"
+
+
 def test_neighbouring_numbers():
     cards = [p + str(_luhn_digit(p)) for p in ("753678412781305", "484516811440732")]
     new, counts = pseudonymise(" ".join(cards) + "*** ", KEY)
