@@ -34,7 +34,7 @@ RIDGE = 1e-3
 MOST_BROADCAST = 10_000
 
 UNKNOWN = "und"
-_HAS_LETTER = r"\p{L}"
+HAS_LETTER = r"\p{L}"
 
 # bytes that are no letters count as a space; those of other alphabets stay
 _LETTER = np.arange(256, dtype=np.uint8)
@@ -104,7 +104,7 @@ def learn_languages(docs: DataFrame, text_column: str = "text", language_column:
     # twice as many as needed, before they are put in order
     likely = F.pmod("order", F.lit(1_000_000)) * F.col("count") <= 2_000_000 * TEXTS_PER_LANGUAGE
     place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    some = (rows.where(F.col("text").rlike(_HAS_LETTER)).join(counts, "language").where(likely)
+    some = (rows.where(F.col("text").rlike(HAS_LETTER)).join(counts, "language").where(likely)
             .withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("language", "text"))
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_column
         numbered = (b.rename_columns([str(i) for i in range(b.num_columns)]) for b in batches)
         for batch in slices(numbered, str(place), TEXTS_AT_ONCE):
             texts = batch.column(place)
-            lettered = pc.fill_null(pc.match_substring_regex(texts, _HAS_LETTER), False).to_numpy(zero_copy_only=False)
+            lettered = pc.fill_null(pc.match_substring_regex(texts, HAS_LETTER), False).to_numpy(zero_copy_only=False)
             if known is None:
                 best, score = np.zeros(len(texts), int), np.zeros(len(texts))
                 lettered[:] = False

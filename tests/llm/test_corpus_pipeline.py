@@ -32,6 +32,16 @@ def test_each_stage(spark):
     assert all(r.piece_ids for r in docs.collect())
 
 
+def test_documents_without_languages_stay(spark):
+    rows = [(i, text, None, source, n) for i, text, _, source, n in made_up_documents()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    counts = []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.written(stage(spark, docs, ""))
+        counts.append(docs.count())
+    assert counts[:3] == [90, 82, 82] and counts[3] == counts[4] > 40
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
