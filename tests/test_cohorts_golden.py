@@ -36,13 +36,13 @@ def test_by_country_sums_to_matrix(spark):
     assert sums == matrix
 
 
-def test_approx_matches_exact_on_small_cells(spark):
+def test_dashboard_cells_hold_exact_counts(spark):
     items = items_g1(spark)
     exact = {(r["cohort_date"], r["index"]): r["customer"]
              for r in cohorts.cohort_activity(items).collect()}
-    approx = {(r["cohort_date"], r["index"]): r["customer"]
-              for r in cohorts.approx_cohort_customers(items).collect()}
-    assert approx == {k: float(v) for k, v in exact.items()}
+    cells = {(r["cohort_date"], r["index"]): r["customer"]
+             for r in cohorts.dashboard_cells(items).collect()}
+    assert cells == {k: float(v) for k, v in exact.items()}
 
 
 def test_customer_value_on_built_rows(spark):
