@@ -10,7 +10,7 @@ import argparse
 import sys
 
 from shoplytics.plans import (
-    audits, churn_reports, cohort_reports, jobs, model_reports, rfm_reports, sales_reports,
+    audits, churn_reports, cohort_reports, customer_reports, jobs, model_reports, rfm_reports, sales_reports,
     stream_reports,
 )
 
@@ -90,6 +90,15 @@ REPORTS = {
     "approx_product_frequency": churn_reports.approx_product_frequency,
     "rfm_clusters": model_reports.rfm_clusters,
     "churn_model": model_reports.churn_model,
+    "second_purchase_curve": customer_reports.second_purchase_curve,
+    "customer_flow_by_month": customer_reports.customer_flow_by_month,
+    "categories_bought_together": customer_reports.categories_bought_together,
+    "brands_bought_together": customer_reports.brands_bought_together,
+    "future_spend_forecast": customer_reports.future_spend_forecast,
+    "churn_dimension_significance": customer_reports.churn_dimension_significance,
+    "win_back_list": customer_reports.win_back_list,
+    "import_shop": jobs.import_shop,
+    "stored_customers": jobs.stored_customers,
     "streaming_last_purchase": stream_reports.streaming_last_purchase,
     "streaming_dedup_order_items": stream_reports.streaming_dedup_order_items,
     "streaming_cohort_activity": stream_reports.streaming_cohort_activity,

@@ -22,11 +22,11 @@ def one_row_per_key(rows: DataFrame, key: str = "id") -> DataFrame:
     return reduced.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*rows.columns)
 
 
-def newest_per_key(log: DataFrame, keys: list[str], order: str) -> DataFrame:
+def newest_rows(log: DataFrame, keys: list[str], order: str) -> DataFrame:
     """For each key, the row with the largest ``order`` value (a log sequence).
 
     An aggregate (``max_by``), so it combines map-side before the shuffle.
     """
-    others = [c for c in log.columns if c not in keys and c != order]
+    others = [c for c in log.columns if c not in keys]
     picked = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*log.columns)

@@ -42,12 +42,6 @@ def churn_labels(spark: SparkSession, data_dir: str, **period) -> DataFrame:
     return _labels(spark, data_dir, **period)
 
 
-def active_customers_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with at least one valid 2023 purchase (not stored)."""
-    return churn.active_customers(tables.users(spark, data_dir),
-                                  tables.order_items(spark, data_dir))
-
-
 def labelled_customers(spark: SparkSession, data_dir: str, **period) -> DataFrame:
     """Customers rows with their churn label."""
     return _labelled_customers(spark, data_dir, **period)

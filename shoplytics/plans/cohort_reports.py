@@ -46,11 +46,6 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.customer_value(tables.order_items(spark, data_dir))
 
 
-def cohort_retention_frame(spark: SparkSession, data_dir: str, **window) -> DataFrame:
-    """Retention percentages per cohort (not stored)."""
-    return cohorts.cohort_retention(cohort_matrix(spark, data_dir, **window))
-
-
 def cohort_retention_by_country(spark: SparkSession, data_dir: str, **window) -> DataFrame:
     """Retention matrix per buyer country and cohort."""
     return cohorts.cohort_retention_by_country(tables.order_items(spark, data_dir),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shoplytics.functions.expressions import month_label
 from shoplytics.operators import churn, cohorts, quality, rfm, sales, upsert
 from shoplytics.plans.storage import table_root
-from shoplytics.sources import schemas, store, tables
+from shoplytics.sources import parts, schemas, store, tables
 
 _BY_MONTH = T.StructType(list(schemas.ORDER_ITEM.fields)).add("purchase_month", "string").add("version", "long")
 
@@ -45,7 +45,7 @@ def _save_all(spark: SparkSession, frames: dict[str, DataFrame], data_dir: str,
 # ----------------------------------------------------------------- ingestion
 
 def _ingest(spark: SparkSession, data_dir: str, name: str, audits: dict) -> DataFrame:
-    df = tables.read_named(spark, data_dir, name)
+    df = tables.checked_table(spark, data_dir, name)
     for audit_name, audit in audits.items():
         _save(spark, audit(df), data_dir, f"{name}_{audit_name}")
     return _save(spark, df, data_dir, name)
@@ -75,6 +75,16 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def import_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import order items, products and users, such as CSV exports, into typed tables.
+
+    Returns the users. Every file must fit the declared columns and types.
+    """
+    ingest_order_items(spark, data_dir)
+    ingest_products(spark, data_dir)
+    return ingest_users(spark, data_dir)
+
+
 def ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales table; unparseable rows go to the quarantine.
 
@@ -115,6 +125,11 @@ def active_customers(spark: SparkSession, data_dir: str, start=churn.START, end=
     return _save(spark, customers, data_dir, "customers")
 
 
+def stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers table as the last complete run of a job has stored it."""
+    return store.current(spark, table_root(spark, data_dir, "customers"), schemas.USERS)
+
+
 CUSTOMER_DIMENSIONS = ["gender", "age_group", "traffic_source"]
 ITEM_DIMENSIONS = ["category", "brand", "product_name", "price_group"]
 
@@ -200,40 +215,59 @@ def partitioned_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- upserts
 
-_FILES = "_file string, _delivered timestamp"
+_FILES = "_file string, _delivered timestamp, _content string"
+#: Runs after which the merge log is compacted.
+RUNS = 8
 
 
 def merge_deliveries(items: DataFrame, root: str, key: str = "id") -> DataFrame:
     """Upsert the files behind ``items`` that were not merged before; returns the target.
 
-    A file is known by its path and time of writing. Of rows that share a key,
-    the one delivered last stays, of one delivery the largest. The target is a
-    log that gets one row per key and run and is read as one row per key, so a
-    run repeated after a stop changes nothing.
+    Files whose path and time of writing are known are not read again. Of the
+    others, a file that holds the same rows as an earlier one is a replay and
+    changes nothing. Of rows that share a key, the one delivered last stays, of
+    one delivery the largest. The target is a log that gets one row per key and
+    run and is read as one row per key; it is compacted from time to time.
     """
     spark = items.sparkSession
-    delivered = items.select(F.col("_metadata.file_path").alias("_file"),
-                             F.col("_metadata.file_modification_time").alias("_delivered"),
-                             *items.columns)
-    merged = store.read(spark, f"{root}/files", _FILES)
-    new = delivered.join(merged, ["_file", "_delivered"], "left_anti")
-    if not new.isEmpty():
+    file = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_delivered")]
+    known = parts.read(spark, f"{root}/files", _FILES)
+    unread = [r["_file"] for r in items.select(*file).distinct().join(known, ["_file", "_delivered"], "left_anti").collect()]
+    if unread:
+        delivered = items.select(*file, *items.columns).filter(F.col("_metadata.file_path").isin(unread))
+        rows_hash = F.sum(F.xxhash64(*items.columns).cast("decimal(38,0)"))
+        contents = store.materialise(delivered.groupBy("_file", "_delivered").agg(
+            F.concat_ws("-", F.count(F.lit(1)), rows_hash).alias("_content")))
+        first = contents.join(known, "_content", "left_anti").groupBy("_content").agg(
+            F.min(F.struct("_delivered", "_file")).alias("_f")).select("_f._file", "_content")
+        new = delivered.join(F.broadcast(first), "_file").drop("_file")
+        run = parts.fingerprint(contents)
         keyed, unkeyed = upsert.split_null_keys(new, key)
-        copies = unkeyed.groupBy(*unkeyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        store.append(copies, f"{root}/without_key")
-        store.append(upsert.one_row_per_key(keyed.drop("_file"), key), f"{root}/rows")
-        store.append(new.select("_file", "_delivered").distinct(), f"{root}/files")
-    log = store.read(spark, f"{root}/rows", _with(items.schema, "_delivered timestamp"))
-    return upsert.one_row_per_key(log, key).select(*items.columns)
+        copies = unkeyed.drop("_delivered").groupBy("_content", *items.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        parts.add(copies, f"{root}/without_key", run)
+        parts.add(upsert.one_row_per_key(keyed.drop("_content"), key), f"{root}/rows", run)
+        parts.add(contents, f"{root}/files", run)
+    schema = _with(items.schema, "_delivered timestamp")
+    newest = lambda rows: upsert.one_row_per_key(rows, key)
+    if len(parts.live_parts(spark, f"{root}/rows")) >= RUNS:
+        parts.compact(spark, f"{root}/rows", schema, newest)
+        parts.compact(spark, f"{root}/files", _FILES)
+        parts.compact(spark, f"{root}/without_key", _quarantine(items.schema), DataFrame.distinct)
+    return newest(parts.read(spark, f"{root}/rows", schema)).select(*items.columns)
 
 
 def rows_without_key(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The quarantine of :func:`merge_deliveries`: every row without a key, repeats kept."""
-    stored = store.read(spark, f"{root}/without_key", _with(schema, _FILES).add("_copies", "long"))
+    stored = parts.read(spark, f"{root}/without_key", _quarantine(schema))
     return stored.distinct().select(
         *schema.fieldNames(), F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")).drop("_copy")
 
 
+def _quarantine(schema: T.StructType) -> T.StructType:
+    """Rows of each delivered content with the number of their copies, so that a repeated run adds nothing."""
+    return _with(schema, "_content string").add("_copies", "long")
+
+
 def _with(schema: T.StructType, more: str) -> T.StructType:
     """The schema after further columns, which one_row_per_key compares first."""
     return T.StructType(T.StructType.fromDDL(more).fields + schema.fields)

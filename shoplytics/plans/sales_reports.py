@@ -48,11 +48,6 @@ def sales_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.remove_outliers(typed_sales(spark, data_dir))
 
 
-def clean_sales_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete typed rows without quantity outliers (not stored)."""
-    return sales.clean_sales(typed_sales(spark, data_dir))
-
-
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of parse failures, gaps, repeats, outliers and clean rows."""
     return sales.quality_report(tables.sales_raw(spark, data_dir))

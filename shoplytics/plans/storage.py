@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from shoplytics.session import shared_dir
 
 
-LAYOUT = "layout-3"
+LAYOUT = "layout-4"
 
 
 def dataset_tag(data_dir: str) -> str:

@@ -1,10 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
-Every job reads its input folder (or file) as a file stream, keeps its state
-in the query's checkpoint, and writes each micro-batch through the versioned
-store keyed by the batch id. A batch replayed after a failure finds its key
-committed and is skipped, so outputs are exactly-once across restarts.
-Results are read back as "newest row per key" views over the committed
-batches (merge on read), which is an upsert by key without rewriting the
-whole table on every batch.
+Every job reads its input folder (or file) as a file stream and keeps its state in
+the query's checkpoint. Rows go to Spark's file sink, whose log makes each appear
+once. Changed aggregates are added as one part per batch and read as the newest
+row per key, so a batch that is written again after a stop counts once.
 """

@@ -10,6 +10,8 @@ batch that was being written is written again without its rows counting twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ from shoplytics.functions.expressions import (
     date_literal, not_excluded, ts_literal, valid_purchase, whole_days,
 )
 from shoplytics.operators import churn, cohorts, sales
-from shoplytics.sources import schemas, store
+from shoplytics.sources import schemas
 from shoplytics.streaming.runtime import (
-    BATCH, append_to, file_stream, newest_per_key, run, update_state, use_rocksdb,
+    append_to, current_state, file_stream, run, update_state, use_rocksdb,
 )
 
 
-def _roots(root: str, name: str) -> tuple[str, str]:
+def _roots(root: str, name: str, *period) -> tuple[str, str]:
+    """Checkpoint and sink of a job; each period analysed has state of its own."""
     root = root.rstrip("/")
+    if period:
+        name += "-" + "-".join(re.sub(r"[^0-9A-Za-z]", "", str(p)) for p in period)
     return f"{root}/{name}/checkpoint", f"{root}/{name}/sink"
 
 
@@ -50,13 +55,12 @@ def last_purchase(spark: SparkSession, source: str, root: str, start=churn.START
                   as_of=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each buyer's latest valid purchase; late rows update the state."""
     use_rocksdb(spark)
-    checkpoint, sink = _roots(root, "last_purchase")
+    checkpoint, sink = _roots(root, "last_purchase", start, end)
     stream = file_stream(spark, source, schemas.ORDER_ITEM, max_files_per_trigger)
     latest = (stream.filter(valid_purchase(start, end))
               .groupBy("user_id").agg(F.max("created_at").alias("latest_date")))
     run(update_state(latest, sink), checkpoint)
-    schema = f"user_id long, latest_date timestamp_ntz, {BATCH} long"
-    current = newest_per_key(store.read(spark, sink, schema), ["user_id"])
+    current = current_state(spark, sink, "user_id long, latest_date timestamp_ntz", ["user_id"])
     as_of_ts = ts_literal(as_of if as_of is not None else end)
     return current.withColumn("days_idle", whole_days(F.col("latest_date"), as_of_ts))
 
@@ -64,7 +68,7 @@ def last_purchase(spark: SparkSession, source: str, root: str, start=churn.START
 # ---------------------------------------------------------- cohort activity
 
 _MONTHS = ("user_id long, month timestamp_ntz, first_in_month timestamp_ntz, revenue decimal(28,4), "
-           f"n_in_window long, {BATCH} long")
+           "n_in_window long")
 
 
 def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.START,
@@ -78,7 +82,7 @@ def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.S
     read, so a late row that moves a first purchase revises all its cells.
     """
     use_rocksdb(spark)
-    checkpoint, state_sink = _roots(root, "cohort_user_months")
+    checkpoint, state_sink = _roots(root, "cohort_user_months", start, end)
     stream = file_stream(spark, source, schemas.ORDER_ITEM, max_files_per_trigger)
     in_window = F.col("created_at").between(ts_literal(start), ts_literal(end))
     months = (stream.filter(not_excluded("status"))
@@ -88,7 +92,7 @@ def cohort_activity(spark: SparkSession, source: str, root: str, start=cohorts.S
                    F.count_if(in_window).alias("n_in_window")))
 
     run(update_state(months, state_sink), checkpoint)
-    state = newest_per_key(store.read(spark, state_sink, _MONTHS), ["user_id", "month"])
+    state = current_state(spark, state_sink, _MONTHS, ["user_id", "month"])
     state = state.withColumn("first_date", F.min("first_in_month").over(Window.partitionBy("user_id")))
     return cohorts.cohort_cells(state, start, end, periods)
 
@@ -127,7 +131,7 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------- RFM metrics
 
 _TOTALS = ("customername string, quantityordered decimal(18,4), complete boolean, n long, last_date date, "
-           f"sales_sum decimal(28,4), {BATCH} long")
+           "sales_sum decimal(28,4)")
 
 
 def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: float = 1.5,
@@ -154,8 +158,7 @@ def rfm_metrics(spark: SparkSession, source: str, root: str, as_of=None, k: floa
                   F.sum("sales").cast("decimal(28,4)").alias("sales_sum")))
     run(update_state(state, state_sink), checkpoint)
     quarantine_query.awaitTermination()
-    current = newest_per_key(store.read(spark, state_sink, _TOTALS),
-                             ["customername", "quantityordered", "complete"])
+    current = current_state(spark, state_sink, _TOTALS, ["customername", "quantityordered", "complete"])
     return metrics_from_state(current, as_of, k)
 
 

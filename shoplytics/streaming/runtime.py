@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import upsert
+from shoplytics.sources import parts
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH = "_batch"
+#: Batches after which the state's log is compacted.
+BATCHES = 8
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -39,13 +42,12 @@ def append_to(stream: DataFrame, sink: str):
 
 
 def update_state(stream: DataFrame, sink: str):
-    """A writer that appends each batch's changed aggregates with the batch number.
+    """A writer that adds each batch's changed aggregates, with the batch number, as one part.
 
-    A batch repeated after a stop adds the same rows again; :func:`newest_per_key`
-    reads them as one.
+    A batch repeated after a stop is there already and adds nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
+        parts.add(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), sink, f"batch-{batch_id}")
 
     return stream.writeStream.outputMode("update").foreachBatch(write)
 
@@ -63,6 +65,14 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key, the row of the newest batch that wrote it."""
-    return upsert.newest_per_key(log, keys, BATCH)
+def current_state(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
+    """For each key, the aggregates of the newest batch that changed them.
+
+    Superseded rows are dropped from time to time, so reading takes as long as
+    the state is large, however many batches there were.
+    """
+    schema = f"{schema}, {BATCH} long"
+    newest = lambda log: upsert.newest_rows(log, keys, BATCH)
+    if len(parts.live_parts(spark, sink)) >= BATCHES:
+        parts.compact(spark, sink, schema, newest)
+    return newest(parts.read(spark, sink, schema)).drop(BATCH)
