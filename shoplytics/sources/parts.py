@@ -32,14 +32,16 @@ def fingerprint(df: DataFrame) -> str:
     return "-".join(str(v) for v in df.agg(F.count(F.lit(1)), of(0), of(1)).first())
 
 
-def add(df: DataFrame, root: str, name: str | None = None) -> bool:
+def add(df: DataFrame, root: str, name: str | None = None, write_again: bool = False) -> bool:
     """Add the rows of ``df`` as one delivery; False if they were there already.
 
     ``name`` tells deliveries apart instead of their content, where the caller
-    knows better, such as the number of a stream's batch.
+    knows better, such as the number of a stream's batch. A stream also has to
+    ``write_again`` what is there, as Spark expects it to process every batch;
+    the delivery still counts once.
     """
     name = name or fingerprint(df)
-    if finished(df.sparkSession, f"{root}/{name}/*/rows"):
+    if not write_again and finished(df.sparkSession, f"{root}/{name}/*/rows"):
         return False
     df.write.parquet(f"{root}/{name}/{run_name()}/rows")
     return True

@@ -44,10 +44,10 @@ def append_to(stream: DataFrame, sink: str):
 def update_state(stream: DataFrame, sink: str):
     """A writer that adds each batch's changed aggregates, with the batch number, as one part.
 
-    A batch repeated after a stop is there already and adds nothing.
+    A batch repeated after a stop has the same name and counts once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts.add(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), sink, f"batch-{batch_id}")
+        parts.add(batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), sink, f"batch-{batch_id}", write_again=True)
 
     return stream.writeStream.outputMode("update").foreachBatch(write)
 

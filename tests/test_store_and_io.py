@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import sales, upsert
 from shoplytics.plans import jobs
-from shoplytics.sources import schemas, store, tables
+from shoplytics.sources import parts, schemas, store, tables
 from tests.fixtures import items_g1
 
 
@@ -24,6 +24,51 @@ def test_each_run_has_its_own_folder(spark):
     assert second.columns == ["id", "kind"]
 
 
+def test_the_newest_complete_table_is_current(spark):
+    root = scratch() + "/t"
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        store.current(spark, root)
+    store.save(spark.range(3), root)
+    store.save(spark.range(5), root)
+    # a run that stored rows and then broke off
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/{store.run_name()}")
+    assert store.current(spark.newSession(), root).count() == 5
+
+
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_deliveries_are_compacted_unnoticed(spark):
+    root, items = scratch(), items_g1(spark).union(items_g1(spark))
+    schema = items.schema
+    assert parts.read(spark, root, schema).count() == 0
+    for n in range(3):
+        part = items.filter(items.id % 4 == n)
+        assert parts.add(part, root) and not parts.add(part.orderBy("status"), root)
+    # a compaction that wrote rows but was never finished
+    name = f"{root}/compacted-0/run"
+    spark.createDataFrame([("compacted-0", p) for p in parts.live_parts(spark, root)], "part string, merged string").write.parquet(f"{name}/merged")
+    items.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{name}/rows")
+    assert same_rows(parts.read(spark, root, schema), items.filter("id % 4 < 3"))
+    # a delivery arrives while another compaction runs
+    late = items.filter("id % 4 = 3")
+    assert parts.compact(spark, root, schema, lambda rows: (parts.add(late, root), rows)[1]) == 3
+    assert same_rows(parts.read(spark, root, schema), items) and len(parts.live_parts(spark, root)) == 2
+    assert parts.compact(spark, root, schema) == 2 and parts.compact(spark, root, schema) == 0
+    assert same_rows(parts.read(spark, root, schema), items) and len(parts.live_parts(spark, root)) == 1
+    assert not parts.add(late, root)
+
+
+def test_compactions_at_the_same_time_repeat_nothing(spark):
+    root = scratch()
+    for n in range(3):
+        parts.add(spark.range(n, n + 1), root)
+    both = lambda rows: (parts.compact(spark, root, "id long"), rows)[1]
+    parts.compact(spark, root, "id long", both)
+    assert sorted(r[0] for r in parts.read(spark, root, "id long").collect()) == [0, 1, 2]
+
+
 def test_months_replace_only_themselves(spark):
     root = scratch() + "/items"
     items = items_g1(spark).union(items_g1(spark).limit(1).withColumn("created_at", F.lit(None).cast("timestamp_ntz")))
@@ -56,6 +101,19 @@ def test_deliveries_are_merged_once(spark):
     assert jobs.rows_without_key(spark, root, schemas.ORDER_ITEM).count() == 2
 
 
+def test_a_replay_under_another_name_changes_nothing(spark, monkeypatch):
+    base = scratch()
+    folder, root = f"{base}/order_item.parquet", f"{base}/target"
+    monkeypatch.setattr(jobs, "RUNS", 3)  # compacts on the way
+    first = items_g1(spark).withColumn("id", F.when(F.col("id") > 2, F.col("id")))
+    second = items_g1(spark).filter("id = 5").withColumn("status", F.lit("Shipped"))
+    for delivery in (first, second, first, first):
+        delivery.coalesce(1).write.mode("append").parquet(folder)
+        target = jobs.merge_deliveries(tables.order_items(spark, base), root)
+    assert {r["id"]: r["status"] for r in target.collect()}[5] == "Shipped" and target.count() == 8
+    assert jobs.rows_without_key(spark, root, schemas.ORDER_ITEM).count() == 2
+
+
 @pytest.mark.parametrize("change", [lambda df: df.withColumnRenamed("user_id", "buyer"),
                                     lambda df: df.withColumn("user_id", F.col("user_id").cast("string"))])
 def test_wrong_columns_fail(spark, change):
@@ -65,6 +123,42 @@ def test_wrong_columns_fail(spark, change):
         jobs.ingest_order_items(spark, folder)
 
 
+@pytest.mark.parametrize("bad_first", [True, False])
+def test_a_file_without_a_declared_column_fails(spark, bad_first):
+    folder = scratch()
+    whole, lacking = items_g1(spark), items_g1(spark).drop("user_id")
+    for df in (lacking, whole) if bad_first else (whole, lacking):
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/order_item.parquet")
+    with pytest.raises(Exception, match="user_id"):
+        jobs.ingest_order_items(spark, folder)
+
+
+def csv_folder(text: str) -> str:
+    folder = scratch()
+    os.mkdir(f"{folder}/products.csv")
+    header = "id,cost,category,name,brand,retail_price,department,sku,distribution_center_id\n"
+    with open(f"{folder}/products.csv/a.csv", "w") as file:
+        # invented rows: spaces, quotes, commas, a line break, an empty string and a missing value
+        file.write(header + '1,1.5000,"Tops, plain"," say ""hi""\nthere ","",2,Women,0012,\n')
+    with open(f"{folder}/products.csv/b.csv", "w") as file:
+        file.write(text if text.startswith("id") else header + text)
+    return folder
+
+
+def test_csv_text_survives_the_import(spark):
+    got = jobs.ingest_products(spark, csv_folder("2,1,,é,b,2,Men,7,1\n")).orderBy("id").collect()
+    assert tuple(got[0])[2:9] == ("Tops, plain", ' say "hi"\nthere ', "", got[0]["retail_price"], "Women", "0012", None)
+    assert got[1]["category"] is None and got[1]["name"] == "é"
+
+
+@pytest.mark.parametrize("text,column", [
+    ("2,cheap,Tops,n,b,2,Men,7,1\n", "cost"), ("2,1.00001,Tops,n,b,2,Men,7,1\n", "cost"), ("x2,1,Tops,n,b,2,Men,7,1\n", "id"),
+    ("id,price,category,name,brand,retail_price,department,sku,distribution_center_id\n", "price")])
+def test_csv_that_doesnt_fit_fails_with_file_and_column(spark, text, column):
+    with pytest.raises(Exception, match=rf"(?s)b\.csv.*{column}|{column}.*b\.csv"):
+        jobs.ingest_products(spark, csv_folder(text))
+
+
 def test_jobs_read_csv_exports(spark, sf001):
     folder = scratch()
     raw = tables.sales_raw(spark, sf001).limit(500).cache()

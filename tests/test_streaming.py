@@ -93,3 +93,21 @@ def test_rfm_metrics_stream(spark, sf001):
     got = jobs.rfm_metrics(spark, src, out, as_of="2025-06-30", max_files_per_trigger=1)
     expected = rfm.rfm_metrics(sales.clean_sales(sales.typed_sales(df)), as_of="2025-06-30")
     assert normalise(spark_rows(got)) == normalise(spark_rows(expected))
+
+
+def test_each_period_has_its_own_stream(spark, sf001):
+    df, src, out = staged(spark, sf001, "order_item", parts=2)
+    for year in (2023, 2022):
+        period = f"{year}-01-01 00:00:00", f"{year}-12-31 00:00:00"
+        assert normalise(spark_rows(jobs.last_purchase(spark, src, out, *period))) == normalise(spark_rows(churn.last_purchase(df, *period)))
+
+
+def test_the_state_of_many_batches_is_compacted(spark, sf001, monkeypatch):
+    from shoplytics.sources import parts
+    from shoplytics.streaming import runtime
+    monkeypatch.setattr(runtime, "BATCHES", 3)
+    df, src, out = staged(spark, sf001, "order_item", parts=4)
+    got = jobs.last_purchase(spark, src, out, max_files_per_trigger=1)
+    assert normalise(spark_rows(got)) == normalise(spark_rows(churn.last_purchase(df)))
+    sinks = [f for f, _, _ in os.walk(out) if os.path.basename(f) == "sink"]
+    assert [len(parts.live_parts(spark, sink)) for sink in sinks] == [1]
