@@ -17,6 +17,7 @@ from shoplytics.llm.pieces import decode_texts, encode_texts
 from shoplytics.llm.pseudonyms import pseudonymise_texts
 from shoplytics.llm.quality import judge_quality
 from shoplytics.llm.sharding import shard_documents
+from shoplytics.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, labelled_urls, learn_filter
 
 #: Key of the pseudonyms in samples; a real corpus needs a secret one.
 SAMPLE_KEY = b"sample key"
@@ -25,6 +26,10 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: Target weights; what isn't named weighs 1.
 TARGET_WEIGHTS = {"domain": {"note": 1, "article": 5, "book": 4}, "lang": {"en": 3}}
 
+#: Hosts and paths whose pages are known to be wanted or not.
+URL_RULES = [Rule(ALLOW, "org/"), Rule(BLOCK, "example.org/es/"), Rule(BLOCK, "example.org/en/1"), Rule(ALLOW, "com/fr/"),
+             Rule(BLOCK, "com/de/")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -99,3 +104,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     return score_texts(_table(spark, folder, "documents"), ~in_fold("doc_id", 10, 0))
+
+
+def filtered_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each web page, by rules for its URL and else by what spam URLs look like."""
+    model = learn_filter(labelled_urls(spark))
+    return filter_urls(_table(spark, folder, "pages"), model, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_score")
