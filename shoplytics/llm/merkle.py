@@ -29,17 +29,18 @@ FAN = 3
 BLOCK_LEVELS = 8
 BLOCK = FAN ** BLOCK_LEVELS
 
+# Hashes are kept as their 32 bytes, half as long as text, and turned to hex text to be hashed further.
 _CLIMB = """
 WITH RECURSIVE climb(leaf, block, level, node, slot, hash, siblings) AS (
-    SELECT leaf, block, 0, node, slot, hash, '' FROM {leaves}
+    SELECT leaf, block, 0, node, slot, hash, X'' FROM {leaves}
     UNION ALL
     SELECT /*+ MERGE(n) */ c.leaf, c.block, c.level + 1, n.parent, n.slot,
-           if(c.hash IS NULL, NULL, sha2(concat_ws('', slice(n.children, 1, c.slot), c.hash, slice(n.children, c.slot + 2, 3)), 256)),
-           concat_ws('', slice(n.children, 1, c.slot), slice(n.children, c.slot + 2, 3))
+           unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.slot), c.hash, substring(n.children, 32 * c.slot + 33)))), 256)),
+           concat(substring(n.children, 1, 32 * c.slot), substring(n.children, 32 * c.slot + 33))
     FROM climb c JOIN {nodes} n ON n.block = c.block AND n.level = c.level + 1 AND n.node = c.node
 )
-SELECT leaf, max_by(hash, level) AS folded_root,
-       sha2(array_join(transform(array_sort(collect_list(struct(level, siblings))), s -> s.siblings), ''), 256) AS proof_sha256
+SELECT leaf, max_by(hash, level) AS folded,
+       aggregate(array_sort(collect_list(struct(level, siblings))), X'', (all, s) -> concat(all, s.siblings)) AS siblings
 FROM climb GROUP BY leaf
 """
 
@@ -53,24 +54,29 @@ class Manifest(NamedTuple):
 
 
 def row_hash(columns: list[str]) -> Column:
-    """SHA-256 of a row: each value as its length in bytes, a colon and its text; `-` if null."""
+    """SHA-256 of a row, in bytes: each value as its length in bytes, a colon and its text; `-` if null."""
     text = lambda c: F.col(c).cast("string")
     part = lambda c: F.when(F.col(c).isNull(), "-").otherwise(F.concat(F.octet_length(text(c)), F.lit(":"), text(c)))
-    return F.sha2(F.concat(*map(part, columns)), 256)
+    return F.unhex(F.sha2(F.concat(*map(part, columns)), 256))
+
+
+def as_text(hashes: Column) -> Column:
+    """Hashes in a row as small hex digits."""
+    return F.lower(F.hex(hashes))
 
 
 def _levels(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
     """(levels, roots) of the trees over nodes(tree, size, at, hash).
 
     size is the number of a tree's nodes on the level, at their place from 0.
-    Each level has a row per run: tree, size, at, hash and the children's hashes.
+    Each level has a row per run: tree, size, at, hash and the children's hashes in a row.
     """
     levels, roots = [], nodes.where("size = 1")
     while largest > 1:
         run = F.array_sort(F.collect_list(F.struct("at", "hash")))
         nodes = stored(nodes.where("size > 1").groupBy("tree", F.ceil(F.col("size") / FAN).alias("size"), F.floor(F.col("at") / FAN).alias("at"))
-                       .agg(run["hash"].alias("children"))
-                       .withColumn("hash", F.sha2(F.array_join("children", ""), 256)))
+                       .agg(F.aggregate(run, F.expr("X''"), lambda all, child: F.concat(all, child["hash"])).alias("children"))
+                       .withColumn("hash", F.unhex(F.sha2(as_text(F.col("children")), 256))))
         levels.append(nodes)
         roots = roots.unionByName(nodes.where("size = 1").drop("children"))
         largest = -(-largest // FAN)
@@ -106,7 +112,7 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
     top_levels, root = _levels(top.select(F.lit(-1).cast("long").alias("tree"), F.lit(groups).alias("size"), "at", "hash"), groups)
 
     # the rows of a single-row table have no node above them
-    nodes = stored(trees.selectExpr("tree AS block", "1 AS level", "at AS node", "at AS parent", "0 AS slot", "array(group) AS children").limit(0))
+    nodes = stored(trees.selectExpr("tree AS block", "1 AS level", "at AS node", "at AS parent", "0 AS slot", "X'' AS children").limit(0))
     last_block = F.floor((F.col("leaves") - 1) / BLOCK)
     for level, built in enumerate(levels, 1):
         # below a node lies part of a block up to BLOCK_LEVELS, and several blocks above
@@ -125,7 +131,7 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
         "position", "id", "hash", (F.col("tree") + F.floor(F.col("at") / BLOCK) * BLOCK).alias("block"),
         *_link("node", F.col("group_at") if groups > 1 else None), "subroot")
     top_hash = root.first()
-    return Manifest(stored(leaves), stored(nodes), top_hash and top_hash["hash"])
+    return Manifest(stored(leaves), stored(nodes), top_hash and top_hash["hash"].hex())
 
 
 def _link(name: str, group_at: Column | None) -> list[Column]:
@@ -168,10 +174,11 @@ def check_copy(manifest: Manifest, copy: DataFrame, columns: list[str], id_colum
     usual = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # read when the query runs, so it runs here
     try:
-        paths = stored(spark.sql(_CLIMB, leaves=stored(start), nodes=manifest.nodes))
+        paths = stored(spark.sql(_CLIMB, leaves=start, nodes=manifest.nodes))
     finally:
         spark.conf.set(limit, usual)
     root = F.lit(manifest.root).cast("string")
     return leaves.join(paths, leaves["position"] == paths["leaf"]).select(
-        F.col("id").alias(id_column), F.col("hash").alias("leaf"), "subroot", root.alias("root"), "proof_sha256", "folded_root",
-        F.coalesce(F.col("folded_root") == root, F.lit(False)).alias("verified"))
+        F.col("id").alias(id_column), as_text(F.col("hash")).alias("leaf"), as_text(F.col("subroot")).alias("subroot"), root.alias("root"),
+        F.sha2(as_text(F.col("siblings")), 256).alias("proof_sha256"), as_text(F.col("folded")).alias("folded_root"),
+        F.coalesce(as_text(F.col("folded")) == root, F.lit(False)).alias("verified"))
