@@ -2,11 +2,11 @@
 
 Rows are dealt over parts of bounded size, and queries over blocks. Each task
 builds an M-tree over one part: pages of routing objects, each with the radius
-that covers what lies below it and its distance from the page's own object. A
-query opens pages in the order of the best score they could hold, until that is
-worse than what it has found. By the triangle inequality, stored distances rule
-out entries before their own distance is computed. The best of all parts are
-merged in the end.
+that covers what lies below it and its distance from the page's own object. Every
+query goes to the page that could hold the best score, until no page can improve
+on what it has found. Queries that are at the same page share one matrix product.
+By the triangle inequality, stored distances rule out pages before any distance is
+computed. The best of all parts are merged in the end.
 
 An inner product is half of |q|² + |x|² - d(q, x)², so a page also keeps the
 largest |x|² below it.
@@ -14,7 +14,6 @@ largest |x|² below it.
 
 from __future__ import annotations
 
-import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.llm.vectors import is_complete, to_matrix, whole_numbers
+
 #: Rows per part, queries per block, entries per page.
-PART_ROWS, BLOCK_QUERIES, PAGE = 8192, 4096, 64
+PART_ROWS, BLOCK_QUERIES, PAGE = 8192, 4096, 256
+_NONE = np.iinfo(np.int64).min
 
 
 class Page(NamedTuple):
-    """Entries of a node, with arrays by entry; a leaf's entries are rows, sorted by id."""
+    """Entries of a node, with arrays by entry; a leaf's entries are rows, below are their numbers."""
 
     vectors: np.ndarray
     to_parent: np.ndarray      # distance from the object that leads to this page
@@ -42,7 +44,7 @@ def build_tree(vectors: np.ndarray, ids: np.ndarray, center: np.ndarray) -> Page
     to_parent = np.sqrt(((vectors - center) ** 2).sum(1))
     if len(ids) > PAGE:
         # routing objects are spread over the distances from the center
-        chosen = np.argsort(to_parent, kind="stable")[np.linspace(0, len(ids) - 1, min(PAGE, len(ids) // 16 + 2)).astype(int)]
+        chosen = np.argsort(to_parent, kind="stable")[np.linspace(0, len(ids) - 1, min(PAGE, 4 * len(ids) // PAGE + 2)).astype(int)]
         objects = np.unique(vectors[chosen], axis=0)
         square = (objects ** 2).sum(1)
         nearest = (square[None] - 2 * vectors @ objects.T).argmin(1)
@@ -57,42 +59,53 @@ def build_tree(vectors: np.ndarray, ids: np.ndarray, center: np.ndarray) -> Page
     return Page(vectors[order], to_parent[order], norms[order], None, ids[order])
 
 
-def search_tree(root: Page, query: np.ndarray, own_id: int, count: int) -> list[tuple[float, int]]:
-    """The best (score, -id) of all rows but those of own_id, in ascending order."""
-    best: list[tuple[float, int]] = []
-    square = float(query @ query)
-    # what an entry can score at best, if it is at least so far away; rounding never hides an entry
-    bound = lambda norms, far: (square + norms - np.maximum(far, 0) ** 2) / 2 * (1 + 1e-12) + 1e-6
-    open_ = [(-np.inf, 0, root, float(np.sqrt(square)))]  # the root's parent is the origin
-    opened = 0
-    while open_:
-        top, _, page, distance = heapq.heappop(open_)
-        least = best[0][0] if len(best) == count else -np.inf
-        if -top < least:
-            break
-        radii = 0.0 if page.radii is None else page.radii
-        left = np.flatnonzero(bound(page.norms, np.abs(distance - page.to_parent) - radii) >= least)
-        if not len(left):
-            continue
-        scores = page.vectors[left] @ query
-        if page.radii is None:
-            if len(best) == count:
-                left, scores = left[scores >= least], scores[scores >= least]
-            for i in np.argsort(-scores, kind="stable")[: count + 1 if own_id not in page.below else None]:
-                entry = (float(scores[i]), -int(page.below[left[i]]))
-                if entry[1] == -own_id:
-                    continue
-                if len(best) < count:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-            continue
-        far = np.sqrt(np.maximum(square + (page.vectors[left] ** 2).sum(1) - 2 * scores, 0))
-        for i, d, b in zip(left, far, bound(page.norms[left], far - page.radii[left])):
-            if b >= least:
-                opened += 1
-                heapq.heappush(open_, (-b, opened, page.below[i], d))
-    return sorted(best)
+def search_tree(root: Page, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The best rows for each query as numbers score * len(ids) - row, of which larger ones are better.
+
+    ids holds the rows' ids in ascending order, so that equal scores are ranked by
+    id. Rows with the query's own id are left out; _NONE stands for no row.
+    """
+    square = (queries ** 2).sum(1)
+    best = np.full((len(queries), count), _NONE)
+    least = np.full(len(queries), -np.inf)  # the score to beat
+
+    def bound(norms: np.ndarray, far: np.ndarray, who: np.ndarray) -> np.ndarray:
+        """What an entry can score at best if it is at least so far away; rounding never hides one."""
+        return (square[who, None] + norms - np.maximum(far, 0) ** 2) / 2 * (1 + 1e-12) + 1e-6
+
+    pages, first_child = [root], {}
+    distance = [np.sqrt(square)]  # of the queries from each page's object; the root's is the origin
+    top = np.full((len(queries), 1), np.inf)  # what each open page can hold at best
+    while True:
+        at = top.argmax(1)
+        going = np.flatnonzero((top.max(1) >= least) & (top.max(1) > -np.inf))
+        if not len(going):
+            return best
+        for number in np.unique(at[going]):
+            page, who = pages[number], going[at[going] == number]
+            top[who, number] = -np.inf
+            # stored distances rule out entries, and queries for which none is left
+            radii = 0.0 if page.radii is None else page.radii
+            open_ = bound(page.norms, np.abs(distance[number][who, None] - page.to_parent) - radii, who) >= least[who, None]
+            who, open_ = who[open_.any(1)], open_[open_.any(1)]
+            scores = queries[who] @ page.vectors.T
+            if page.radii is None:
+                keys = scores.astype(np.int64) * len(ids) - page.below
+                keys[~open_ | (ids[page.below] == own[who, None])] = _NONE
+                keys = np.partition(np.concatenate([best[who], keys], 1), -count, axis=1)[:, -count:]
+                best[who], worst = keys, keys.min(1)
+                least[who] = np.where(worst == _NONE, -np.inf, -(-worst // len(ids)))
+                continue
+            if number not in first_child:
+                first_child[number] = len(pages)
+                pages += page.below
+                distance += [np.zeros(len(queries)) for _ in page.below]
+                top = np.concatenate([top, np.full((len(queries), len(page.below)), -np.inf)], 1)
+            far = np.sqrt(np.maximum(square[who, None] + (page.vectors ** 2).sum(1) - 2 * scores, 0))
+            children = first_child[number] + np.arange(len(page.below))
+            top[who[:, None], children] = np.where(open_, bound(page.norms, far - page.radii, who), -np.inf)
+            for child, away in zip(children, far.T):
+                distance[child][who] = away
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, scale: float = 64.0, id_column: str = "vec_id",
@@ -106,11 +119,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, scale
     differ in length, the shorter one counts as ending in zeros. Rows that repeat
     an id count once for each different vector.
     """
-    vector = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    number = F.col(vector_column)
-    wrong = F.exists(number, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = vectors.where(F.col(id_column).isNotNull() & number.isNotNull() & ~F.coalesce(wrong, F.lit(True))).select(
-        F.col(id_column).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks")).distinct()
+    vector = F.col(vector_column)
+    rows = vectors.where(F.col(id_column).isNotNull() & is_complete(vector)).select(
+        F.col(id_column).cast("long").alias("id"), whole_numbers(vector, scale).alias("vector"), is_query.alias("asks")).distinct()
     total, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     parts, blocks = max(1, -(-total // PART_ROWS)), max(1, -(-asked // BLOCK_QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -118,22 +129,19 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, scale
     data = rows.select("id", "vector", place(parts).alias("part"), every(blocks).alias("block"))
     queries = rows.where("asks").select("id", "vector", place(blocks).alias("block"), every(parts).alias("part"))
 
-    def matrix(table: pa.Table, width: int) -> np.ndarray:
-        column = table.column("vector").combine_chunks()
-        sizes = column.value_lengths().to_numpy()
-        out = np.zeros((len(sizes), width))
-        out[np.arange(width)[None, :] < sizes[:, None]] = column.flatten().to_numpy()
-        return out
-
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, int]] = []
+        asking, near, scores = [np.zeros(0, np.int64)] * 3
         if left.num_rows and right.num_rows:
+            right = right.sort_by("id")
             width = max(max(t.column("vector").combine_chunks().value_lengths().to_numpy().max() for t in (left, right)), 1)
-            tree = build_tree(matrix(right, width), right.column("id").to_numpy(), np.zeros(width))
-            for query, own in zip(matrix(left, width), left.column("id").to_pylist()):
-                found += [(own, -i, int(score)) for score, i in search_tree(tree, query, own, count)]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
+            ids, own = right.column("id").to_numpy(), left.column("id").to_numpy()
+            tree = build_tree(to_matrix(right.column("vector"), width), np.arange(len(ids)), np.zeros(width))
+            found = search_tree(tree, to_matrix(left.column("vector"), width), own, ids, count)
+            rows, places = np.nonzero(found != _NONE)
+            found = found[rows, places]
+            scores = -(-found // len(ids))
+            asking, near = own[rows], ids[scores * len(ids) - found]
+        return pa.table({"query_id": asking, "vec_id": near, "score": scores})
 
     best = queries.groupBy("part", "block").cogroup(data.groupBy("part", "block")).applyInArrow(
         search, "query_id long, vec_id long, score long")
