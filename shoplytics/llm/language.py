@@ -97,14 +97,14 @@ def learn_languages(docs: DataFrame, text_column: str = "text", language_column:
     Rows without a letter or a language don't count; None if no row is left.
     """
     order = F.xxhash64(F.col(order_column), F.lit(7))
-    rows = docs.where(F.col(language_column).isNotNull()).select(
+    rows = docs.where(F.col(language_column).isNotNull() & F.col(text_column).rlike(HAS_LETTER)).select(
         F.col(text_column).alias("text"), F.col(language_column).alias("language"), order.alias("order"))
     counts = stored(rows.groupBy("language").count())
     counts = F.broadcast(counts) if counts.count() <= MOST_BROADCAST else counts
     # twice as many as needed, before they are put in order
     likely = F.pmod("order", F.lit(1_000_000)) * F.col("count") <= 2_000_000 * TEXTS_PER_LANGUAGE
     place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    some = (rows.where(F.col("text").rlike(HAS_LETTER)).join(counts, "language").where(likely)
+    some = (rows.join(counts, "language").where(likely)
             .withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).select("language", "text"))
 
     def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

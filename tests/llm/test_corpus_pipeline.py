@@ -47,3 +47,9 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.written(stage(spark, docs, ""))
     assert docs.count() == 0
+
+
+def test_documents_labelled_undetermined_stay(spark):
+    rows = [(i, text, "und", source, n) for i, text, _, source, n in made_up_documents()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 90

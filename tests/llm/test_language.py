@@ -1,5 +1,6 @@
 import random
 
+from shoplytics.llm import language
 from shoplytics.llm.language import identify_languages, in_fold, learn_languages
 
 #: Syllables of made-up languages; two share an alphabet.
@@ -32,3 +33,11 @@ def test_odd_rows(spark):
     assert learn_languages(none) is None
     assert identify_languages(none, None).collect() == []
     assert {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
+
+
+def test_languages_with_few_usable_rows_are_learned(spark, monkeypatch):
+    """Most rows of one language are without a letter, more than the sample is large."""
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 20)
+    rows = made_up_texts(20) + [(i, "cc", "12 34") for i in range(100, 4100)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert learn_languages(docs).languages == ["aa", "bb", "cc"]
