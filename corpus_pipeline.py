@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm.language import HAS_LETTER, UNKNOWN, identify_languages, learn_languages
+from shoplytics.llm.language import HAS_LETTER, identify_languages, learn_languages
 from shoplytics.llm.mixing import mix_sources
 from shoplytics.llm.overlap_join import overlap_components
 from shoplytics.llm.pieces import encode_texts
@@ -25,11 +25,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Texts that are null or have no letter go. If no document names its language,
     there is nothing to learn from, and languages stay missing.
     """
+    docs = docs.where(F.col("text").rlike(HAS_LETTER))
     model = learn_languages(docs)
     if model is None:
-        return docs.where(F.col("text").rlike(HAS_LETTER))
+        return docs
     found = identify_languages(docs, model, language_column="__found", score_column="__score")
-    return found.where(F.col("__found") != UNKNOWN).withColumn("lang", F.coalesce("lang", "__found")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "__found")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
