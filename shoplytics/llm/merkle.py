@@ -30,16 +30,22 @@ BLOCK_LEVELS = 8
 BLOCK = FAN ** BLOCK_LEVELS
 
 # Hashes are kept as their 32 bytes, half as long as text, and turned to hex text to be hashed further.
-_CLIMB = """
-WITH RECURSIVE climb(leaf, block, level, node, slot, hash, siblings) AS (
-    SELECT leaf, block, 0, node, slot, hash, X'' FROM {leaves}
+# One step up: what the leaf has below is hashed with its siblings from the node above.
+_STEP = """
+    SELECT {hint} c.leaf, c.block, c.level + 1 AS level, n.parent AS node, n.slot,
+           if(n.children IS NULL, c.hash, unhex(sha2(lower(hex(concat(
+               substring(n.children, 1, 32 * c.slot), c.hash, substring(n.children, 32 * c.slot + 33)))), 256))) AS hash,
+           coalesce(concat(substring(n.children, 1, 32 * c.slot), substring(n.children, 32 * c.slot + 33)), X'') AS siblings
+    FROM {below} c {kind} JOIN {nodes} n ON n.block = c.block AND n.level = c.level + 1 AND n.node = c.node
+"""
+# The first step takes the many nodes right above the leaves, so the recursion only joins the fewer ones further up.
+_CLIMB = f"""
+WITH RECURSIVE climb AS (
+    {_STEP.format(hint="", below="{leaves}", kind="LEFT", nodes="{first}")}
     UNION ALL
-    SELECT /*+ MERGE(n) */ c.leaf, c.block, c.level + 1, n.parent, n.slot,
-           unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.slot), c.hash, substring(n.children, 32 * c.slot + 33)))), 256)),
-           concat(substring(n.children, 1, 32 * c.slot), substring(n.children, 32 * c.slot + 33))
-    FROM climb c JOIN {nodes} n ON n.block = c.block AND n.level = c.level + 1 AND n.node = c.node
+    {_STEP.format(hint="/*+ MERGE(n) */", below="climb", kind="", nodes="{nodes}")}
 )
-SELECT leaf, max_by(hash, level) AS folded,
+SELECT leaf, max(if(node IS NULL, hash, NULL)) AS folded,
        aggregate(array_sort(collect_list(struct(level, siblings))), X'', (all, s) -> concat(all, s.siblings)) AS siblings
 FROM climb GROUP BY leaf
 """
@@ -66,15 +72,16 @@ def as_text(hashes: Column) -> Column:
 
 
 def _levels(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
-    """(levels, roots) of the trees over nodes(tree, size, at, hash).
+    """(levels, roots) of the trees over nodes(tree, leaves, group_at, size, at, hash).
 
     size is the number of a tree's nodes on the level, at their place from 0.
-    Each level has a row per run: tree, size, at, hash and the children's hashes in a row.
+    leaves and group_at, the same for all nodes of a tree, are handed on. Each
+    level has a row per run: these columns, hash and the children's hashes in a row.
     """
     levels, roots = [], nodes.where("size = 1")
     while largest > 1:
         run = F.array_sort(F.collect_list(F.struct("at", "hash")))
-        nodes = stored(nodes.where("size > 1").groupBy("tree", F.ceil(F.col("size") / FAN).alias("size"), F.floor(F.col("at") / FAN).alias("at"))
+        nodes = stored(nodes.where("size > 1").groupBy("tree", "leaves", "group_at", F.ceil(F.col("size") / FAN).alias("size"), F.floor(F.col("at") / FAN).alias("at"))
                        .agg(F.aggregate(run, F.expr("X''"), lambda all, child: F.concat(all, child["hash"])).alias("children"))
                        .withColumn("hash", F.unhex(F.sha2(as_text(F.col("children")), 256))))
         levels.append(nodes)
@@ -104,12 +111,13 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
     groups, largest = (n or 0 for n in trees.agg(F.count("*"), F.max("size")).first())
 
     # equal groups are joined null-safe; the leaves of a large one may be split over tasks
-    leaves = placed.join(trees.drop("at"), placed["group"].eqNullSafe(trees["group"])).select(
-        "position", "id", "hash", "tree", "size", (F.col("position") - F.col("tree")).alias("at"))
-    levels, subroots = _levels(leaves.select("tree", "size", "at", "hash"), largest)
-    top = trees.select("tree", "at", F.col("size").alias("leaves")).join(subroots.select("tree", "hash"), "tree")
-    top = stored(top.withColumn("height", _height(F.col("leaves"))))
-    top_levels, root = _levels(top.select(F.lit(-1).cast("long").alias("tree"), F.lit(groups).alias("size"), "at", "hash"), groups)
+    leaves = placed.join(trees.withColumnRenamed("at", "group_at"), placed["group"].eqNullSafe(trees["group"])).select(
+        "position", "id", "hash", "tree", F.col("size").alias("leaves"), "group_at", "size",
+        (F.col("position") - F.col("tree")).alias("at"))
+    levels, subroots = _levels(leaves.drop("position", "id"), largest)
+    top = stored(subroots.select("tree", "leaves", F.col("group_at").alias("at"), "hash", _height(F.col("leaves")).alias("height")))
+    top_levels, root = _levels(top.select(F.lit(-1).cast("long").alias("tree"), F.lit(groups).alias("leaves"), F.lit(0).alias("group_at"),
+                                          F.lit(groups).alias("size"), "at", "hash"), groups)
 
     # the rows of a single-row table have no node above them
     nodes = stored(trees.selectExpr("tree AS block", "1 AS level", "at AS node", "at AS parent", "0 AS slot", "X'' AS children").limit(0))
@@ -121,13 +129,12 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
             blocks = F.array(F.floor(F.col("at") / below))
         else:
             blocks = F.sequence(F.col("at") * below, F.least((F.col("at") + 1) * below - 1, last_block))
-        rows = built.join(top.select("tree", "leaves", F.col("at").alias("group_at")), "tree")
-        nodes = nodes.unionAll(_node_rows(rows, blocks, F.lit(level), F.col("group_at") if groups > 1 else None))
+        nodes = nodes.unionAll(_node_rows(built, blocks, F.lit(level), F.col("group_at") if groups > 1 else None))
     for level, built in enumerate(top_levels, 1):
         rows = top.select("tree", "leaves", "height", F.floor(F.col("at") / FAN ** level).alias("at")).join(
             built.select("at", "size", "children"), "at")
         nodes = nodes.unionAll(_node_rows(rows, F.sequence(F.lit(0).cast("long"), last_block), F.col("height") + level, None))
-    leaves = leaves.join(top.select("tree", F.col("hash").alias("subroot"), F.col("at").alias("group_at")), "tree").select(
+    leaves = leaves.join(top.select("tree", F.col("hash").alias("subroot")), "tree").select(
         "position", "id", "hash", (F.col("tree") + F.floor(F.col("at") / BLOCK) * BLOCK).alias("block"),
         *_link("node", F.col("group_at") if groups > 1 else None), "subroot")
     top_hash = root.first()
@@ -169,12 +176,13 @@ def check_copy(manifest: Manifest, copy: DataFrame, columns: list[str], id_colum
     other = received.groupBy(F.col("id").alias("other_id")).agg(F.min("received").alias("other"))
     found = leaves.join(same, leaves["id"].eqNullSafe(same["same_id"]) & (leaves["hash"] == same["same"]), "left").join(
         other, leaves["id"].eqNullSafe(other["other_id"]), "left")
-    start = found.select(F.col("position").alias("leaf"), "block", "node", "slot", F.coalesce("same", "other").alias("hash"))
+    start = found.select(F.col("position").alias("leaf"), "block", F.lit(0).alias("level"), "node", "slot", F.coalesce("same", "other").alias("hash"))
     limit = "spark.sql.cteRecursionRowLimit"
     usual = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # read when the query runs, so it runs here
     try:
-        paths = stored(spark.sql(_CLIMB, leaves=start, nodes=manifest.nodes))
+        paths = stored(spark.sql(_CLIMB, leaves=start, first=manifest.nodes.where("level = 1"),
+                                 nodes=manifest.nodes.where("level > 1")))
     finally:
         spark.conf.set(limit, usual)
     root = F.lit(manifest.root).cast("string")
