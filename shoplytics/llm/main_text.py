@@ -5,8 +5,9 @@ menus, forms, adverts and the like; one of these that holds the page's heading,
 article or most of its text is gone into instead. The lengths of the text outside links are
 summed over a sliding window of neighbouring lines. The main text lies around
 the highest sum: it begins where the sums surge from zero and ends where they
-dive to zero again, as they do over a list of links. Other such regions with enough
-text belong to it, and so do the lines between them. On a page with
+dive to zero again, as they do over a list of links. Other regions whose sums rise
+above the page's average belong to it, and so do the page's heading and the lines
+between them. On a page with
 <article> or <main> elements, the lines of all of them together are searched, and
 each element with a line of main text is kept whole.
 """
@@ -25,8 +26,6 @@ from pyspark.sql import functions as F
 
 #: Lines whose text lengths are summed.
 WINDOW = 3
-#: Length of the text that makes a region main text beside the one of the highest sum.
-ENOUGH = 200
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -47,6 +46,10 @@ CHROME_WORDS = set(
     " copyright disclaimer".split())
 #: Those of them that name what readers wrote.
 READERS_WORDS = set("comment comments reply replies respond disqus".split())
+#: Words that say what shape an element has; beside one of CHROME_WORDS they leave its meaning as it is.
+SHAPE_WORDS = set(
+    "area bar block body box button buttons card container content count form group header icon icons inner item"
+    " items label link links list outer panel row section slot text title top bottom unit wrap wrapper".split())
 #: First parts of names that say what a page has, not what the element is, as in with-sidebar.
 _LAYOUT = re.compile(r"(?<![^\s])(?:with|without|has|no)[_-]\S*|(?<![^\s])[^\s_-]+[_-](?:\S*[_-])?widget(?![^\s_-])\S*")
 #: Elements that share a line with the text around them.
@@ -63,22 +66,37 @@ def _chrome_words(tag: str, attrs: str, in_article: bool) -> set[str] | None:
         return None if in_article and tag == "header" else {tag}
     if tag in ("body", "html", "article", "main") or "=" not in attrs:
         return {"comment"} if tag == "article" and "comment" in attrs.lower() else None
-    names = re.sub("(?<=[a-z])(?=[A-Z])", " ", _LAYOUT.sub("", " ".join("".join(x) for x in _NAMED.findall(attrs)))).lower()
+    names = re.sub("(?<=[a-z])(?=[A-Z])", "-", _LAYOUT.sub("", " ".join("".join(x) for x in _NAMED.findall(attrs)))).lower()
     words = {*re.split(r"[\s_-]+", names), *re.sub("[_-]", "", names).split()}
     found = words & CHROME_WORDS
     return found or ({"header"} if "header" in words and not in_article else None)
 
 
+def _surely_chrome(attrs: str) -> bool:
+    """Whether a whole name says so, as share-buttons does and share-price doesn't."""
+    for name in " ".join("".join(x) for x in _NAMED.findall(attrs)).split():
+        parts = {*re.split("[_-]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower())} - {""}
+        known = parts & CHROME_WORDS
+        if known & READERS_WORDS or known and all(p in CHROME_WORDS or p in SHAPE_WORDS or p.isdigit() for p in parts):
+            return True
+        if re.sub("[_-]", "", name).lower() in CHROME_WORDS:
+            return True
+    return False
+
+
 class _Content:
     """Where a page's headings, first article and text outside links stand among its tokens."""
 
     def __init__(self, page: str, tokens: list[re.Match], ends: dict[int, int]) -> None:
         self.marks: list[int] = []
-        self.before = [0]  # length of the text before each token
+        self.before = [0]  # length of the text outside links before each token
+        self.linked = [0]  # and of the text in links
         seen: set[str] = set()
         at, link_end = 0, -1
         for k, token in enumerate(tokens):
-            self.before.append(self.before[-1] + (len(page[at : token.start()].strip()) if k > link_end else 0))
+            length = len(page[at : token.start()].strip())
+            self.before.append(self.before[-1] + (length if k > link_end else 0))
+            self.linked.append(self.linked[-1] + (length if k <= link_end else 0))
             at = token.end()
             tag = (token["tag"] or "").lower()
             if token["close"] or tag not in ("a", "h1", "article", "main"):
@@ -98,6 +116,9 @@ class _Content:
             return False
         return 2 * (self.before[end + 1] - self.before[start + 1]) > self.length
 
+    def mostly_links(self, start: int, end: int) -> bool:
+        return self.linked[end + 1] - self.linked[start + 1] >= self.before[end + 1] - self.before[start + 1]
+
 
 def _closings(tokens: list[re.Match]) -> dict[int, int]:
     """Index of the token that ends each element; an element that nothing ends is missing."""
@@ -113,25 +134,26 @@ def _closings(tokens: list[re.Match]) -> dict[int, int]:
     return ends
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """(text, article, own) per line with text.
+def page_lines(page: str) -> list[tuple[str, int, int, bool]]:
+    """(text, article, own, heading) per line with text.
 
     article numbers the <article> or <main> around it, 0 for none; own is the
-    length of the text outside links, 0 if that has no letter or digit.
+    length of the text outside links, 0 if that has no letter or digit; heading
+    is True in an <h1>.
     """
     tokens = list(_TOKEN.finditer(page))
     ends = _closings(tokens)
     content = _Content(page, tokens, ends)
-    lines: list[tuple[str, int, int]] = []
+    lines: list[tuple[str, int, int, bool]] = []
     parts: list[str] = []
     outside: list[str] = []
-    link_end = -1
+    link_end = heading_end = -1
     articles = [(0, len(tokens))]
 
     def end_line() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
             own = text if len(outside) == len(parts) else "".join(outside).strip()
-            lines.append((text, articles[-1][0], len(own) if re.search(r"[^\W_]", own) else 0))
+            lines.append((text, articles[-1][0], len(own) if re.search(r"[^\W_]", own) else 0, k <= heading_end))
         parts.clear()
         outside.clear()
 
@@ -152,10 +174,15 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
             add(" ")
         if tag == "a" and not token["close"]:
             link_end = ends.get(k, k)
+        if tag == "h1" and not token["close"]:
+            heading_end = ends.get(k, k)
         while k >= articles[-1][1]:
             articles.pop()
         if tag and not token["close"]:
             words = _chrome_words(tag, token["attrs"], len(articles) > 1) if k in ends else None
+            if words and len(articles) > 1 and tag not in CHROME_TAGS and tag != "article" and not (
+                    _surely_chrome(token["attrs"]) or content.mostly_links(k, ends[k])):
+                words = None
             if words and (tag == "article" or not content.within(k, ends[k], words)):
                 end_line()
                 k = ends[k]
@@ -170,17 +197,18 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     return lines
 
 
-def _text_span(length: np.ndarray) -> slice:
-    """The lines from the first to the last region between a surge and a dive that holds enough text."""
+def _text_span(length: np.ndarray, heading: np.ndarray) -> slice:
+    """The lines from the first to the last region between a surge and a dive that is main text."""
     sums = np.convolve(length, np.ones(WINDOW, dtype=int))[WINDOW // 2 :][: len(length)]
     edges = np.diff(np.r_[0, sums > 0, 0])
     surges, dives = np.flatnonzero(edges > 0), np.flatnonzero(edges < 0)
-    before = np.r_[0, np.cumsum(length)]
-    enough = before[dives] - before[surges] >= ENOUGH
-    enough[np.searchsorted(surges, sums.argmax(), side="right") - 1] = True
-    start = surges[enough][0]
-    inside = start + np.flatnonzero(length[start : dives[enough][-1]])
-    return slice(inside[0], inside[-1] + 1)
+    main = np.maximum.reduceat(sums, surges) > sums.mean()
+    peak = sums.argmax()
+    main[np.searchsorted(surges, peak, side="right") - 1] = True
+    start, end = surges[main][0], dives[main][-1]
+    inside = start + np.flatnonzero(length[start:end])
+    titles = np.flatnonzero(heading[: peak + 1])
+    return slice(min([inside[0], *titles[-1:]]), inside[-1] + 1)
 
 
 def main_text(page: str | None) -> str:
@@ -188,14 +216,14 @@ def main_text(page: str | None) -> str:
     lines = page_lines(page or "")
     if not lines:
         return ""
-    _, article, length = (np.array(x) for x in zip(*lines))
+    _, article, length, heading = (np.array(x) for x in zip(*lines))
     if not length.any():  # nothing but links
-        length = np.array([len(text) for text, _, _ in lines])
+        length = np.array([len(line[0]) for line in lines])
     inside = np.flatnonzero(article)
     if not length[inside].any():
         inside = np.arange(len(lines))
     kept = np.zeros(len(lines), dtype=bool)
-    kept[inside[_text_span(length[inside])]] = True
+    kept[inside[_text_span(length[inside], heading[inside])]] = True
     kept |= (article > 0) & np.isin(article, article[kept])
     return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 

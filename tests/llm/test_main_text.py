@@ -45,6 +45,25 @@ def test_text_on_both_sides_of_a_list_of_links():
     assert [line.split()[0] for line in got] == ["First", *["Link"] * 5, "Second"]
 
 
+def test_short_parts_between_lists_of_links():
+    links = "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(5))
+    lead, end = "What this page tells, in a few words of its own.", "And this is how the whole story came to its end."
+    body = f"<h1>Title</h1><ul>{links}</ul><p>{lead}</p><ul>{links}</ul><p>{'words ' * 60}</p><ul>{links}</ul><p>{end}</p>"
+    got = main_text(PAGE % f"<div><ul>{links}</ul>{body}<ul>{links}</ul><p>Top</p></div>").split("\n")
+    assert [line for line in got if not line.startswith("Link")] == ["Title", lead, ("words " * 60).strip(), end]
+    assert got[0] == "Title" and got[-1] == end
+
+
+def test_names_in_an_article_count_as_a_whole():
+    text = "<h1>Title</h1><p>" + "Long text. " * 20 + "</p>"
+    plain = "Title\n" + ("Long text. " * 20).strip()
+    for name in ("share-price", "social-history", "menuEngineering"):
+        assert main_text(PAGE % f"<article>{text}<div class='{name}'><p>Kept.</p></div></article>") == plain + "\nKept."
+    for name in ("share-buttons", "x ad-slot-2", "newsletterSignup", "comment-thread", "side-bar"):
+        assert main_text(PAGE % f"<article>{text}<div class='{name}'><p>Gone.</p></div></article>") == plain
+    assert main_text(PAGE % f"<article>{text}<div class='related-stories'><a href='/x'>Another story</a></div></article>") == plain
+
+
 def test_text_that_spans_articles():
     text = "Long text. " * 20
     assert main_text(PAGE % f"<main><h1>Title</h1><p>Introduction.</p><article><p>{text}</p></article></main>") == \
