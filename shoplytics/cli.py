@@ -99,6 +99,16 @@ REPORTS = {
     "win_back_list": customer_reports.win_back_list,
     "import_shop": jobs.import_shop,
     "stored_customers": jobs.stored_customers,
+    "churn_analysis_by_year": jobs.churn_analysis_by_year,
+    "cohort_retention_full_history": jobs.cohort_retention_full_history,
+    "rfm_segment_migration": rfm_reports.rfm_segment_migration,
+    "first_order_effects": customer_reports.first_order_effects,
+    "win_back_test_groups": customer_reports.win_back_test_groups,
+    "sales_customers": sales_reports.sales_customers,
+    "overdue_sales_customers": sales_reports.overdue_sales_customers,
+    "repair_sales": sales_reports.repair_sales,
+    "returns_analysis": sales_reports.returns_analysis,
+    "monthly_sales_report": sales_reports.monthly_sales_report,
     "streaming_last_purchase": stream_reports.streaming_last_purchase,
     "streaming_dedup_order_items": stream_reports.streaming_dedup_order_items,
     "streaming_cohort_activity": stream_reports.streaming_cohort_activity,

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.expressions import (
-    EXCLUDED_STATUSES, band, fraction_half_up, ts_literal, valid_purchase,
+    EXCLUDED_STATUSES, band, fraction_half_up, not_excluded, ts_literal, valid_purchase,
     whole_days,
 )
 from shoplytics.operators import ranking
@@ -93,6 +93,24 @@ def buyer_labels(items: DataFrame, start=START, end=END, as_of=None,
     return churn_labels(last_purchase(items, start, end, as_of, excluded), days)
 
 
+def yearly_labels(items: DataFrame, start=None, end=None, days: int = CHURN_DAYS,
+                  excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """``year, user_id, latest_date, days_idle, cus_category`` for every year with a valid purchase.
+
+    Each year is a period of its own, up to the first instant of 31 December.
+    ``start`` and ``end`` bound the history; a year that ``end`` cuts off is judged at ``end``.
+    """
+    year_end = F.make_timestamp_ntz(F.col("year"), F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0))
+    if end is not None:
+        year_end = F.least(year_end, ts_literal(end))
+    bought = items.filter(not_excluded("status", excluded)).select(
+        F.year("created_at").alias("year"), "user_id", "created_at").filter(F.col("created_at") <= year_end)
+    if start is not None:
+        bought = bought.filter(F.col("created_at") >= ts_literal(start))
+    latest = bought.groupBy("year", "user_id").agg(F.max("created_at").alias("latest_date"))
+    return churn_labels(latest.withColumn("days_idle", whole_days(F.col("latest_date"), year_end)), days)
+
+
 def active_customers(users: DataFrame, items: DataFrame, start=START, end=END,
                      excluded=EXCLUDED_STATUSES) -> DataFrame:
     """Users rows (repeats kept) whose id made at least one valid purchase."""
@@ -102,11 +120,11 @@ def active_customers(users: DataFrame, items: DataFrame, start=START, end=END,
     return users.join(buyers, users["id"] == buyers["user_id"], "left_semi")
 
 
-def labelled_customers(users: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every users row whose id has a label, with ``cus_category`` appended."""
-    lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category")
+def labelled_customers(users: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Every users row whose id has a label, with ``cus_category`` and the ``keys`` of labels appended."""
+    lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category", *keys)
     joined = users.join(lab, users["id"] == lab["_label_user"], "inner")
-    return joined.select(*[users[c] for c in users.columns], "cus_category")
+    return joined.select(*[users[c] for c in users.columns], "cus_category", *keys)
 
 
 def churn_rate(df: DataFrame, dim: str, label: str = "cus_category",
@@ -136,15 +154,15 @@ def churn_rate(df: DataFrame, dim: str, label: str = "cus_category",
 
 
 def multi_dimension_rates(df: DataFrame, dims: list[str], label: str = "cus_category",
-                          weight: str | None = None) -> DataFrame:
-    """Churn rates of several dimensions in a single shuffle.
+                          weight: str | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Churn rates of several dimensions in a single shuffle, for each value of ``keys``.
 
     Uses grouping sets, so the input is read and exchanged once for all
-    dimensions. Returns ``dimension, value, number_all, number_churn,
+    dimensions. Returns ``[keys], dimension, value, number_all, number_churn,
     churn_perc`` with NULL values and churn-free groups left out.
     """
     w = F.col(weight) if weight else F.lit(1)
-    agg = df.groupingSets([[d] for d in dims], *dims).agg(
+    agg = df.groupingSets([[*keys, d] for d in dims], *keys, *dims).agg(
         F.sum(w).cast("bigint").alias("number_all"),
         F.sum(F.when(F.col(label) == "churn", w).otherwise(F.lit(0))).cast("bigint")
         .alias("number_churn"),
@@ -158,7 +176,7 @@ def multi_dimension_rates(df: DataFrame, dims: list[str], label: str = "cus_cate
         name = F.when(cond, d) if name is None else name.when(cond, d)
         v = F.col(d).cast("string")
         value = F.when(cond, v) if value is None else value.when(cond, v)
-    out = agg.select(name.alias("dimension"), value.alias("value"),
+    out = agg.select(*keys, name.alias("dimension"), value.alias("value"),
                      "number_all", "number_churn")
     out = out.filter(F.col("value").isNotNull() & (F.col("number_churn") > 0))
     return out.withColumn("churn_perc", fraction_half_up(F.col("number_churn"),
@@ -195,24 +213,24 @@ def labelled_items(items: DataFrame, products: DataFrame, labels: DataFrame,
 
 
 def labelled_item_counts(items: DataFrame, products: DataFrame, labels: DataFrame,
-                         item_key: str = "user_id") -> DataFrame:
+                         item_key: str = "user_id", keys: tuple[str, ...] = ()) -> DataFrame:
     """Labelled items pre-counted per (buyer, product, price band).
 
     Returns ``cus_category, category, product_name, brand, department,
     distribution_center_id, price_group, n`` where ``n`` is the number of labelled item rows of that
     combination (an item matching k product rows counts k times, as in the
-    row-level join). All item reports aggregate ``n`` instead of rows.
+    row-level join), after the ``keys`` of labels. All item reports aggregate ``n`` instead of rows.
     """
     counted = (items.select(F.col(item_key).alias("_key"), "product_id",
                             price_group(F.col("sale_price")).alias("price_group"))
                .groupBy("_key", "product_id", "price_group")
                .agg(F.count(F.lit(1)).alias("n")))
-    lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category")
+    lab = labels.select(F.col("user_id").alias("_label_user"), "cus_category", *keys)
     labelled = counted.join(lab, counted["_key"] == lab["_label_user"], "inner")
     prod = products.select(F.col("id").alias("_product_id"), "category", F.col("name").alias("product_name"),
                            "brand", "department", "distribution_center_id")
     joined = labelled.join(prod, labelled["product_id"] == prod["_product_id"], "left")
-    return joined.select("cus_category", "category", "product_name", "brand",
+    return joined.select(*keys, "cus_category", "category", "product_name", "brand",
                          "department", "distribution_center_id", "price_group", "n")
 
 

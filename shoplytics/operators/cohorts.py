@@ -193,3 +193,27 @@ def dashboard_cells(items: DataFrame, start=START, end=END, periods: int = PERIO
     """
     return cohort_activity(items, start, end, periods, excluded).select(
         "cohort_date", "index", "revenue", F.col("customer").cast("double"))
+
+
+def full_history(items: DataFrame, start=None, end=None, excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """Every monthly cohort in every later month of the history.
+
+    Columns ``cohort_date, month_index, customer, revenue, retention``, one row
+    per month in which the cohort bought; retention is a percentage of its
+    first month's buyers. ``start`` and ``end`` bound the first purchases;
+    ``end`` also ends the history.
+    """
+    known = F.col("user_id").isNotNull() & F.col("created_at").isNotNull() & not_excluded("status", excluded)
+    if end is not None:
+        known &= F.col("created_at") <= ts_literal(end)
+    months = (items.filter(known).groupBy("user_id", F.trunc("created_at", "month").alias("month"))
+              .agg(F.min("created_at").alias("first"), F.sum("sale_price").alias("revenue")))
+    months = months.withColumn("first", F.min("first").over(Window.partitionBy("user_id")))
+    if start is not None:
+        months = months.filter(F.col("first") >= ts_literal(start))
+    cells = months.groupBy(month_label(F.col("first")).alias("cohort_date"),
+                           month_index(F.col("month"), F.col("first")).alias("month_index")).agg(
+        F.count(F.lit(1)).alias("customer"), F.sum("revenue").cast("decimal(28,4)").alias("revenue"))
+    # a cohort has one row per month from here on
+    at_first = F.max(F.when(F.col("month_index") == 1, F.col("customer"))).over(Window.partitionBy("cohort_date"))
+    return cells.withColumn("retention", percent_half_up(F.col("customer"), at_first)).orderBy("cohort_date", "month_index")

@@ -7,13 +7,15 @@ checkout account) inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.expressions import (
     EXCLUDED_STATUSES, month_label, not_excluded, ts_literal, valid_purchase, whole_days,
 )
-from shoplytics.operators import churn
+from shoplytics.operators import churn, ranking
 
 
 def _purchases(items: DataFrame, excluded) -> DataFrame:
@@ -113,3 +115,56 @@ def win_back_list(items: DataFrame, products: DataFrame, users: DataFrame, start
         "user_id", "person.first_name", "person.email", "person.country", "latest_date",
         F.coalesce("spend", F.lit(0)).cast("decimal(28,4)").alias("spend"),
         F.col("best.name").alias("favourite_category"))
+
+
+def campaign_groups(customers: DataFrame, seed: int = 1, share: float = 0.1) -> DataFrame:
+    """``user_id, country, test_group``: who is left out of a campaign, to measure its effect.
+
+    In every country the same share of customers is held back (``hold_back``,
+    the others ``contact``), rounded half up to whole customers. A hash of seed and
+    id decides, so the groups don't depend on the order of rows, nor those of one
+    country on customers of another.
+    """
+    drawn = customers.select("user_id", "country", F.xxhash64(F.lit(seed), "user_id").alias("_draw"))
+    placed = ranking.global_positions(drawn, [("country", False), ("_draw", False), ("user_id", False)])
+    held = F.round(F.lit(Decimal(str(share))) * F.count(F.lit(1)), 0).cast("bigint")
+    countries = placed.groupBy(F.col("country").alias("_country")).agg((F.min("_pos") + held).alias("_until"))
+    return placed.join(countries, F.col("country").eqNullSafe(F.col("_country"))).select(
+        "user_id", "country", F.when(F.col("_pos") < F.col("_until"), "hold_back").otherwise("contact").alias("test_group"))
+
+
+def first_order_effects(items: DataFrame, products: DataFrame, days: int = churn.CHURN_DAYS,
+                        excluded=EXCLUDED_STATUSES) -> DataFrame:
+    """What in a buyer's first order goes with coming back.
+
+    Columns ``factor, value, buyers, came_back, came_back_share``. Factors are
+    the order's outcome (returned, else cancelled, else kept), whether anything
+    in it was sold below its retail price, and each category in it. A buyer came
+    back if another order has a valid purchase within ``days`` whole days of the
+    first purchase. Buyers not watched for longer than that are left out.
+    """
+    dated = items.filter(F.col("created_at").isNotNull()).select(
+        "user_id", "order_id", "product_id", "created_at", "status", "sale_price")
+    latest = dated.agg(F.max("created_at")).scalar()
+    firsts = (dated.groupBy("user_id").agg(F.min(F.struct("created_at", "order_id")).alias("first"))
+              .filter(whole_days(F.col("first.created_at"), latest) > days))
+    known = dated.join(firsts, "user_id")
+    in_first = F.col("order_id") == F.col("first.order_id")
+    again = (~in_first & (F.col("created_at") > F.col("first.created_at")) & not_excluded("status", excluded)
+             & (whole_days(F.col("first.created_at"), F.col("created_at")) <= days))
+    buyers = known.groupBy("user_id").agg(
+        F.max(again).cast("int").alias("came_back"),
+        F.coalesce(F.max(in_first & (F.col("status") == "Returned")), F.lit(False)).alias("returned"),
+        F.coalesce(F.max(in_first & (F.col("status") == "Cancelled")), F.lit(False)).alias("cancelled"))
+    goods = products.select(F.col("id").alias("product_id"), "category", "retail_price").distinct()
+    basket = known.filter(in_first).join(goods, "product_id", "left")
+    reduced = basket.groupBy("user_id").agg(
+        F.coalesce(F.max(F.col("sale_price") < F.col("retail_price")), F.lit(False)).alias("reduced"))
+    factor = lambda name, value: ["user_id", F.lit(name).alias("factor"), value.alias("value")]
+    outcome = F.when(F.col("returned"), "returned").when(F.col("cancelled"), "cancelled").otherwise("kept")
+    values = (buyers.select(*factor("outcome", outcome))
+              .unionAll(reduced.select(*factor("discount", F.when(F.col("reduced"), "yes").otherwise("no"))))
+              .unionAll(basket.filter(F.col("category").isNotNull()).select(*factor("category", F.col("category"))).distinct()))
+    counts = values.join(buyers.select("user_id", "came_back"), "user_id").groupBy("factor", "value").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("came_back").cast("bigint").alias("came_back"))
+    return counts.withColumn("came_back_share", F.col("came_back") / F.col("buyers"))

@@ -204,3 +204,19 @@ def shop_rfm(items: DataFrame, lookup: DataFrame, as_of=None, tiles: int = TILES
     lk = lookup.select(F.col("scores").alias("_code"), "segment")
     joined = codes.join(lk, codes["rfm"] == lk["_code"], "left")
     return joined.select("user_id", "r", "f", "m", "rfm", "segment")
+
+
+def segment_migration(items: DataFrame, lookup: DataFrame, before, after) -> DataFrame:
+    """``segment_from, segment_to, customers``: how buyers moved between two dates.
+
+    All buyers of a date are scored at its end, from their purchases so far;
+    those known at the first date are followed. A code missing from the lookup
+    makes a segment of its own, NULL.
+    """
+    def segments(day, name: str) -> DataFrame:
+        so_far = items.filter(F.to_date("created_at") <= date_literal(day))
+        return shop_rfm(so_far, lookup, day).select("user_id", F.col("segment").alias(name))
+
+    moved = segments(before, "segment_from").join(segments(after, "segment_to"), "user_id")
+    return (moved.groupBy("segment_from", "segment_to").agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy("segment_from", "segment_to"))

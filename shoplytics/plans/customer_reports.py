@@ -52,3 +52,14 @@ def future_spend_forecast(spark: SparkSession, data_dir: str, as_of=churn.END, d
     stored = _save(spark, errors, data_dir, "spend_forecast_errors").first()
     log.info("spend forecast: %s", stored.asDict())
     return forecasts
+
+
+def first_order_effects(spark: SparkSession, data_dir: str, days: int = churn.CHURN_DAYS) -> DataFrame:
+    """What in a buyer's first order goes with coming back: outcome, discount, categories."""
+    return lifecycle.first_order_effects(tables.order_items(spark, data_dir), tables.products(spark, data_dir), days)
+
+
+def win_back_test_groups(spark: SparkSession, data_dir: str, seed: int = 1, share: float = 0.1, **period) -> DataFrame:
+    """Stored random groups of the win-back list: whom to contact and whom to leave out."""
+    groups = lifecycle.campaign_groups(win_back_list(spark, data_dir, **period), seed, share)
+    return _save(spark, groups, data_dir, "win_back_test_groups")

@@ -163,6 +163,19 @@ def churn_analysis(spark: SparkSession, data_dir: str, start=churn.START, end=ch
     return _save(spark, rates, data_dir, "churn_rates", partition_by=["dimension"])
 
 
+def churn_analysis_by_year(spark: SparkSession, data_dir: str, start=None, end=None,
+                           days: int = churn.CHURN_DAYS) -> DataFrame:
+    """The churn rates of :func:`churn_analysis` for every year of the history, stored by year."""
+    items = tables.order_items(spark, data_dir)
+    year = ("year",)
+    labels = _save(spark, churn.yearly_labels(items, start, end, days), data_dir, "churn_labels_by_year")
+    customers = churn.with_age_group(churn.labelled_customers(tables.users(spark, data_dir), labels, year))
+    counts = churn.labelled_item_counts(items, tables.products(spark, data_dir), labels, keys=year)
+    rates = churn.multi_dimension_rates(customers, CUSTOMER_DIMENSIONS, keys=year).unionByName(
+        churn.multi_dimension_rates(counts, ITEM_DIMENSIONS, weight="n", keys=year))
+    return _save(spark, rates, data_dir, "churn_rates_by_year")
+
+
 # ------------------------------------------------------------------- cohorts
 
 def cohort_retention(spark: SparkSession, data_dir: str, start=cohorts.START, end=cohorts.END) -> DataFrame:
@@ -172,6 +185,11 @@ def cohort_retention(spark: SparkSession, data_dir: str, start=cohorts.START, en
     return _save(spark, cohorts.cohort_retention(matrix), data_dir, "cohort_retention").orderBy("cohort_date")
 
 
+def cohort_retention_full_history(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Stored buyers, revenue and retention of every monthly cohort in every later month."""
+    return _save(spark, cohorts.full_history(tables.order_items(spark, data_dir), start, end), data_dir, "cohort_history")
+
+
 # ----------------------------------------------------------------------- RFM
 
 def rfm_segmentation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

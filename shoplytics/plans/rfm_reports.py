@@ -73,3 +73,8 @@ def shop_rfm_segments(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     """RFM scores, code and segment of the shop's buyers from order items."""
     return rfm.shop_rfm(tables.order_items(spark, data_dir),
                         tables.segment_score(spark, data_dir), as_of)
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str, start="2022-12-31", end="2023-12-31") -> DataFrame:
+    """How the shop's buyers moved between RFM segments from one date to another."""
+    return rfm.segment_migration(tables.order_items(spark, data_dir), tables.segment_score(spark, data_dir), start, end)

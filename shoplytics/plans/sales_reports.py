@@ -1,10 +1,11 @@
-"""Sales import and cleaning reports over a folder holding ``sales_raw``."""
+"""Reports on the wholesaler's sales export and on what the shop sells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import sales
+from shoplytics.operators import results, sales, wholesale
+from shoplytics.plans.jobs import _save
 from shoplytics.sources import tables
 
 
@@ -51,3 +52,30 @@ def sales_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of parse failures, gaps, repeats, outliers and clean rows."""
     return sales.quality_report(tables.sales_raw(spark, data_dir))
+
+
+def sales_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customer table of the wholesaler, made from its order lines."""
+    return _save(spark, wholesale.sales_customers(typed_sales(spark, data_dir)), data_dir, "sales_customers")
+
+
+def overdue_sales_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of the wholesaler who have been silent for longer than ever before."""
+    return wholesale.overdue_customers(typed_sales(spark, data_dir))
+
+
+def repair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored typed sales with gaps filled from the lines' other fields and lines."""
+    return _save(spark, wholesale.repair_sales(typed_sales(spark, data_dir)), data_dir, "sales_repaired")
+
+
+def returns_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the shop's goods come back or are cancelled, and what that costs."""
+    return results.returns_analysis(tables.order_items(spark, data_dir), tables.products(spark, data_dir))
+
+
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored monthly figures of the shop and of each buyer country."""
+    report = results.monthly_sales(tables.order_items(spark, data_dir), tables.products(spark, data_dir),
+                                   tables.users(spark, data_dir))
+    return _save(spark, report, data_dir, "monthly_sales")
