@@ -9,6 +9,7 @@ documents, different values stay different, and the holder of the key can undo i
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
@@ -101,6 +102,28 @@ def _ip(value: str, change: Change) -> str | None:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
+def _ipv6(value: str, change: Change) -> str | None:
+    """Another address whose groups have as many digits; an abbreviated one is linked to the full one."""
+    try:
+        groups = [int(g, 16) for g in ipaddress.IPv6Address(value).exploded.split(":")]
+    except ValueError:
+        return None
+    if sum(g > 0 for g in groups) < 3:  # loopback, local and unset addresses tell nothing about anyone
+        return None
+    lengths = [len(f"{g:x}") if g else 0 for g in groups]
+    number, size = 0, 1
+    for g, n in zip(groups, lengths):
+        if n:
+            number, size = number * 15 * 16 ** (n - 1) + g - 16 ** (n - 1), size * 15 * 16 ** (n - 1)
+    number, new = change(number, size, f"ipv6{lengths}"), []
+    for n in reversed([n for n in lengths if n]):
+        number, rest = divmod(number, 15 * 16 ** (n - 1))
+        new.append(rest + 16 ** (n - 1))
+    write = lambda g: f"{new.pop():0{len(g[0])}x}" if int(g[0], 16) else g[0]
+    result = re.sub("[0-9A-Fa-f]+", write, value)
+    return result.upper() if value.upper() == value else result
+
+
 def _ssn(value: str, change: Change) -> str | None:
     area, group, serial = map(int, value.split("-"))
     if area in (0, 666) or area >= 900 or not group or not serial:
@@ -141,8 +164,11 @@ def _letters_and_digits(value: str, change: Change, kind: str) -> str:
 
 
 def _email(value: str, change: Change) -> str:
+    """Another name at the same domain; capitals stay where they are and don't matter otherwise."""
     name, _, domain = value.rpartition("@")
-    return f"{_letters_and_digits(name, change, 'email' + domain.lower())}@{domain}"
+    small = re.sub("[A-Z]+", lambda m: m[0].lower(), name)
+    new = _letters_and_digits(small, change, "email" + domain.lower())
+    return "".join(n.upper() if "A" <= c <= "Z" else n for c, n in zip(name, new)) + "@" + domain
 
 
 def _secret(value: str, change: Change) -> str:
@@ -183,8 +209,56 @@ def _date(value: str, change: Change) -> str | None:
     return None
 
 
+#: Month names in English, German, French and Spanish, and English short forms.
+MONTHS = (
+    "january february march april may june july august september october november december",
+    "januar februar märz april mai juni juli august september oktober november dezember",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    "jan feb mar apr may jun jul aug sep oct nov dec",
+)
+_MONTH_NUMBER = {name: n for names in MONTHS for n, name in enumerate(names.split(), 1)}
+_MONTH = f"(?i:{'|'.join(sorted(_MONTH_NUMBER, key=len, reverse=True))})"
+
+
+def _ordinal(day: int) -> str:
+    return "th" if 10 < day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+@lru_cache(maxsize=None)
+def _days_of_month(month: int, digits: int, ordinal: str) -> list[int]:
+    days = map(date.fromordinal, range(FIRST_DAY, LAST_DAY + 1))
+    return [d.toordinal() for d in days if d.month == month and len(str(d.day)) == digits and ordinal in ("", _ordinal(d.day))]
+
+
+def _named_date(value: str, change: Change) -> str | None:
+    """Another day and year in the month that is named."""
+    day, year = re.findall("[0-9]+", value)
+    month = _MONTH_NUMBER[re.search(rf"(?<![^\W\d_]){_MONTH}(?![^\W\d_])", value)[0].lower()]
+    ordinal = (re.search("(?<=[0-9])(?:st|nd|rd|th)", value) or [""])[0]
+    try:
+        number = date(int(year), month, int(day)).toordinal()
+    except ValueError:
+        return None
+    days = _days_of_month(month, len(str(int(day))), ordinal)
+    at = bisect_left(days, number)
+    if at == len(days) or days[at] != number:
+        return None
+    new = date.fromordinal(days[change(at, len(days), f"date{month},{len(str(int(day)))}{ordinal}")])
+    return _refilled(value, "".join(str(n).zfill(len(old)) for old, n in ((day, new.day), (year, new.year))))
+
+
+def _short_date(value: str, change: Change) -> str | None:
+    """A date with two digits for the year, read as 1950 to 2049 and kept in these years."""
+    first, second, year = value.split("/")
+    new = _date(f"{first}/{second}/{1900 + int(year) + 100 * (int(year) < 50)}", change)
+    while new is not None and not 1950 <= int(new[-4:]) < 2050:  # walk on along the cycle
+        new = _date(new, change)
+    return new and new[:-4] + new[-2:]
+
+
 #: (kind, pattern, replacement), the first that matches and is valid counts.
-#: Dates are y-m-d, d.m.y, or m/d/y and, where that is no date, d/m/y. Secrets are long values assigned to names such as api_key.
+#: Dates are y-m-d, d.m.y, or m/d/y and, where that is no date, d/m/y, or name the month. Secrets are long values assigned to names such as api_key.
 FORMATS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("email", r"[A-Za-z0-9._%+À-ɏ-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("secret", r"(?i:(?<=key)|(?<=token)|(?<=secret)|(?<=password))\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{16,}", None),
@@ -192,13 +266,18 @@ FORMATS: tuple[tuple[str, str, Callable[[str, Change], str | None]], ...] = (
     ("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])", _card),
     ("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _ssn),
     ("date", r"(?<![0-9])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4})(?![0-9])", _date),
+    ("date", r"(?<![0-9/])[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}(?![0-9/])", _short_date),
+    ("date", rf"(?<![0-9.,])[0-9]{{1,2}}(?:st|nd|rd|th|\.)? (?:of |de )?{_MONTH}\.?,? (?:de )?[0-9]{{4}}(?![0-9])"
+             rf"|(?<![^\W_]){_MONTH}\.? [0-9]{{1,2}}(?:st|nd|rd|th)?,? [0-9]{{4}}(?![0-9])", _named_date),
+    ("ip", r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])", _ipv6),
     ("ip", r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", _ip),
     ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9])"
               r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", _phone),
     # 01 23 45 67 89, 044 668 18 00, 020 7946 0958, 030 1234567; 612 345 678, 612 34 56 78, 91 234 56 78
-    ("phone", r"(?<![0-9.,/+-])(?:0[1-9]([ .-]?)[0-9]{2}(?:\1[0-9]{2}){3}|0[1-9][0-9]([ .-])[0-9]{3}\2[0-9]{2}\2[0-9]{2}"
+    ("phone", r"(?<![0-9.,/+$€£-])(?<![$€£] )(?:0[1-9]([ .-]?)[0-9]{2}(?:\1[0-9]{2}){3}|0[1-9][0-9]([ .-])[0-9]{3}\2[0-9]{2}\2[0-9]{2}"
               r"|(?:0[1-9][0-9]{0,3}|\(0[1-9][0-9]{0,3}\))(?:[ -][0-9]{3,4}[ -][0-9]{3,4}|(?: ?[/-] ?| )[0-9]{6,8})"
-              r"|[6-9][0-9]{2}([ -])[0-9]{3}\3[0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[6-9][0-9] [0-9]{3} [0-9]{2} [0-9]{2})(?![0-9])", _phone),
+              r"|[6-9][0-9]{2}([ -])[0-9]{3}\3[0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|[6-9][0-9] [0-9]{3} [0-9]{2} [0-9]{2})(?![0-9])"
+              r"(?! ?(?:[$€£%]|(?i:euros?|eur|usd|gbp|chf|dollars?|pounds?|francs?|dólares|yen)\b))", _phone),
 )
 _PATTERNS = [(kind, re.compile(pattern), new) for kind, pattern, new in FORMATS]
 

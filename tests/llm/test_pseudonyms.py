@@ -1,5 +1,6 @@
 """All personal data here is made up for the tests."""
 
+import ipaddress
 import re
 
 from shoplytics.llm.pseudonyms import _luhn_digit, permute, pseudonymise, pseudonymise_texts
@@ -54,6 +55,26 @@ def test_equal_values_are_linked_across_layouts():
     assert pseudonymise("1985-12-25", KEY)[0] == f"{year}-{month}-{day}"
 
 
+def test_named_months_short_years_and_long_addresses():
+    values = {"date": ["5 January 1985", "January 5, 1985", "21st of March 2003", "Dec. 31, 1999", "5. März 1985", "12 de mayo de 1990",
+                       "29 février 2000", "05/01/85", "25/12/49", "12/31/50"],
+              "ip": ["2001:db8:85a3::8a2e:370:7334", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"]}
+    for kind, some in values.items():
+        for value in some:
+            new, counts = pseudonymise(f"on {value}.", KEY)
+            assert counts == {kind: 1} and value not in new and len(new) == len(value) + 4, value
+            assert pseudonymise(new, KEY, undo=True)[0] == f"on {value}."
+    for clean in ("5 January 1785", "31 February 1985", "at 12:34:56", "std::abs", "fe80::1", "712 345 678 Euro", "€ 712 345 678", "1/2/3"):
+        assert pseudonymise(clean, KEY) == (clean, {}), clean
+
+
+def test_case_and_abbreviation_keep_links():
+    a, b = (pseudonymise(x + "@mail.example", KEY)[0] for x in ("Ana.Li", "ana.li"))
+    assert a.lower() == b and a != b and pseudonymise(a, KEY, undo=True)[0] == "Ana.Li@mail.example"
+    short, full = (ipaddress.ip_address(pseudonymise(x, KEY)[0]) for x in ("2001:db8::8a2e:370", "2001:0db8:0:0:0:0:8a2e:0370"))
+    assert short == full
+
+
 def test_neighbouring_numbers():
     cards = [p + str(_luhn_digit(p)) for p in ("753678412781305", "484516811440732")]
     new, counts = pseudonymise(" ".join(cards) + "*** ", KEY)
