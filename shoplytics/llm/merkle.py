@@ -6,50 +6,40 @@ into a parent until one node is left, the group's root. The groups' roots form a
 tree likewise, down to the root of the whole table. Whoever knows this root can
 check any row with the few hashes beside its way up.
 
-The built levels are stored as node rows linked to their parents. To check a
-copy, a recursive query climbs from every leaf at once: each step joins the node
-above, hashes what the copy has with the stored siblings, and goes on to the parent.
-
-Near the root, all leaves would meet in one node. Leaves are therefore parted
-into blocks of 3**BLOCK_LEVELS, and each block has copies of the nodes above it, so
-no join key has more leaves than a block.
+The leaves of a tree are cut into blocks of 3**BLOCK_LEVELS neighbours. One task
+builds the part of the tree above a block, and notes for each of its leaves the way
+up to the block's top. The tops are leaves of a tree that is so many times smaller,
+which is built likewise, until one node is left. A leaf's way to the root is its way
+inside its block, followed by that of the block's top. A copy is checked by hashing
+what it has with the siblings along this way.
 """
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.storing import shared_folder, stored
+from shoplytics.llm.storing import stored
 from shoplytics.operators.ranking import global_positions
 
 FAN = 3
-BLOCK_LEVELS = 8
+BLOCK_LEVELS = 6
 BLOCK = FAN ** BLOCK_LEVELS
 
 # Hashes are kept as their 32 bytes, half as long as text, and turned to hex text to be hashed further.
-_CLIMB = """
-WITH RECURSIVE climb(leaf, block, level, node, slot, hash, siblings) AS (
-    SELECT leaf, block, 0, node, slot, hash, X'' FROM {leaves}
-    UNION ALL
-    SELECT /*+ MERGE(n) */ c.leaf, c.block, c.level + 1, n.parent, n.slot,
-           unhex(sha2(lower(hex(concat(substring(n.children, 1, 32 * c.slot), c.hash, substring(n.children, 32 * c.slot + 33)))), 256)),
-           concat(substring(n.children, 1, 32 * c.slot), substring(n.children, 32 * c.slot + 33))
-    FROM climb c JOIN {nodes} n ON n.block = c.block AND n.level = c.level + 1 AND n.node = c.node
-)
-SELECT leaf, max_by(hash, level) AS folded,
-       aggregate(array_sort(collect_list(struct(level, siblings))), X'', (all, s) -> concat(all, s.siblings)) AS siblings
-FROM climb GROUP BY leaf
-"""
+#: Place among the siblings and their hashes in a row, for each level from below.
+WAY = "array<struct<slot: int, siblings: binary>>"
 
 
 class Manifest(NamedTuple):
-    """A built tree: leaves (position, id, leaf, block, node, slot, subroot), nodes and the root hash."""
+    """A built tree: leaves (position, id, hash), ways (position, way, subroot) and the root hash."""
 
     leaves: DataFrame
-    nodes: DataFrame
+    ways: DataFrame
     root: str | None
 
 
@@ -65,28 +55,68 @@ def as_text(hashes: Column) -> Column:
     return F.lower(F.hex(hashes))
 
 
-def _levels(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
-    """(levels, roots) of the trees over nodes(tree, size, at, hash).
+def _parents(hashes: list[bytes]) -> list[bytes]:
+    """The hashes of the next level."""
+    return [hashlib.sha256(b"".join(hashes[i : i + FAN]).hex().encode()).digest() for i in range(0, len(hashes), FAN)]
+
+
+def _block_ways(hashes: list[bytes], levels: int | None) -> tuple[list[list[dict]], bytes]:
+    """The way of each node of a block, and the block's top; levels: None up to the only node left."""
+    ways: list[list[dict]] = [[] for _ in hashes]
+    below = 1  # leaves below a node
+    while len(hashes) > 1 if levels is None else below < FAN ** levels:
+        steps = []
+        for i in range(len(hashes)):
+            start, slot = i - i % FAN, i % FAN
+            steps.append({"slot": slot, "siblings": b"".join(hashes[start:i] + hashes[i + 1 : start + FAN])})
+        for i, way in enumerate(ways):
+            way.append(steps[i // below])
+        hashes, below = _parents(hashes), below * FAN
+    return ways, hashes[0]
+
+
+def _climb(nodes: DataFrame, largest: int) -> tuple[list[DataFrame], DataFrame]:
+    """(blocks, roots) of the trees over nodes(tree, size, at, hash).
 
-    size is the number of a tree's nodes on the level, at their place from 0.
-    Each level has a row per run: tree, size, at, hash and the children's hashes in a row.
+    size is the number of a tree's nodes, at their place from 0; largest is the
+    greatest size. Trees are numbered so that the next number is at least size
+    away. blocks has a table (tree, size, at, way, top) for each round, roots the
+    columns of nodes.
     """
-    levels, roots = [], nodes.where("size = 1")
+    levels, block = BLOCK_LEVELS, BLOCK
+
+    def climb(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("tree", "ascending"), ("at", "ascending")])
+        sizes, hashes = table.column("size").to_pylist(), table.column("hash").to_pylist()
+        ways, tops = [], []
+        while len(ways) < len(sizes):
+            start, size = len(ways), sizes[len(ways)]
+            # either whole trees or one block of a larger tree
+            found, top = _block_ways(hashes[start : start + size], None if size <= block else levels)
+            ways += found
+            tops += [top] * len(found)
+        kind = pa.list_(pa.struct([("slot", pa.int32()), ("siblings", pa.binary())]))
+        return table.select(["tree", "size", "at"]).append_column("way", pa.array(ways, kind)).append_column("top", pa.array(tops, pa.binary()))
+
+    own = F.col("tree") + F.floor(F.col("at") / block) * block
+    shared = -1 - F.floor(F.col("tree") / block)  # of small trees that begin close together
+    rounds = []
     while largest > 1:
-        run = F.array_sort(F.collect_list(F.struct("at", "hash")))
-        nodes = stored(nodes.where("size > 1").groupBy("tree", F.ceil(F.col("size") / FAN).alias("size"), F.floor(F.col("at") / FAN).alias("at"))
-                       .agg(F.aggregate(run, F.expr("X''"), lambda all, child: F.concat(all, child["hash"])).alias("children"))
-                       .withColumn("hash", F.unhex(F.sha2(as_text(F.col("children")), 256))))
-        levels.append(nodes)
-        roots = roots.unionByName(nodes.where("size = 1").drop("children"))
-        largest = -(-largest // FAN)
-    return levels, roots
+        keyed = nodes.withColumn("block", F.when(F.col("size") > block, own).otherwise(shared))
+        rounds.append(stored(keyed.groupBy("block").applyInArrow(climb, f"tree long, size long, at long, way {WAY}, top binary")))
+        nodes = rounds[-1].where(F.col("at") % block == 0).select(
+            "tree", F.ceil(F.col("size") / block).alias("size"), F.floor(F.col("at") / block).alias("at"), F.col("top").alias("hash"))
+        largest = -(-largest // block)
+    return rounds, nodes
 
 
-def _height(size: Column) -> Column:
-    """How often a level of that size is parted by FAN until one node is left."""
-    steps = F.sequence(F.lit(0), F.lit(39))
-    return F.size(F.filter(steps, lambda k: F.pow(F.lit(float(FAN)), k) < size))
+def _descend(rounds: list[DataFrame], ways: DataFrame) -> DataFrame:
+    """The columns of ways(tree, at, way, ...), which starts at the roots, for the nodes of the lowest level."""
+    for blocks in reversed(rounds):
+        above = ways.withColumnsRenamed({"at": "nth", "way": "more"})
+        ways = blocks.withColumn("nth", F.floor(F.col("at") / BLOCK)).join(above, ["tree", "nth"]).select(
+            "tree", "at", F.concat("way", "more").alias("way"), *ways.columns[3:])
+    return ways
 
 
 def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_id", group_column: str = "source") -> Manifest:
@@ -96,7 +126,6 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
     share an id are ordered by their hashes and have leaves of their own. An
     empty table has no root.
     """
-    shared_folder(table.sparkSession)
     rows = table.select(F.col(group_column).alias("group"), F.col(id_column).alias("id"), row_hash(columns).alias("hash"))
     placed = stored(global_positions(rows, [("group", False), ("id", False), ("hash", False)], "position"))
     trees = placed.groupBy("group").agg(F.min("position").alias("tree"), F.count("*").alias("size"))
@@ -105,51 +134,17 @@ def build_manifest(table: DataFrame, columns: list[str], id_column: str = "doc_i
 
     # equal groups are joined null-safe; the leaves of a large one may be split over tasks
     leaves = placed.join(trees.drop("at"), placed["group"].eqNullSafe(trees["group"])).select(
-        "position", "id", "hash", "tree", "size", (F.col("position") - F.col("tree")).alias("at"))
-    levels, subroots = _levels(leaves.select("tree", "size", "at", "hash"), largest)
-    top = trees.select("tree", "at", F.col("size").alias("leaves")).join(subroots.select("tree", "hash"), "tree")
-    top = stored(top.withColumn("height", _height(F.col("leaves"))))
-    top_levels, root = _levels(top.select(F.lit(-1).cast("long").alias("tree"), F.lit(groups).alias("size"), "at", "hash"), groups)
-
-    # the rows of a single-row table have no node above them
-    nodes = stored(trees.selectExpr("tree AS block", "1 AS level", "at AS node", "at AS parent", "0 AS slot", "X'' AS children").limit(0))
-    last_block = F.floor((F.col("leaves") - 1) / BLOCK)
-    for level, built in enumerate(levels, 1):
-        # below a node lies part of a block up to BLOCK_LEVELS, and several blocks above
-        below = FAN ** abs(level - BLOCK_LEVELS)
-        if level <= BLOCK_LEVELS:
-            blocks = F.array(F.floor(F.col("at") / below))
-        else:
-            blocks = F.sequence(F.col("at") * below, F.least((F.col("at") + 1) * below - 1, last_block))
-        rows = built.join(top.select("tree", "leaves", F.col("at").alias("group_at")), "tree")
-        nodes = nodes.unionAll(_node_rows(rows, blocks, F.lit(level), F.col("group_at") if groups > 1 else None))
-    for level, built in enumerate(top_levels, 1):
-        rows = top.select("tree", "leaves", "height", F.floor(F.col("at") / FAN ** level).alias("at")).join(
-            built.select("at", "size", "children"), "at")
-        nodes = nodes.unionAll(_node_rows(rows, F.sequence(F.lit(0).cast("long"), last_block), F.col("height") + level, None))
-    leaves = leaves.join(top.select("tree", F.col("hash").alias("subroot"), F.col("at").alias("group_at")), "tree").select(
-        "position", "id", "hash", (F.col("tree") + F.floor(F.col("at") / BLOCK) * BLOCK).alias("block"),
-        *_link("node", F.col("group_at") if groups > 1 else None), "subroot")
-    top_hash = root.first()
-    return Manifest(stored(leaves), stored(nodes), top_hash and top_hash["hash"].hex())
-
-
-def _link(name: str, group_at: Column | None) -> list[Column]:
-    """Number of the node above a row of a level, and the row's slot among its children.
-
-    The last node of a tree hangs below the tree of groups at group_at, if any.
-    """
-    place = F.when(F.col("size") > 1, F.col("at"))
-    if group_at is not None:
-        place = place.otherwise(group_at)
-    return [F.floor(place / FAN).cast("long").alias(name), F.pmod(place, F.lit(FAN)).cast("int").alias("slot")]
-
-
-def _node_rows(rows: DataFrame, blocks: Column, level: Column, group_at: Column | None) -> DataFrame:
-    """The rows of a level as nodes that know their parents, once for each block below them."""
-    return rows.withColumn("nth", F.explode(blocks)).select(
-        (F.col("tree") + F.col("nth") * BLOCK).alias("block"), level.cast("int").alias("level"), F.col("at").alias("node"),
-        *_link("parent", group_at), "children")
+        "tree", "size", (F.col("position") - F.col("tree")).alias("at"), "hash")
+    rounds, roots = _climb(leaves, largest)
+    roots = stored(roots.select("tree", "hash").join(trees.select("tree", F.col("at").alias("place")), "tree"))
+    top_rounds, top = _climb(roots.select(
+        F.lit(0).cast("long").alias("tree"), F.lit(groups).cast("long").alias("size"), F.col("place").alias("at"), "hash"), groups)
+    above = _descend(top_rounds, top.select("tree", "at", F.array().cast(WAY).alias("way")))
+    above = roots.join(above.select(F.col("at").alias("place"), "way"), "place").select(
+        "tree", F.lit(0).cast("long").alias("at"), "way", F.col("hash").alias("subroot"))
+    ways = _descend(rounds, above).select((F.col("tree") + F.col("at")).alias("position"), "way", "subroot")
+    root = top.first()
+    return Manifest(placed.select("position", "id", "hash"), ways, root and root["hash"].hex())
 
 
 def check_copy(manifest: Manifest, copy: DataFrame, columns: list[str], id_column: str = "doc_id") -> DataFrame:
@@ -162,23 +157,23 @@ def check_copy(manifest: Manifest, copy: DataFrame, columns: list[str], id_colum
     if there is one, else that of the smallest hash. Rows that only the copy has
     are ignored; other columns don't matter.
     """
-    spark = copy.sparkSession
     received = copy.select(F.col(id_column).alias("id"), row_hash(columns).alias("received")).distinct()
     leaves = manifest.leaves
     same = received.select(F.col("id").alias("same_id"), F.col("received").alias("same"))
     other = received.groupBy(F.col("id").alias("other_id")).agg(F.min("received").alias("other"))
     found = leaves.join(same, leaves["id"].eqNullSafe(same["same_id"]) & (leaves["hash"] == same["same"]), "left").join(
-        other, leaves["id"].eqNullSafe(other["other_id"]), "left")
-    start = found.select(F.col("position").alias("leaf"), "block", "node", "slot", F.coalesce("same", "other").alias("hash"))
-    limit = "spark.sql.cteRecursionRowLimit"
-    usual = spark.conf.get(limit)
-    spark.conf.set(limit, "-1")  # read when the query runs, so it runs here
-    try:
-        paths = stored(spark.sql(_CLIMB, leaves=start, nodes=manifest.nodes))
-    finally:
-        spark.conf.set(limit, usual)
+        other, leaves["id"].eqNullSafe(other["other_id"]), "left").select("position", "id", "hash", F.coalesce("same", "other").alias("received"))
+
+    def parent(hash: Column, step: Column) -> Column:
+        before = 32 * step["slot"]
+        run = F.concat(F.substring(step["siblings"], F.lit(1), before), hash, F.substring(step["siblings"], before + 1, F.lit(32 * FAN)))
+        return F.unhex(F.sha2(as_text(run), 256))
+
     root = F.lit(manifest.root).cast("string")
-    return leaves.join(paths, leaves["position"] == paths["leaf"]).select(
+    checked = found.join(manifest.ways, "position").select(
+        "id", "hash", "subroot", F.aggregate("way", F.expr("X''"), lambda all, step: F.concat(all, step["siblings"])).alias("siblings"),
+        as_text(F.aggregate("way", F.col("received"), parent)).alias("folded"))
+    return checked.select(
         F.col("id").alias(id_column), as_text(F.col("hash")).alias("leaf"), as_text(F.col("subroot")).alias("subroot"), root.alias("root"),
-        F.sha2(as_text(F.col("siblings")), 256).alias("proof_sha256"), as_text(F.col("folded")).alias("folded_root"),
-        F.coalesce(as_text(F.col("folded")) == root, F.lit(False)).alias("verified"))
+        F.sha2(as_text(F.col("siblings")), 256).alias("proof_sha256"), F.col("folded").alias("folded_root"),
+        F.coalesce(F.col("folded") == root, F.lit(False)).alias("verified"))

@@ -70,3 +70,16 @@ def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, source string, text string")
     manifest = merkle.build_manifest(table, COLUMNS)
     assert manifest.root is None and merkle.check_copy(manifest, table, COLUMNS).count() == 0
+
+
+def test_levels_are_climbed_together(spark):
+    """The number of stages doesn't follow the number of levels."""
+    table = spark.createDataFrame([(i, "ab"[i > 90], "x") for i in range(100)], "doc_id long, source string, text string")
+    spark.sparkContext.setJobGroup("climb", "manifest and check")
+    try:
+        assert merkle.check_copy(merkle.build_manifest(table, COLUMNS), table, COLUMNS).where("verified").count() == 100
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("climb") for s in status.getJobInfo(job).stageIds if status.getStageInfo(s)}
+    assert 0 < len(stages) < 150
