@@ -203,9 +203,10 @@ def likeliest_classes(texts: DataFrame, known: np.ndarray, own: np.ndarray, labe
     contexts = 2 * CLASSES
     shared = texts.sparkSession.sparkContext.broadcast((known, own))
 
-    def batch_of(word: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(context.astype(np.int32)), pa.array(n.astype(np.int64))],
-                                          names=["word", "context", "n"])
+    def batch_of(word: np.ndarray, per_word: np.ndarray, context: np.ndarray, n: np.ndarray | int) -> pa.RecordBatch:
+        """One row per word, with how often it has each context: n * contexts + context."""
+        held = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(per_word)].astype(np.int32)), pa.array((n * contexts + context).astype(np.int32)))
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), held], names=["word", "held"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = shared.value
@@ -215,29 +216,39 @@ def likeliest_classes(texts: DataFrame, known: np.ndarray, own: np.ndarray, labe
             place = _places(words, known)
             kind = label[_with_ends(_units(words, place, own), words.per_text)]
             at = np.arange(len(place)) + words.text + 1  # an end stands before each text
-            for context in (kind[at - 1], CLASSES + kind[at + 1]):
-                np.add.at(table, (place * contexts + context)[place >= 0], 1)
-                rare = place < 0
-                yield batch_of(words.hash[rare], context[rare], np.ones(rare.sum()))
+            around = np.stack([kind[at - 1], CLASSES + kind[at + 1]], axis=1)
+            rare = place < 0
+            np.add.at(table, (place[:, None] * contexts + around)[~rare].ravel(), 1)
+            yield batch_of(words.hash[rare], np.full(rare.sum(), 2), around[rare].ravel(), 1)
         for start in range(0, len(known), 1 << 14):
             part = table[start * contexts : (start + (1 << 14)) * contexts].reshape(-1, contexts)
-            word, context = np.nonzero(part * (own[start : start + len(part), None] < 0))
-            yield batch_of(known[start + word], context, part[word, context])
+            met = (own[start : start + len(part)] < 0) & part.any(1)
+            part = part[met]
+            word, context = np.nonzero(part)
+            yield batch_of(known[start : start + len(met)][met], np.count_nonzero(part, axis=1), context, part[word, context])
+
+    def chosen(word: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(word), pa.array((table @ likelihood).argmax(1).astype(np.int32)),
+             pa.array(table[:, :CLASSES].sum(1).astype(np.int64))], names=["word", "class", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sums = np.zeros(0, dtype=np.int64), np.zeros((0, contexts))  # a word may go on in the next batch
         for batch in batches:
+            if not batch.num_rows:
+                continue
             held = batch.column("held")
-            n, context = np.divmod(held.flatten().to_numpy(), contexts)
-            word = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
-            table = np.bincount(word * contexts + context, weights=n, minlength=len(held) * contexts).reshape(-1, contexts)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array((table @ likelihood).argmax(1).astype(np.int32)),
-                 pa.array(table[:, :CLASSES].sum(1).astype(np.int64))], names=["word", "class", "n"])
-
-    rows = texts.mapInArrow(count, "word long, context int, n long").repartition("word")
-    return (rows.groupBy("word", "context").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.collect_list(F.col("n") * contexts + F.col("context")).alias("held"))
-            .mapInArrow(choose, "word long, class int, n long"))
+            n, context = np.divmod(held.flatten().to_numpy().astype(np.int64), contexts)
+            word, row = np.unique(np.r_[last, batch.column("word").to_numpy()], return_inverse=True)
+            row = np.repeat(row[len(last):], held.value_lengths().to_numpy())
+            table = np.bincount(row * contexts + context, weights=n, minlength=len(word) * contexts).reshape(-1, contexts)
+            table[: len(last)] += sums
+            yield chosen(word[:-1], table[:-1])
+            last, sums = word[-1:], table[-1:]
+        yield chosen(last, sums)
+
+    rows = texts.mapInArrow(count, "word long, held array<int>")
+    return rows.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, class int, n long")
 
 
 def is_frequent(counts: DataFrame, limit: int) -> Column:

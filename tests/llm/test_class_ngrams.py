@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,24 @@ def test_empty_table(spark):
     assert score_texts(docs, F.col("doc_id") > 0).collect() == []
     one = spark.createDataFrame([(0, "a b")], "doc_id long, text string")
     assert score_texts(one, F.col("doc_id") > 0).first()[:5] == (0, True, 3, 0, 0)
+
+
+def test_rows_of_a_word_may_lie_in_several_batches(spark, capsys):
+    """Each word has one row with all its uses, and few rows are exchanged for it."""
+    texts = spark.createDataFrame([("a b a c",)] * 40, "text string").repartition(8)
+    known = np.sort(class_ngrams.find_words(pa.array(["a b"])).hash)
+    follows = np.ones((class_ngrams.END + 1, class_ngrams.END + 1))
+    label = np.arange(class_ngrams.END + 1) % (class_ngrams.CLASSES - 1)
+    label[-1] = class_ngrams.CLASSES - 1
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = class_ngrams.likeliest_classes(texts, known, np.full(2, -1), label, follows)
+        got = sorted(r.n for r in found.collect())
+        capsys.readouterr()
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert got == [40, 40, 80]
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "context" not in plan  # a row per word, not one per word and neighbour
