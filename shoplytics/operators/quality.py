Import: parse each shop export once and audit the stored table

Symptom: import_shop_csv parsed every CSV export four times, once for each audit step and once to store it, and shuffled whole tables to find a few repeated rows.
Evidence: over 0.09 GB it took 554 CPU seconds a GB and 207 MB of shuffle, and read 11.5 million rows; most of the time went to stages that scan CSV.
Fix: the typed table is stored first and the audits read its columns from there. The repeated keys are stored as well, so Spark knows their size and broadcasts them if they are few.
Effect: at 1 GB of input CPU 826 -> 665 s, shuffle 2.10 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 6.24 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3346 -> 2650 s, shuffle 12.60 -> 8.43 GB, spill 0.00 -> 0.00 GB, read 83.64 -> 38.10 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 709 -> 706 s, shuffle 2.06 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 6.17 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -26,19 +26,29 @@ def null_keys(df: DataFrame, key: str = "id") -> DataFrame:
     return df.filter(F.col(key).isNull())
 
 
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that several rows share; NULL key values group together."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+
+
 def duplicate_rows(df: DataFrame, keys: list[str], order_by: list[str] | None = None,
-                   ordinal: str = "stt") -> DataFrame:
+                   ordinal: str = "stt", repeated: DataFrame | None = None) -> DataFrame:
     """Every row after the first of each key group, with its 1-based ordinal.
 
     Rows of a group are ordered by ``order_by`` (default: the remaining
     columns in table order) ascending with NULL first; text compares by code
     point. NULL key values group together.
+
+    ``repeated`` spares the search for repeated keys where they are stored
+    already. It may have some of the key columns only, and values that don't
+    repeat, but must not lack any that do.
     """
     columns = df.columns
     rest = order_by if order_by is not None else [c for c in columns if c not in keys]
-    repeated = (df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
-                .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
-    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_key_{k}"]) for k in keys])
+    repeated = repeated_keys(df, keys) if repeated is None else repeated
+    known = [k for k in keys if k in repeated.columns]
+    repeated = repeated.select(*[F.col(k).alias(f"_key_{k}") for k in known])
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_key_{k}"]) for k in known])
     counted = df.join(repeated, same, "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = (Window.partitionBy(*keys)
          .orderBy(*[F.col(c).asc_nulls_first() for c in rest])

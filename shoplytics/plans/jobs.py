@@ -10,6 +10,7 @@ a lost executor would otherwise have to recompute.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,35 +45,35 @@ def _save_all(spark: SparkSession, frames: dict[str, DataFrame], data_dir: str,
 
 # ----------------------------------------------------------------- ingestion
 
-def _ingest(spark: SparkSession, data_dir: str, name: str, audits: dict) -> DataFrame:
-    df = tables.checked_table(spark, data_dir, name)
-    for audit_name, audit in audits.items():
-        _save(spark, audit(df), data_dir, f"{name}_{audit_name}")
-    return _save(spark, df, data_dir, name)
+def _ingest(spark: SparkSession, data_dir: str, name: str, repeats: str, find_repeats: Callable[[DataFrame], DataFrame],
+            key: list[str]) -> DataFrame:
+    """The typed table, stored once; its audits read only the columns they need of what is stored.
+
+    The keys found by ``find_repeats`` are stored as ``repeats``. Spark then knows
+    how few they are and looks up their rows without shuffling the table.
+    """
+    typed = _save(spark, tables.checked_table(spark, data_dir, name), data_dir, name)
+    repeated = _save(spark, find_repeats(typed), data_dir, f"{name}_{repeats}")
+    _save(spark, quality.duplicate_rows(typed, key, repeated=repeated), data_dir, f"{name}_duplicate_keys")
+    return typed
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed order item table; NULL ids and repeated business keys reported."""
-    return _ingest(spark, data_dir, "order_item", {
-        "null_ids": lambda d: quality.null_keys(d),
-        "duplicate_keys": lambda d: quality.duplicate_rows(d, schemas.ORDER_ITEM_BUSINESS_KEY),
-    })
+    key = schemas.ORDER_ITEM_BUSINESS_KEY
+    typed = _ingest(spark, data_dir, "order_item", "repeated_keys", lambda d: quality.repeated_keys(d, key), key)
+    _save(spark, quality.null_keys(typed), data_dir, "order_item_null_ids")
+    return typed
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed product table; NULL and repeated ids reported."""
-    return _ingest(spark, data_dir, "products", {
-        "key_violations": lambda d: quality.key_counts(d.select("id")),
-        "duplicate_keys": lambda d: quality.duplicate_rows(d, schemas.PRODUCT_AUDIT_KEY),
-    })
+    return _ingest(spark, data_dir, "products", "key_violations", quality.key_counts, schemas.PRODUCT_AUDIT_KEY)
 
 
 def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user table; NULL and repeated ids reported."""
-    return _ingest(spark, data_dir, "users", {
-        "key_violations": lambda d: quality.key_counts(d.select("id")),
-        "duplicate_keys": lambda d: quality.duplicate_rows(d, ["id"]),
-    })
+    return _ingest(spark, data_dir, "users", "key_violations", quality.key_counts, ["id"])
 
 
 def import_shop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators import sales, upsert
+from shoplytics.operators import quality, sales, upsert
 from shoplytics.plans import jobs
 from shoplytics.sources import parts, schemas, store, tables
-from tests.fixtures import items_g1
+from tests.fixtures import items_g1, money
 
 
 def scratch():
@@ -159,6 +159,26 @@ def test_csv_that_doesnt_fit_fails_with_file_and_column(spark, text, column):
         jobs.ingest_products(spark, csv_folder(text))
 
 
+def test_an_import_parses_each_file_once_and_reports_its_keys(spark, monkeypatch):
+    folder, kept, parsed = scratch(), {}, spark.sparkContext.accumulator(0)
+    # invented rows: a repeated key, the same id with another name, and missing ids
+    rows = [(1, "a", "x"), (1, "a", "y"), (1, "b", "x"), (2, "a", "x"), (None, "a", "x"), (None, "a", "x"), (None, "b", "x")]
+    typed = spark.createDataFrame([(i, money(1), "Tops", n, b, None, None, None, None) for i, n, b in rows], schemas.PRODUCTS)
+
+    @F.udf("boolean")
+    def counted(_):
+        parsed.add(1)
+        return True
+
+    save = jobs._save
+    monkeypatch.setattr(tables, "checked_table", lambda *_: typed.filter(counted("name")))
+    monkeypatch.setattr(jobs, "_save", lambda s, df, d, name, *more: kept.setdefault(name, save(s, df, d, name, *more)))
+    assert same_rows(jobs.ingest_products(spark, folder), typed) and parsed.value == len(rows)
+    assert same_rows(kept["products_duplicate_keys"], quality.duplicate_rows(typed, schemas.PRODUCT_AUDIT_KEY))
+    assert sorted((r["id"] or 0, r["stt"]) for r in kept["products_duplicate_keys"].collect()) == [(0, 2), (1, 2)]
+    assert same_rows(kept["products_key_violations"], quality.key_counts(typed))
+
+
 def test_jobs_read_csv_exports(spark, sf001):
     folder = scratch()
     raw = tables.sales_raw(spark, sf001).limit(500).cache()
