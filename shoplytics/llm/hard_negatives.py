Hard negatives: rank only the pairs that can win, take code products as matrix products

Symptom: op11_hard_negatives spent most of its CPU time in Python, ranking pairs of rows that the score intervals had already ruled out.
Evidence: over 0.02 GB it took 707 CPU seconds a GB, 514 of them in Python and 16 in garbage collection; a profile of the search showed partial sorts of whole blocks, eight rounds of bit counts and five full masks for each block.
Fix: only allowed pairs are ranked, an anchor's product with all codes is one matrix product of small whole numbers, and one mask selects the rows to score exactly. Codes, intervals and results are as before.
Effect: at 0.6 GB of input CPU 304 -> 272 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7203 -> 1910 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 463 -> 83 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 302 -> 250 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,9 +6,9 @@ as one of the anchor's positives, its nearest rows of the same label.
 Each vector is rotated, and of each component only the sign is kept: a code of one
 bit per dimension. Stored beside it is the code's alignment, the cosine between
 code and vector. An anchor's own components are rounded to eight bits, so its
-product with a code is a few counts of common bits. What the code doesn't tell of a
-vector is perpendicular to it, so by the Cauchy-Schwarz inequality the true score
-lies in an interval around that estimate. This always holds, not just
+product with a code is an exact sum of small whole numbers. What the code doesn't
+tell of a vector is perpendicular to it, so by the Cauchy-Schwarz inequality the true
+score lies in an interval around that estimate. This always holds, not just
 probably. Only rows whose interval reaches the scores asked for are scored exactly.
 """
 
@@ -60,13 +60,14 @@ def score_intervals(anchors: np.ndarray, codes: np.ndarray, aligned: np.ndarray,
     turned, width = rotate(anchors), anchors.shape[1]
     least = turned.min(1, keepdims=True)
     step = np.maximum(turned.max(1, keepdims=True) - least, 1e-30) / (2 ** PLANES - 1)
-    levels = np.rint((turned - least) / step).astype(np.uint8)
+    levels = np.rint((turned - least) / step)
     rounding = np.sqrt(((turned - least - step * levels) ** 2).sum(1, keepdims=True))
-    product = least * (2.0 * np.bitwise_count(codes).sum(1, dtype=np.int64) - width)
-    for plane in range(PLANES):
-        bits = _words(levels >> plane & 1)
-        common = sum(np.bitwise_count(bits[:, None, w] & codes[None, :, w]).astype(np.int32) for w in range(codes.shape[1]))
-        product += step * 2 ** plane * (2.0 * common - np.bitwise_count(bits).sum(1, dtype=np.int64)[:, None])
+    total, sums = np.zeros((len(codes), 1), np.float32), np.zeros((len(anchors), len(codes)), np.float32)
+    for w in range(codes.shape[1]):  # 64 dimensions at a time, so that few signs are unpacked at once
+        signs = 2 * np.unpackbits(codes[:, w, None].copy().view(np.uint8), axis=1).astype(np.float32) - 1
+        total += signs.sum(1, keepdims=True)
+        sums += levels[:, 64 * w:64 * w + 64].astype(np.float32) @ signs.T
+    product = least * total.T + step * sums
     estimate = product / np.sqrt(width)  # of the anchor's part along the code
     square = (anchors ** 2).sum(1, keepdims=True)
     across = np.sqrt(np.maximum(square - np.maximum(np.abs(estimate) - rounding, 0) ** 2, 0))
@@ -75,14 +76,16 @@ def score_intervals(anchors: np.ndarray, codes: np.ndarray, aligned: np.ndarray,
     return lengths * (aligned * estimate - spread) - slack, lengths * (aligned * estimate + spread) + slack
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
-    """(row, column) of each row's highest allowed scores; of equal ones the first columns."""
-    columns = scores.shape[1]
-    order = np.where(allowed, scores.astype(np.int64) * columns - np.arange(columns), np.iinfo(np.int64).min)
-    count = min(count, columns)
-    top = np.argpartition(order, columns - count, axis=1)[:, columns - count:]
-    rows, places = np.nonzero(np.take_along_axis(allowed, top, 1))
-    return zip(rows.tolist(), top[rows, places].tolist())
+def _best(scores: np.ndarray, allowed: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, columns) of each row's highest allowed scores; of equal ones the first columns."""
+    best = []
+    for row, fits in enumerate(allowed):
+        places = np.flatnonzero(fits)  # mostly a few of all columns
+        if len(places) > count:
+            order = scores[row, places].astype(np.int64) * len(fits) - places
+            places = places[np.argpartition(order, len(places) - count)[len(places) - count:]]
+        best.append(places)
+    return np.repeat(np.arange(len(best)), [len(places) for places in best]), np.concatenate(best)
 
 
 def _coded(rows: DataFrame, width: int) -> DataFrame:
@@ -112,9 +115,10 @@ def _search(anchors: DataFrame, rows: DataFrame, parts: int, blocks: int, width:
     left = anchors.withColumn("block", place(blocks)).withColumn("part", every(parts)).toDF(
         *[f"own_{c}" for c in anchors.columns], "own_block", "own_part")
     right = rows.withColumn("part", place(parts)).withColumn("block", every(blocks))
+    percent = round(100 * (share or 0))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[tuple] = []
+        found: list[np.ndarray] = []
         right = right.sort_by("id")
         ids, labels = right.column("id").to_numpy(), right.column("label").to_numpy()
         vectors = to_matrix(right.column("vector"), width)
@@ -131,27 +135,27 @@ def _search(anchors: DataFrame, rows: DataFrame, parts: int, blocks: int, width:
                 # as many rows surely score as high as the count-th best lower end
                 if len(ids) > count:
                     asked &= high >= -np.partition(-np.where(asked, low, -np.inf), count - 1, axis=1)[:, count - 1, None]
-                wanted = [(asked, None)]
             else:
                 positives = some.column("own_positives").to_pylist()
-                wanted = []
-                for k in range(max(map(len, positives))):
-                    top = np.array([p[k]["score"] if k < len(p) else -np.inf for p in positives])[:, None]
-                    wanted.append((~same & (high >= share * top) & (low <= top) & (top > -np.inf), k))
-            reached = np.logical_or.reduce([asked for asked, _ in wanted]).any(0)
+                most = max(map(len, positives))
+                near = np.array([[x["id"] for x in p] + [0] * (most - len(p)) for p in positives])
+                top = np.array([[x["score"] for x in p] + [np.nan] * (most - len(p)) for p in positives], dtype=float)
+                top[percent * top > 100 * top] = np.nan  # no score is between a negative one and a part of it
+                asked = ~same & (100 * high >= percent * np.fmin.reduce(top, 1)[:, None]) & (low <= np.fmax.reduce(top, 1)[:, None])
+            reached = asked.any(0)
             if not reached.any():
                 continue
-            scores, near = queries @ vectors[reached].T, ids[reached]
-            for asked, k in wanted:
-                asked = asked[:, reached]
-                if k is not None:
-                    top = np.array([p[k]["score"] if k < len(p) else 0 for p in positives])[:, None]
-                    asked = asked & (100 * scores <= 100 * top) & (100 * scores >= round(100 * share) * top)
-                for i, j in _best(scores, asked, count):
-                    positive = (own[i], scores[i, j]) if k is None else (positives[i][k]["id"], positives[i][k]["score"])
-                    found.append((own[i], *positive, near[j], scores[i, j]))
+            scores, asked, reached_ids = queries @ vectors[reached].T, asked[:, reached], ids[reached]
+            if share is None:
+                i, j = _best(scores, asked, count)
+                score = scores[i, j].astype(np.int64)
+                found.append(np.stack([own[i], own[i], score, reached_ids[j], score]))
+                continue
+            for k in range(most):
+                i, j = _best(scores, asked & (scores <= top[:, k, None]) & (100 * scores >= percent * top[:, k, None]), count)
+                found.append(np.stack([own[i], near[i, k], top[i, k].astype(np.int64), reached_ids[j], scores[i, j].astype(np.int64)]))
         names = ("anchor_id", "positive_id", "positive_score", "near_id", "near_score")
-        return pa.table({n: pa.array(np.array(c, dtype=np.int64)) for n, c in zip(names, list(zip(*found)) or [[]] * 5)})
+        return pa.table(dict(zip(names, np.concatenate([np.zeros((5, 0), np.int64), *found], axis=1))))
 
     return left.groupBy("own_part", "own_block").cogroup(right.groupBy("part", "block")).applyInArrow(
         search, "anchor_id long, positive_id long, positive_score long, near_id long, near_score long")

@@ -57,5 +57,27 @@ def test_intervals_hold_and_tell_rows_apart():
     assert (high < 0.8 * own).mean() > 0.9
 
 
+def test_best_are_taken_from_allowed_pairs_only():
+    rng = np.random.default_rng(11)
+    scores, allowed = rng.integers(-5, 5, (30, 200)).astype(float), rng.random((30, 200)) < rng.choice([0, 0.01, 0.9], (30, 1))
+    rows, columns = hn._best(scores, allowed, 4)
+    expected = [(i, j) for i in range(30) for j in sorted(np.flatnonzero(allowed[i]), key=lambda j: (-scores[i, j], j))[:4]]
+    assert sorted(zip(rows.tolist(), columns.tolist())) == sorted(expected)
+
+
+def test_large_ids_stay_exact(spark):
+    first = 2 ** 62 + 1
+    rows = [(first + i, label, vector, None) for i, label, vector, _ in made_rows(60, 10) if i is not None]
+    got = hn.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, positives=2, negatives=2)
+    expected = plain(rows, lambda i: i % 5 == 0, 2, 2)
+    assert expected and sorted(map(tuple, got.collect())) == expected
+
+
+def test_a_whole_share_finds_equal_scores_also_below_zero(spark):
+    rows = [(1, 1, [1.0], None), (2, 1, [-2.0], None), (3, 2, [-2.0], None), (4, 2, [-1.0], None)]
+    got = hn.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 1, share=1.0)
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 1, 3, -2 * 256 ** 2, -2 * 256 ** 2)]
+
+
 def test_no_rows(spark):
     assert hn.hard_negatives(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
