@@ -23,6 +23,8 @@ from shoplytics.sources.store import finished, run_name
 
 #: Parts that hold this many bytes are large enough to be left as they are.
 FULL_PART = 4 << 30
+#: Bytes that can be read in the time that opening a file takes, as Spark assumes by default.
+OPENING = 4 << 20
 _COMPACTED = "compacted-"
 
 
@@ -81,22 +83,39 @@ def _bytes(spark: SparkSession, folder: str) -> int:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
 
 
+def _due(sizes: dict[str, int], full: int) -> list[str]:
+    """The parts worth merging: the smallest ones, up to the last that is no larger than those before it together."""
+    small = sorted((name for name in sizes if sizes[name] < full), key=lambda name: (sizes[name], name))
+    before, due = 0, 0
+    for count, name in enumerate(small, 1):
+        if sizes[name] <= max(before, OPENING):
+            due = count
+        before += sizes[name]
+    return small[:due]
+
+
 def compact(spark: SparkSession, root: str, schema, reduce: Callable[[DataFrame], DataFrame] | None = None,
             full: int = FULL_PART) -> int:
-    """Write the rows of all parts smaller than ``full`` bytes as one part; returns how many it merged.
+    """Write the rows of small parts as one part; returns how many it merged.
+
+    A part stays as it is if it has ``full`` bytes, or more than all smaller ones
+    together. Each time a row is rewritten, its part therefore at least doubles, or
+    is too small to be worth opening, and few parts are left however many there were.
 
     ``reduce`` may drop rows that readers would pass over, such as older rows of
-    a key. With fewer than two small parts there is nothing to do. As large parts
-    stay, each row is rewritten only while its part is small.
+    a key; all parts smaller than ``full`` are then merged, as such rows may be in
+    any of them. With fewer than two parts to merge there is nothing to do.
     """
-    small = {name: folder for name, folder in live_parts(spark, root).items() if _bytes(spark, folder) < full}
-    if len(small) < 2:
+    live = live_parts(spark, root)
+    sizes = {name: _bytes(spark, folder) for name, folder in live.items()}
+    merged = [name for name in live if sizes[name] < full] if reduce else _due(sizes, full)
+    if len(merged) < 2:
         return 0
     run = run_name()
-    name = f"{_COMPACTED}{run}-{hashlib.sha1(' '.join(sorted(small)).encode()).hexdigest()[:12]}"
-    spark.createDataFrame([(name, part) for part in small], "part string, merged string").coalesce(1).write.parquet(
+    name = f"{_COMPACTED}{run}-{hashlib.sha1(' '.join(sorted(merged)).encode()).hexdigest()[:12]}"
+    spark.createDataFrame([(name, part) for part in merged], "part string, merged string").coalesce(1).write.parquet(
         f"{root}/{name}/{run}/merged")
-    rows = spark.read.schema(schema).parquet(*small.values())
+    rows = spark.read.schema(schema).parquet(*[live[part] for part in merged])
     # few files, each of a good size, however many there were before
     (reduce(rows) if reduce else rows).hint("rebalance").write.parquet(f"{root}/{name}/{run}/rows")
-    return len(small)
+    return len(merged)

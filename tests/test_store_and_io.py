@@ -69,6 +69,32 @@ def test_compactions_at_the_same_time_repeat_nothing(spark):
     assert sorted(r[0] for r in parts.read(spark, root, "id long").collect()) == [0, 1, 2]
 
 
+def test_a_large_part_is_not_rewritten_for_a_few_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(parts, "OPENING", 10_000)
+    root = scratch()
+    parts.add(spark.range(100_000).coalesce(1), root)
+    for n in (-1, -2, -2):  # the last delivery comes twice
+        parts.add(spark.range(n, n + 1).coalesce(1), root)
+    assert parts.compact(spark, root, "id long") == 2 and parts.compact(spark, root, "id long") == 0
+    assert len(parts.live_parts(spark, root)) == 2
+    assert same_rows(parts.read(spark, root, "id long"), spark.range(-2, 100_000))
+    # rows that readers pass over may be in any part
+    assert parts.compact(spark, root, "id long", lambda rows: rows.filter("id < 0")) == 2
+    assert parts.read(spark, root, "id long").count() == 2
+
+
+def test_rows_are_rewritten_seldom_and_few_parts_remain(monkeypatch):
+    monkeypatch.setattr(parts, "OPENING", 10)
+    sizes, written = {}, 0
+    for n in range(1000):
+        sizes[f"{n:04}"] = 10
+        if len(due := parts._due(sizes, 1 << 30)) > 1:
+            written += (total := sum(sizes.pop(name) for name in due))
+            sizes[f"merged-{n}"] = total
+        assert len(parts._due(sizes, 1 << 30)) < 2
+    assert sum(sizes.values()) == 10_000 and len(sizes) <= 10 and written <= 10 * 10_000
+
+
 def test_months_replace_only_themselves(spark):
     root = scratch() + "/items"
     items = items_g1(spark).union(items_g1(spark).limit(1).withColumn("created_at", F.lit(None).cast("timestamp_ntz")))
